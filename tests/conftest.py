@@ -7,6 +7,7 @@ leaned on the session zone would show it.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -75,6 +76,10 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return v.tolist()
     return v
@@ -92,10 +97,15 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list
             x, y = _norm(x), _norm(y)
             if x is None or y is None:
                 assert x is None and y is None, (col, i, x, y)
+            elif isinstance(x, list) and isinstance(y, list):
+                assert len(x) == len(y), (col, i, x, y)
+                for xe, ye in zip(x, y):
+                    if isinstance(xe, float) or isinstance(ye, float):
+                        assert math.isclose(float(xe), float(ye), rel_tol=rel, abs_tol=abs_), (col, i, x, y)
+                    else:
+                        assert xe == ye, (col, i, x, y)
             elif isinstance(x, float) or isinstance(y, float):
                 assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_), (col, i, x, y)
-            elif hasattr(x, "year") and hasattr(y, "year"):
-                assert x.replace(tzinfo=None) == y.replace(tzinfo=None), (col, i, x, y)
             else:
                 assert x == y, (col, i, x, y)
 
