@@ -21,6 +21,12 @@ from riskforge.operators.quantiles import approx_quantiles, exact_quantiles
 
 
 class _ImputerParams(HasInputCols):
+    excludeCols = Param(
+        Params._dummy(),
+        "excludeCols",
+        "when inputCols is unset, every column but these is imputed",
+        TypeConverters.toListString,
+    )
     relativeError = Param(
         Params._dummy(),
         "relativeError",
@@ -30,7 +36,13 @@ class _ImputerParams(HasInputCols):
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(relativeError=0.0)
+        self._setDefault(relativeError=0.0, excludeCols=[])
+
+    def resolved_columns(self, dataset: DataFrame) -> list[str]:
+        if self.isSet(self.inputCols):
+            return self.getInputCols()
+        excluded = set(self.getOrDefault("excludeCols"))
+        return [c for c in dataset.columns if c not in excluded]
 
 
 class MedianImputer(Estimator, _ImputerParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -41,12 +53,14 @@ class MedianImputer(Estimator, _ImputerParams, DefaultParamsReadable, DefaultPar
     """
 
     @keyword_only
-    def __init__(self, *, inputCols: list[str] | None = None, relativeError: float = 0.0) -> None:
+    def __init__(
+        self, *, inputCols: list[str] | None = None, excludeCols: list[str] | None = None, relativeError: float = 0.0
+    ) -> None:
         super().__init__()
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "MedianImputerModel":
-        cols = self.getInputCols()
+        cols = self.resolved_columns(dataset)
         clean = dataset.select(*[non_finite_to_null(F.col(c).cast("double")).alias(c) for c in cols])
         err = self.getOrDefault("relativeError")
         if err > 0:
@@ -54,7 +68,7 @@ class MedianImputer(Estimator, _ImputerParams, DefaultParamsReadable, DefaultPar
         else:
             qs = exact_quantiles(clean, cols, [0.5])
         medians = [0.0 if qs[c][0] is None else float(qs[c][0]) for c in cols]
-        return self._copyValues(MedianImputerModel(medians=medians))
+        return self._copyValues(MedianImputerModel(inputCols=cols, medians=medians))
 
 
 class MedianImputerModel(Model, _ImputerParams, DefaultParamsReadable, DefaultParamsWritable):
