@@ -124,22 +124,10 @@ def fit_snapshot_micros(tx: DataFrame) -> int | None:
     return tx.agg(F.unix_micros(F.max(EVENT_TIME)).alias("m")).first()["m"]
 
 
-def customer_aggregate(
-    tx: DataFrame,
-    snapshot_micros: int | None,
-    products: list[str] | None = None,
-    channels: list[str] | None = None,
-    blocks: tuple[str, ...] = ALL_BLOCKS,
-    key: str = KEY,
-) -> DataFrame:
-    """One row per non-null customer with the requested blocks, fused into one aggregate.
-
-    ``tx`` holds ``event_time``, ``Amount`` (NaN already NULL), ``FraudResult``,
-    ``ProductCategory`` and ``ChannelId``. Rows with a NULL key are dropped
-    here, after the snapshot and vocabularies were fitted on all rows.
-    """
-    products = list(products or []) if "product" in blocks else []
-    channels = list(channels or []) if "channel" in blocks else []
+def block_aggregations(
+    blocks: tuple[str, ...] = ALL_BLOCKS, products: list[str] | None = None, channels: list[str] | None = None
+) -> list[Column]:
+    """The aggregate expressions behind the requested blocks (raw, before finishing)."""
     aggs: list[Column] = []
     if "rfm" in blocks:
         aggs += [
@@ -155,13 +143,22 @@ def customer_aggregate(
             F.avg("FraudResult").alias("fraud_rate"),
             F.count("FraudResult").alias("total_transactions"),
         ]
-    for i, v in enumerate(products):
-        aggs.append(F.count_if(F.col("ProductCategory") == F.lit(v)).alias(f"_p{i}"))
-    for i, v in enumerate(channels):
-        aggs.append(F.count_if(F.col("ChannelId") == F.lit(v)).alias(f"_c{i}"))
+    if "product" in blocks:
+        aggs += [F.count_if(F.col("ProductCategory") == F.lit(v)).alias(f"_p{i}") for i, v in enumerate(products or [])]
+    if "channel" in blocks:
+        aggs += [F.count_if(F.col("ChannelId") == F.lit(v)).alias(f"_c{i}") for i, v in enumerate(channels or [])]
+    return aggs
 
-    grouped = tx.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
+def finish_blocks(
+    grouped: DataFrame,
+    snapshot_micros: int | None,
+    blocks: tuple[str, ...] = ALL_BLOCKS,
+    products: list[str] | None = None,
+    channels: list[str] | None = None,
+    key: str = KEY,
+) -> DataFrame:
+    """Turns the raw aggregates into the feature columns, in feature order."""
     out: list[Column] = [F.col(key)]
     if "rfm" in blocks:
         if snapshot_micros is None:
@@ -184,13 +181,31 @@ def customer_aggregate(
             F.col("fraud_rate"),
             F.col("total_transactions"),
         ]
-    for i, v in enumerate(products):
-        out.append(F.col(f"_p{i}").alias(PRODUCT_PREFIX + v))
-    for i, v in enumerate(channels):
-        out.append(F.col(f"_c{i}").alias(CHANNEL_PREFIX + v))
+    if "product" in blocks:
+        out += [F.col(f"_p{i}").alias(PRODUCT_PREFIX + v) for i, v in enumerate(products or [])]
+    if "channel" in blocks:
+        out += [F.col(f"_c{i}").alias(CHANNEL_PREFIX + v) for i, v in enumerate(channels or [])]
     return grouped.select(*out)
 
 
+def customer_aggregate(
+    tx: DataFrame,
+    snapshot_micros: int | None,
+    products: list[str] | None = None,
+    channels: list[str] | None = None,
+    blocks: tuple[str, ...] = ALL_BLOCKS,
+    key: str = KEY,
+) -> DataFrame:
+    """One row per non-null customer with the requested blocks, fused into one aggregate.
+
+    ``tx`` holds ``event_time``, ``Amount`` (NaN already NULL), ``FraudResult``,
+    ``ProductCategory`` and ``ChannelId``. Rows with a NULL key are dropped
+    here, after the snapshot and vocabularies were fitted on all rows.
+    """
+    grouped = tx.where(F.col(key).isNotNull()).groupBy(key).agg(*block_aggregations(blocks, products, channels))
+    return finish_blocks(grouped, snapshot_micros, blocks, products, channels, key)
+
+
 class _FeatureParams(Params):
     topProducts = Param(Params._dummy(), "topProducts", "number of product categories kept", TypeConverters.toInt)
     maxChannels = Param(Params._dummy(), "maxChannels", "largest channel vocabulary allowed", TypeConverters.toInt)

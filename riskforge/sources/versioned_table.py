@@ -1,0 +1,81 @@
+"""A keyed Parquet table replaced by numbered commits, for idempotent upserts.
+
+Each commit writes the full new version into a folder of its own and then a
+small commit marker naming it, keyed by the commit number (a streaming
+epoch or a landing batch id). Readers take the highest committed number. A
+number that is already committed is never written again, so a batch
+replayed after a crash leaves the table as it was; a version whose marker
+was never written is simply ignored. Nothing is deleted: old versions stay
+until a retention job removes them.
+
+Every commit rewrites the whole table (copy-on-write), as a MERGE into an
+unpartitioned table does when keys arrive in random order.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.text(f"{self.path}/_commits")
+        except AnalysisException:
+            return None
+
+    def latest(self) -> tuple[int, str] | None:
+        """(commit number, data folder) of the latest commit, or None."""
+        commits = self._commits()
+        if commits is None or "number" not in commits.columns:
+            return None
+        row = commits.orderBy(F.desc("number")).select("number", "value").first()
+        return None if row is None else (int(row["number"]), row["value"])
+
+    def is_committed(self, number: int) -> bool:
+        commits = self._commits()
+        if commits is None or "number" not in commits.columns:
+            return False
+        return commits.where(F.col("number") == number).limit(1).count() > 0
+
+    def read(self) -> DataFrame | None:
+        latest = self.latest()
+        return None if latest is None else self.spark.read.parquet(latest[1])
+
+    def commit(self, df: DataFrame, number: int) -> bool:
+        """Writes ``df`` as commit ``number``; False when that number was already committed."""
+        if self.is_committed(number):
+            return False
+        data = f"{self.path}/data/v={number:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(data)
+        self.spark.createDataFrame([(data,)], "value string").coalesce(1).write.text(
+            f"{self.path}/_commits/number={number}"
+        )
+        return True
+
+    def upsert(self, batch: DataFrame, number: int, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
+        """Commits ``merge(current, batch)`` as ``number`` unless it is already committed."""
+        if self.is_committed(number):
+            return False
+        return self.commit(merge(self.read(), batch), number)
+
+
+def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """Merge that replaces stored rows by the batch's rows with the same key."""
+
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if current is None:
+            return batch
+        kept = current.join(batch.select(*keys), on=[current[k].eqNullSafe(batch[k]) for k in keys], how="left_anti")
+        return kept.unionByName(batch)
+
+    return merge
