@@ -95,3 +95,8 @@ FROM (SELECT ProductCategory, CAST(count(*) AS BIGINT) AS transactions
 ORDER BY transactions DESC, ProductCategory LIMIT 10"""
 
 PREVIEW_ROWS_SQL = """SELECT * FROM txn_log ORDER BY TransactionId, ingest_ts LIMIT 5"""
+
+CUSTOMER_MEASURES_SQL = f"""WITH {PARSED_LOG}, {_SNAPSHOT}
+SELECT CustomerId, {_RFM_SELECT},
+       {_FRAUD_SELECT}
+FROM parsed, snap AS s WHERE CustomerId IS NOT NULL GROUP BY CustomerId, s.snap"""
