@@ -26,33 +26,32 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, EVENT_TIME_PATTERN, group)
+def _digits(text: Column, pos: int, length: int) -> Column:
+    return text.substr(pos, length).try_cast("int")
 
 
 def parse_event_time(text: Column | str) -> Column:
     """Parse event-time text to a UTC instant (TIMESTAMP), NULL when invalid.
 
-    The wall-clock parts are assembled in UTC with ``try_make_timestamp``,
-    which yields NULL for impossible dates such as 2023-02-30; an explicit
-    offset is then subtracted in microseconds, so the session time zone
-    never enters the computation.
+    One regular-expression match validates the layout; the fields then sit
+    at fixed positions and are read with ``substr``. The wall-clock parts are
+    assembled in UTC with ``try_make_timestamp``, which yields NULL for
+    impossible dates such as 2023-02-30; an explicit offset is subtracted in
+    microseconds, so the session time zone never enters the computation.
     """
     text = F.col(text) if isinstance(text, str) else text
     wall = F.try_make_timestamp(
-        _part(text, 1).try_cast("int"),
-        _part(text, 2).try_cast("int"),
-        _part(text, 3).try_cast("int"),
-        _part(text, 4).try_cast("int"),
-        _part(text, 5).try_cast("int"),
-        _part(text, 6).try_cast("int"),
+        _digits(text, 1, 4),
+        _digits(text, 6, 2),
+        _digits(text, 9, 2),
+        _digits(text, 12, 2),
+        _digits(text, 15, 2),
+        _digits(text, 18, 2),
         F.lit("UTC"),
     )
-    sign = F.when(_part(text, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(
-        _part(text, 8) != "",
-        sign * (_part(text, 9).try_cast("int") * 60 + _part(text, 10).try_cast("int")),
-    ).otherwise(F.lit(0))
+    has_offset = F.length(text) == 25
+    sign = F.when(text.substr(20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = F.when(has_offset, sign * (_digits(text, 21, 2) * 60 + _digits(text, 24, 2))).otherwise(F.lit(0))
     instant = F.timestamp_micros(F.unix_micros(wall) - offset_minutes.cast("long") * MICROS_PER_MINUTE)
     return F.when(text.rlike(EVENT_TIME_PATTERN), instant)
 
