@@ -64,13 +64,16 @@ def snapshot_time(tx: DataFrame) -> DataFrame:
     return tx.agg(F.max(EVENT_TIME).alias("snapshot"), F.count(EVENT_TIME).alias("rows_with_time"))
 
 
-def _check_names(prefix: str, values: list[str]) -> None:
+def _check_names(prefix: str, values: list[str], case_sensitive: bool = False) -> None:
+    """Values become column names, so two that differ only in case need a case-sensitive session."""
+    if case_sensitive:
+        return
     seen: dict[str, str] = {}
     for v in values:
         low = (prefix + v).lower()
         if low in seen:
             raise ValueError(
-                f"values {seen[low]!r} and {v!r} differ only in case; Spark column names are case-insensitive"
+                f"values {seen[low]!r} and {v!r} differ only in case; their columns need spark.sql.caseSensitive=true"
             )
         seen[low] = v
 
@@ -78,45 +81,53 @@ def _check_names(prefix: str, values: list[str]) -> None:
 def fit_vocabulary(tx: DataFrame, top_products: int = 5, max_channels: int = 1000) -> Vocabulary:
     """Snapshot, top product categories and channel set from one scan of the log.
 
-    The log is first reduced to one row per (category, channel) pair, which
-    is small; the three answers are read from that reduced table.
+    The log is first reduced to one row per (category, channel) pair; the
+    three answers are read from that reduced table in a single job, whose
+    branches share the reduction's shuffle.
     """
-    pairs = (
-        tx.groupBy("ProductCategory", "ChannelId")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.max(EVENT_TIME).alias("last_time"),
-            F.count(EVENT_TIME).alias("timed_rows"),
-        )
-        .persist()
+    pairs = tx.groupBy("ProductCategory", "ChannelId").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(EVENT_TIME).alias("last_time"),
+        F.count(EVENT_TIME).alias("timed_rows"),
     )
-    try:
-        snap = pairs.agg(F.unix_micros(F.max("last_time")).alias("s"), F.sum("timed_rows").alias("n")).first()
-        products = [
-            r["ProductCategory"]
-            for r in pairs.where(F.col("ProductCategory").isNotNull())
-            .groupBy("ProductCategory")
-            .agg(F.sum("rows").alias("rows"))
-            .orderBy(F.desc("rows"), F.asc("ProductCategory"))
-            .limit(top_products)
-            .collect()
-        ]
-        channel_rows = (
-            pairs.where(F.col("ChannelId").isNotNull())
-            .select("ChannelId")
-            .distinct()
-            .orderBy("ChannelId")
-            .limit(max_channels + 1)
-            .collect()
+    snapshot = pairs.agg(
+        F.lit("snapshot").alias("kind"),
+        F.lit(None).cast("string").alias("value"),
+        F.unix_micros(F.max("last_time")).alias("n"),
+        F.sum("timed_rows").alias("m"),
+    )
+    products = (
+        pairs.where(F.col("ProductCategory").isNotNull())
+        .groupBy("ProductCategory")
+        .agg(F.sum("rows").alias("n"))
+        .orderBy(F.desc("n"), F.asc("ProductCategory"))
+        .limit(top_products)
+        .select(F.lit("product").alias("kind"), F.col("ProductCategory").alias("value"), "n", F.lit(None).cast("long").alias("m"))
+    )
+    channels = (
+        pairs.where(F.col("ChannelId").isNotNull())
+        .select("ChannelId")
+        .distinct()
+        .orderBy("ChannelId")
+        .limit(max_channels + 1)
+        .select(
+            F.lit("channel").alias("kind"),
+            F.col("ChannelId").alias("value"),
+            F.lit(None).cast("long").alias("n"),
+            F.lit(None).cast("long").alias("m"),
         )
-    finally:
-        pairs.unpersist()
-    channels = [r["ChannelId"] for r in channel_rows]
-    if len(channels) > max_channels:
+    )
+    rows = snapshot.unionByName(products).unionByName(channels).collect()
+    snap = next(r for r in rows if r["kind"] == "snapshot")
+    top = sorted((r for r in rows if r["kind"] == "product"), key=lambda r: (-r["n"], r["value"]))
+    product_values = [r["value"] for r in top]
+    channel_values = sorted(r["value"] for r in rows if r["kind"] == "channel")
+    if len(channel_values) > max_channels:
         raise ValueError(f"more than {max_channels} distinct channels; each would become a column")
-    _check_names(PRODUCT_PREFIX, products)
-    _check_names(CHANNEL_PREFIX, channels)
-    return Vocabulary(snap["s"], int(snap["n"] or 0), products, channels)
+    case_sensitive = tx.sparkSession.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
+    _check_names(PRODUCT_PREFIX, product_values, case_sensitive)
+    _check_names(CHANNEL_PREFIX, channel_values, case_sensitive)
+    return Vocabulary(snap["n"], int(snap["m"] or 0), product_values, channel_values)
 
 
 def fit_snapshot_micros(tx: DataFrame) -> int | None:

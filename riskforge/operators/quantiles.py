@@ -2,27 +2,33 @@
 
 Spark's exact ``percentile`` aggregate merges every value of a column into
 a single buffer, which does not survive a large table. ``exact_quantiles``
-gets the same answer in two distributed passes:
+gets the same answer with a few distributed passes:
 
 1. ``percentile_approx`` brackets each target rank: the values at
    p - 2/accuracy and p + 2/accuracy surely enclose the value at rank p.
-2. One scan counts the values below each bracket and the distinct values
-   inside it with their multiplicities. Only these bracket summaries, whose
-   size is about 4/accuracy of the column, reach the driver, where the
-   exact order statistics are read off and interpolated linearly.
-
-If a bracket ever misses its rank, that column falls back to Spark's
-exact aggregate, so the result is exact in every case.
+2. One pass counts the values below and inside each bracket.
+3. While a bracket still holds more than ``max_collect`` values, another
+   approximate pass over just the bracket's rows narrows it by a factor of
+   about accuracy / 4.
+4. The distinct values inside the final brackets, with multiplicities, are
+   read on the driver - never more than ``max_collect`` per bracket - and
+   the exact order statistics are interpolated linearly.
+
+If a bracket ever misses its rank, that column falls back to Spark's exact
+aggregate, so the result is exact in every case.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+DEFAULT_MAX_COLLECT = 100_000
+MAX_ROUNDS = 8
 
 
 def approx_quantiles(
@@ -40,12 +46,77 @@ def approx_quantiles(
     return out
 
 
+@dataclass
+class _Bracket:
+    column: int
+    lo_rank: int
+    hi_rank: int
+    lo: float
+    hi: float
+    below: int = 0
+    inside: int = 0
+
+
 def _interpolate(v0: float, v1: float, frac: float) -> float:
     return v0 if frac == 0.0 or v0 == v1 else v0 + (v1 - v0) * frac
 
 
+def _values(columns: list[str], i: int):
+    return F.col(columns[i]).cast("double")
+
+
+def _count(df: DataFrame, columns: list[str], brackets: dict[int, _Bracket]) -> None:
+    aggs = []
+    for k, b in brackets.items():
+        v = _values(columns, b.column)
+        aggs += [
+            F.count_if(v < F.lit(b.lo)).alias(f"below{k}"),
+            F.count_if((v >= F.lit(b.lo)) & (v <= F.lit(b.hi))).alias(f"inside{k}"),
+        ]
+    row = df.agg(*aggs).first()
+    for k, b in brackets.items():
+        b.below, b.inside = int(row[f"below{k}"]), int(row[f"inside{k}"])
+
+
+def _narrow(df: DataFrame, columns: list[str], brackets: dict[int, _Bracket], accuracy: int) -> None:
+    eps = 2.0 / accuracy
+    aggs = []
+    for k, b in brackets.items():
+        v = _values(columns, b.column)
+        scale = max(b.inside - 1, 1)
+        lo_q = min(1.0, max(0.0, (b.lo_rank - b.below) / scale - eps))
+        hi_q = min(1.0, max(0.0, (b.hi_rank - b.below) / scale + eps))
+        inside = F.when((v >= F.lit(b.lo)) & (v <= F.lit(b.hi)), v)
+        aggs.append(F.percentile_approx(inside, F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias(f"b{k}"))
+    row = df.agg(*aggs).first()
+    for k, b in brackets.items():
+        b.lo, b.hi = float(row[f"b{k}"][0]), float(row[f"b{k}"][1])
+
+
+def _collect(df: DataFrame, columns: list[str], brackets: dict[int, _Bracket]) -> dict[int, list[tuple[float, int]]]:
+    entries = []
+    for k, b in brackets.items():
+        v = _values(columns, b.column)
+        entries.append(F.when((v >= F.lit(b.lo)) & (v <= F.lit(b.hi)), F.struct(F.lit(k).alias("k"), v.alias("v"))))
+    summary = (
+        df.select(F.explode(F.array(*entries)).alias("e"))
+        .where(F.col("e").isNotNull())
+        .groupBy("e.k", "e.v")
+        .count()
+        .collect()
+    )
+    out: dict[int, list[tuple[float, int]]] = {}
+    for r in summary:
+        out.setdefault(r["k"], []).append((r["v"], r["count"]))
+    return out
+
+
 def exact_quantiles(
-    df: DataFrame, columns: list[str], probabilities: list[float], accuracy: int = DEFAULT_ACCURACY
+    df: DataFrame,
+    columns: list[str],
+    probabilities: list[float],
+    accuracy: int = DEFAULT_ACCURACY,
+    max_collect: int = DEFAULT_MAX_COLLECT,
 ) -> dict[str, list[float | None]]:
     """Exact quantiles with linear interpolation at position p * (n - 1).
 
@@ -55,76 +126,60 @@ def exact_quantiles(
     if not columns:
         return {}
     eps = 2.0 / accuracy
-    lows = [max(0.0, p - eps) for p in probabilities]
-    highs = [min(1.0, p + eps) for p in probabilities]
-    bracket_probs = F.array(*[F.lit(float(p)) for p in lows + highs])
+    bracket_probs = F.array(
+        *[F.lit(max(0.0, p - eps)) for p in probabilities], *[F.lit(min(1.0, p + eps)) for p in probabilities]
+    )
     first = df.agg(
         *[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],
         *[F.percentile_approx(c, bracket_probs, accuracy).alias(f"b{i}") for i, c in enumerate(columns)],
     ).first()
 
-    k = len(probabilities)
-    counts = {c: int(first[f"n{i}"]) for i, c in enumerate(columns)}
-    brackets: dict[tuple[int, int], tuple[float, float]] = {}
+    m = len(probabilities)
+    result: dict[str, list[float | None]] = {c: [None] * m for c in columns}
+    brackets: dict[int, _Bracket] = {}
+    positions: dict[int, tuple[int, float]] = {}
     for i, c in enumerate(columns):
-        if counts[c] == 0:
+        n = int(first[f"n{i}"])
+        if n == 0:
             continue
-        b = first[f"b{i}"]
-        for j in range(k):
-            brackets[(i, j)] = (float(b[j]), float(b[k + j]))
-
-    result: dict[str, list[float | None]] = {c: [None] * k for c in columns}
-    if not brackets:
-        return result
-
-    # One scan: for every (column, probability), either "below the bracket"
-    # (value NULL) or a value inside it; everything else is dropped early.
-    entries = []
-    for (i, j), (lo, hi) in brackets.items():
-        c = F.col(columns[i]).cast("double")
-        entries.append(
-            F.when(c < F.lit(lo), F.struct(F.lit(i).alias("c"), F.lit(j).alias("p"), F.lit(None).cast("double").alias("v")))
-            .when(c <= F.lit(hi), F.struct(F.lit(i).alias("c"), F.lit(j).alias("p"), c.alias("v")))
-        )
-    summary = (
-        df.select(F.explode(F.array(*entries)).alias("e"))
-        .where(F.col("e").isNotNull())
-        .groupBy("e.c", "e.p", "e.v")
-        .count()
-        .collect()
-    )
-    below: dict[tuple[int, int], int] = {}
-    inside: dict[tuple[int, int], list[tuple[float, int]]] = {}
-    for r in summary:
-        key = (r["c"], r["p"])
-        if r["v"] is None:
-            below[key] = r["count"]
-        else:
-            inside.setdefault(key, []).append((r["v"], r["count"]))
+        bounds = first[f"b{i}"]
+        for j, p in enumerate(probabilities):
+            pos = p * (n - 1)
+            k = i * m + j
+            brackets[k] = _Bracket(i, math.floor(pos), math.ceil(pos), float(bounds[j]), float(bounds[m + j]))
+            positions[k] = (j, pos)
 
     fallback: set[int] = set()
-    for (i, j) in brackets:
-        n = counts[columns[i]]
-        pos = probabilities[j] * (n - 1)
-        lo_rank, hi_rank = math.floor(pos), math.ceil(pos)
-        start = below.get((i, j), 0)
-        values = sorted(inside.get((i, j), []))
-        picked = {}
-        cum = start
-        for v, cnt in values:
-            for rank in (lo_rank, hi_rank):
-                if cum <= rank < cum + cnt:
-                    picked[rank] = v
-            cum += cnt
-        if lo_rank in picked and hi_rank in picked:
-            result[columns[i]][j] = _interpolate(picked[lo_rank], picked[hi_rank], pos - lo_rank)
-        else:
-            fallback.add(i)
+    pending = dict(brackets)
+    for _ in range(MAX_ROUNDS):
+        if not pending:
+            break
+        _count(df, columns, pending)
+        for k, b in list(pending.items()):
+            if not (b.below <= b.lo_rank and b.hi_rank < b.below + b.inside):
+                fallback.add(b.column)
+                del pending[k]
+        ready = {k: b for k, b in pending.items() if b.inside <= max_collect}
+        if ready:
+            values = _collect(df, columns, ready)
+            for k, b in ready.items():
+                picked, cum = {}, b.below
+                for v, cnt in sorted(values.get(k, [])):
+                    for rank in (b.lo_rank, b.hi_rank):
+                        if cum <= rank < cum + cnt:
+                            picked[rank] = v
+                    cum += cnt
+                j, pos = positions[k]
+                result[columns[b.column]][j] = _interpolate(picked[b.lo_rank], picked[b.hi_rank], pos - b.lo_rank)
+                del pending[k]
+        if pending:
+            _narrow(df, columns, pending, accuracy)
+    fallback |= {b.column for b in pending.values()}
 
     if fallback:
         cols = sorted(fallback)
         probs = F.array(*[F.lit(float(p)) for p in probabilities])
-        row = df.agg(*[F.percentile(F.col(columns[i]).cast("double"), probs).alias(f"x{i}") for i in cols]).first()
+        row = df.agg(*[F.percentile(_values(columns, i), probs).alias(f"x{i}") for i in cols]).first()
         for i in cols:
             result[columns[i]] = [None if v is None else float(v) for v in row[f"x{i}"]]
     return result

@@ -139,12 +139,18 @@ def forest_grid_points() -> list[dict]:
     return points
 
 
-def tune_forest(train: DataFrame, feature_cols: list[str], parallelism: int = 4, seed: int = 42) -> tuple[PipelineModel, list[dict]]:
+def tune_forest(
+    train: DataFrame, feature_cols: list[str], parallelism: int | None = None, seed: int = 42
+) -> tuple[PipelineModel, list[dict]]:
     """Five-fold cross-validated grid search on ROC-AUC; the best point is refitted on all training rows.
 
-    Ties in mean fold score go to the earliest grid point. Returns the refit
-    model and every point with its ``cv_roc_auc``.
+    Fits run ``parallelism`` at a time from driver threads (default: the
+    cluster's default parallelism, at most 8). Ties in mean fold score go to
+    the earliest grid point. Returns the refit model and every point with
+    its ``cv_roc_auc``.
     """
+    if parallelism is None:
+        parallelism = max(1, min(8, train.sparkSession.sparkContext.defaultParallelism))
     rf = random_forest(seed=seed)
     pipeline = model_pipeline(feature_cols, rf)
     points = forest_grid_points()
