@@ -7,9 +7,11 @@ and typed. Every data line lands in exactly one of two outputs: the
 accepted transactions or the quarantine with the first failing check.
 
 The header of each file is joined to its lines by file name. The header
-table has one row per file, a small fraction of the lines; adaptive query
-execution broadcasts it when its measured size allows and shuffles
-otherwise.
+table has one row per file; it is broadcast when its row count is within
+``MAX_BROADCAST_FILES``, so the lines are never shuffled and a file holding
+a large share of all lines costs no more than any other. Beyond that bound
+the join shuffles, and adaptive execution splits any oversized file
+partition.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ OUTPUT_COLUMNS = [
     "FraudResult",
 ]
 
+# Largest number of files whose headers are broadcast (a header row is a few hundred bytes).
+MAX_BROADCAST_FILES = 200_000
+
 # Checks in the order they are applied; the first failing one is the reason.
 REASONS = ["field_count", "bad_amount", "bad_value", "bad_fraud_flag", "bad_time"]
 
@@ -69,7 +74,9 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
         "file_name", F.transform(split_csv_line(F.col("line")), lambda h: F.coalesce(h, F.lit(""))).alias("_header")
     )
     data = text.where((F.col("line_no") > 1) & (F.col("line") != "") & ~F.col("line").startswith("#"))
-    joined = data.join(headers, "file_name", "left").withColumn("_fields", split_csv_line(F.col("line")))
+    files = lines.where(F.col("line_no") == 1).count()
+    header_side = F.broadcast(headers) if files <= MAX_BROADCAST_FILES else headers
+    joined = data.join(header_side, "file_name", "left").withColumn("_fields", split_csv_line(F.col("line")))
 
     raw = {c: _field(F.col("_fields"), F.col("_header"), c) for c in OUTPUT_COLUMNS}
     checks = {

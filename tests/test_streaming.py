@@ -110,11 +110,12 @@ def test_request_stream_equals_batch_and_needs_a_bundle(spark, sf0001, tmp_path)
     half = len(reqs) // 2
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     rows = [tuple(r) for r in reqs]
-    # The row on the boundary is delivered twice, once in each file.
-    _land(spark, [rows[: half + 1]], landing, REQUEST_SCHEMA)
-    requests.run_request_stream(spark, landing, bundle_path, out, ckpt, 1)
+    # The row on the boundary is delivered twice, once in each file, and the
+    # later half lands first, so the earlier requests arrive late.
     _land(spark, [rows[half:]], landing, REQUEST_SCHEMA)
     requests.run_request_stream(spark, landing, bundle_path, out, ckpt, 1)
+    _land(spark, [rows[: half + 1]], landing, REQUEST_SCHEMA)
+    requests.run_request_stream(spark, landing, bundle_path, out, ckpt, 1)
     got = spark_pandas(requests.scored_requests(spark, out))
     batch = spark.createDataFrame(rows, REQUEST_SCHEMA)
     want = spark_pandas(score(load_bundle(bundle_path), rq.valid_requests(batch), keep=["request_id"]))
