@@ -59,7 +59,8 @@ def holdout_quotas(counts: dict[int, int], test_fraction: float = 0.2) -> dict[i
     return quotas
 
 
-def _lookup(mapping: dict, column: str) -> Column:
+def value_of(mapping: dict, column: str) -> Column:
+    """The value the literal ``mapping`` gives for each row's ``column``; a handful of entries."""
     pairs = []
     for k, v in mapping.items():
         pairs += [F.lit(k), F.lit(v)]
@@ -72,7 +73,7 @@ def stratified_split(
     """Adds ``split`` ('test' or 'train') and the within-class ``rank`` to every row."""
     quotas = holdout_quotas(class_counts(df, label), test_fraction)
     ranked = rank_within_class(df, label, key, seed)
-    return ranked.withColumn("split", F.when(F.col("rank") < _lookup(quotas, label), "test").otherwise("train"))
+    return ranked.withColumn("split", F.when(F.col("rank") < value_of(quotas, label), "test").otherwise("train"))
 
 
 def stratified_folds(split_df: DataFrame, label: str = LABEL, folds: int = 5) -> DataFrame:
@@ -83,7 +84,7 @@ def stratified_folds(split_df: DataFrame, label: str = LABEL, folds: int = 5) ->
     }
     return (
         split_df.where(F.col("split") == "train")
-        .withColumn("fold", F.pmod(F.col("rank") - _lookup(quotas, label), F.lit(folds)).cast("int"))
+        .withColumn("fold", F.pmod(F.col("rank") - value_of(quotas, label), F.lit(folds)).cast("int"))
     )
 
 
@@ -92,7 +93,7 @@ def balanced_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     counts = class_counts(df, label)
     n = sum(counts.values())
     weights = {c: n / (len(counts) * m) for c, m in counts.items()}
-    return df.withColumn("weight", _lookup(weights, label).cast("double"))
+    return df.withColumn("weight", value_of(weights, label).cast("double"))
 
 
 def label_distribution(df: DataFrame, label: str = LABEL, by: list[str] | None = None) -> DataFrame:

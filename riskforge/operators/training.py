@@ -52,12 +52,12 @@ def prepare_training_table(labeled: DataFrame, path: str, seed: int = 42) -> Dat
     }
     n_train = sum(train_counts.values())
     weights = {c: n_train / (len(train_counts) * m) for c, m in train_counts.items()}
-    quota = sp._lookup(quotas, LABEL)
+    quota = sp.value_of(quotas, LABEL)
     prepared = split.select(
         *labeled.columns,
         "split",
         F.when(F.col("split") == "train", F.pmod(F.col("rank") - quota, F.lit(FOLDS))).cast("int").alias("fold"),
-        sp._lookup(weights, LABEL).cast("double").alias("weight"),
+        sp.value_of(weights, LABEL).cast("double").alias("weight"),
         F.col(LABEL).cast("double").alias("label"),
     )
     prepared.write.parquet(path)

@@ -19,7 +19,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -27,46 +26,57 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _commits(self) -> DataFrame | None:
+    def commits(self) -> dict[int, str]:
+        """Every committed number with its data folder (one small read of the markers)."""
         try:
-            return self.spark.read.text(f"{self.path}/_commits")
+            markers = self.spark.read.text(f"{self.path}/_commits")
         except AnalysisException:
-            return None
+            return {}
+        if "number" not in markers.columns:
+            return {}
+        done: dict[int, str] = {}
+        for r in markers.select("number", "value").collect():
+            number = int(r["number"])
+            done[number] = min(done.get(number, r["value"]), r["value"])
+        return done
 
     def latest(self) -> tuple[int, str] | None:
         """(commit number, data folder) of the latest commit, or None."""
-        commits = self._commits()
-        if commits is None or "number" not in commits.columns:
-            return None
-        row = commits.orderBy(F.desc("number")).select("number", "value").first()
-        return None if row is None else (int(row["number"]), row["value"])
+        done = self.commits()
+        return max(done.items()) if done else None
 
     def is_committed(self, number: int) -> bool:
-        commits = self._commits()
-        if commits is None or "number" not in commits.columns:
-            return False
-        return commits.where(F.col("number") == number).limit(1).count() > 0
+        return number in self.commits()
 
     def read(self) -> DataFrame | None:
         latest = self.latest()
         return None if latest is None else self.spark.read.parquet(latest[1])
 
+    def _write(self, df: DataFrame, number: int) -> None:
+        attempt = uuid.uuid4().hex[:8]
+        data = f"{self.path}/data/v={number:012d}-{attempt}"
+        df.write.parquet(data)
+        # A marker whose write was cut short holds no text file and does not count;
+        # a retry writes its own attempt folder beside it.
+        self.spark.createDataFrame([(data,)], "value string").coalesce(1).write.text(
+            f"{self.path}/_commits/number={number}/attempt={attempt}"
+        )
+
     def commit(self, df: DataFrame, number: int) -> bool:
         """Writes ``df`` as commit ``number``; False when that number was already committed."""
         if self.is_committed(number):
             return False
-        data = f"{self.path}/data/v={number:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(data)
-        self.spark.createDataFrame([(data,)], "value string").coalesce(1).write.text(
-            f"{self.path}/_commits/number={number}"
-        )
+        self._write(df, number)
         return True
 
     def upsert(self, batch: DataFrame, number: int, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
         """Commits ``merge(current, batch)`` as ``number`` unless it is already committed."""
-        if self.is_committed(number):
+        done = self.commits()
+        if number in done:
             return False
-        return self.commit(merge(self.read(), batch), number)
+        current = self.spark.read.parquet(max(done.items())[1]) if done else None
+        self._write(merge(current, batch), number)
+        return True
 
 
 def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
