@@ -1,0 +1,120 @@
+"""A keyed Parquet table written as a base plus small per-commit deltas (merge on read).
+
+A streaming sink that rewrote the whole table for every micro-batch would
+cost the table's size per batch. Here a commit writes only the batch's own
+rows, as a delta numbered by the micro-batch epoch; reading the table
+reduces the latest base and the deltas after it to one row per key, and a
+compaction every ``compact_every`` commits folds the deltas into a new base.
+The reduction must be associative, so it can combine any number of rows per
+key from any mix of base and deltas.
+
+Every commit number is written at most once: a replayed epoch finds its
+marker and is skipped. A marker whose write was cut short holds no text
+file and is ignored, and a retry writes its own attempt folder. Nothing is
+deleted; superseded bases and deltas stay until a retention job removes them.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT = "_commit"
+
+
+class MergeOnReadTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        reduce: Callable[[DataFrame], DataFrame],
+        compact_every: int = 16,
+    ):
+        """``reduce`` takes rows carrying a ``_commit`` number and returns one row per key without it."""
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.reduce = reduce
+        self.compact_every = compact_every
+
+    def markers(self) -> dict[tuple[int, str], str]:
+        """(number, kind) -> data folder for every complete marker; kind is 'base' or 'delta'."""
+        try:
+            rows = self.spark.read.text(f"{self.path}/_commits")
+        except AnalysisException:
+            return {}
+        if "number" not in rows.columns:
+            return {}
+        done: dict[tuple[int, str], str] = {}
+        for r in rows.select("number", "kind", "value").collect():
+            key = (int(r["number"]), r["kind"])
+            done[key] = min(done.get(key, r["value"]), r["value"])
+        return done
+
+    def _write(self, df: DataFrame, number: int, kind: str) -> None:
+        attempt = uuid.uuid4().hex[:8]
+        data = f"{self.path}/{kind}/n={number:012d}-{attempt}"
+        df.write.parquet(data)
+        self.spark.createDataFrame([(data,)], "value string").coalesce(1).write.text(
+            f"{self.path}/_commits/number={number}/kind={kind}/attempt={attempt}"
+        )
+
+    def _parts(self, done: dict[tuple[int, str], str]) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
+        bases = sorted((n, p) for (n, k), p in done.items() if k == "base")
+        base = bases[-1] if bases else None
+        after = base[0] if base else -1
+        deltas = sorted((n, p) for (n, k), p in done.items() if k == "delta" and n > after)
+        return base, deltas
+
+    def _snapshot(self, done: dict[tuple[int, str], str]) -> DataFrame | None:
+        base, deltas = self._parts(done)
+        if base is None and not deltas:
+            return None
+        if not deltas:
+            return self.spark.read.parquet(base[1])
+        parts = [self.spark.read.parquet(p).withColumn(COMMIT, F.lit(n).cast("long")) for n, p in deltas]
+        if base is not None:
+            parts.insert(0, self.spark.read.parquet(base[1]).withColumn(COMMIT, F.lit(base[0]).cast("long")))
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return self.reduce(rows)
+
+    def read(self) -> DataFrame | None:
+        """One row per key as of the latest commit."""
+        return self._snapshot(self.markers())
+
+    def commit(self, rows: DataFrame, number: int) -> bool:
+        """Appends ``rows`` as delta ``number`` (skipped if already committed), compacting when due."""
+        done = self.markers()
+        if any(n == number for n, _ in done):
+            return False
+        self._write(rows, number, "delta")
+        done[(number, "delta")] = ""
+        _, deltas = self._parts(done)
+        if len(deltas) >= self.compact_every:
+            self.compact(number)
+        return True
+
+    def compact(self, number: int) -> None:
+        """Folds the latest base and its deltas into a new base numbered ``number``."""
+        done = self.markers()
+        if (number, "base") in done:
+            return
+        snapshot = self._snapshot(done)
+        if snapshot is not None:
+            self._write(snapshot, number, "base")
+
+
+def latest_by_commit(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Reduction that keeps, per key, the row of the highest commit."""
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        payload = [c for c in rows.columns if c not in keys and c != COMMIT]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(COMMIT)).alias("_row"))
+        return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
+
+    return reduce

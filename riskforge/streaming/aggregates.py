@@ -2,9 +2,10 @@
 
 Both use Spark's state store: a streaming ``groupBy`` holds each group's
 running aggregate, checkpointed with the query, and emits the groups a
-micro-batch changed (update mode). Those rows replace the stored ones in a
-keyed table under the micro-batch's epoch, so a replay is skipped and a
-restart neither loses nor double counts rows.
+micro-batch changed (update mode). Those rows are committed as a delta of
+a keyed table under the micro-batch's epoch, and a read keeps the latest
+row per key; a replay is skipped, and a restart neither loses nor double
+counts rows.
 """
 
 from __future__ import annotations
@@ -15,17 +16,20 @@ from pyspark.sql import functions as F
 from riskforge.functions.timestamps import utc_date
 from riskforge.operators.features import block_aggregations, finish_blocks
 from riskforge.sources.tables import EVENT_TIME, KEY, transactions_for_features
-from riskforge.sources.versioned_table import VersionedTable, replace_by_key
+from riskforge.sources.merge_on_read import MergeOnReadTable, latest_by_commit
 from riskforge.streaming.sources import LANDED_SCHEMA, landing_stream, run_to_end
 
 BLOCKS = ("rfm", "fraud")
 
 
-def _start_upsert_stream(aggregated: DataFrame, table: VersionedTable, keys: list[str], checkpoint_dir: str) -> None:
-    merge = replace_by_key(keys)
+def _table(spark: SparkSession, table_dir: str, keys: list[str]) -> MergeOnReadTable:
+    return MergeOnReadTable(spark, table_dir, latest_by_commit(keys))
+
+
+def _start_upsert_stream(aggregated: DataFrame, table: MergeOnReadTable, checkpoint_dir: str) -> None:
     query = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, epoch: table.upsert(rows, epoch, merge))
+        .foreachBatch(lambda rows, epoch: table.commit(rows, epoch))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -43,12 +47,12 @@ def run_customer_stream(
     """
     tx = transactions_for_features(landing_stream(spark, landing_dir, LANDED_SCHEMA, max_files_per_trigger))
     aggregated = tx.groupBy(KEY).agg(*block_aggregations(BLOCKS))
-    _start_upsert_stream(aggregated, VersionedTable(spark, table_dir), [KEY], checkpoint_dir)
+    _start_upsert_stream(aggregated, _table(spark, table_dir, [KEY]), checkpoint_dir)
 
 
 def customer_measures(spark: SparkSession, table_dir: str) -> DataFrame:
     """RFM and fraud features per customer, with recency against the whole stream's snapshot."""
-    stored = VersionedTable(spark, table_dir).read()
+    stored = _table(spark, table_dir, [KEY]).read()
     if stored is None:
         raise FileNotFoundError(f"no committed customer aggregates at {table_dir}")
     snapshot = stored.agg(F.unix_micros(F.max("_last_time"))).first()[0]
@@ -77,11 +81,11 @@ def run_daily_volume_stream(
         counts = grouped.agg(F.count(F.lit(1)).alias("rows")).select(utc_date(F.col("w.start")).alias("date"), "rows")
     else:
         counts = timed.groupBy(utc_date(EVENT_TIME).alias("date")).agg(F.count(F.lit(1)).alias("rows"))
-    _start_upsert_stream(counts, VersionedTable(spark, table_dir), ["date"], checkpoint_dir)
+    _start_upsert_stream(counts, _table(spark, table_dir, ["date"]), checkpoint_dir)
 
 
 def daily_volume_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    stored = VersionedTable(spark, table_dir).read()
+    stored = _table(spark, table_dir, ["date"]).read()
     if stored is None:
         raise FileNotFoundError(f"no committed daily volume at {table_dir}")
     return stored.select("date", "rows")

@@ -1,12 +1,14 @@
 """Streaming upsert of the landed feed into the clean transaction table.
 
 Every micro-batch is reduced to one row per transaction (its latest version
-in the batch and the set of versions seen), then merged into the keyed
-table: a stored row is replaced only by a later ``ingest_ts``, and the seen
-versions are united, so re-deliveries and exact copies change nothing and
-corrections win. The merge is committed under the micro-batch's epoch, so a
-batch replayed after a crash is skipped. Late rows are merged whenever
-they arrive; nothing is dropped for lateness.
+in the batch and the set of versions seen) and committed, under the
+micro-batch's epoch, as a delta of the keyed table; a batch replayed after
+a crash is skipped. Reading the table merges base and deltas by key: the
+row with the latest ``ingest_ts`` wins and the seen versions are united, so
+re-deliveries and exact copies change nothing and corrections win. Late
+rows are merged whenever they arrive; nothing is dropped for lateness.
+Each commit writes only its own batch; compaction folds deltas into a new
+base every few commits.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskforge.operators.cleaning import CLEAN_COLUMNS, staged_landing
-from riskforge.sources.versioned_table import VersionedTable
+from riskforge.sources.merge_on_read import MergeOnReadTable
 from riskforge.streaming.sources import LANDED_SCHEMA, landing_stream, run_to_end
 
 KEY = "TransactionId"
@@ -32,36 +34,29 @@ def reduce_versions(rows: DataFrame) -> DataFrame:
     return latest.select(KEY, *[F.col(f"_latest.{c}").alias(c) for c in _PAYLOAD + [VERSION]], "_seen")
 
 
-def merge_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Stored rows untouched by the batch are kept; touched keys are re-reduced with the batch."""
-    if current is None:
-        return batch
-    keys = batch.select(KEY)
-    kept = current.join(keys, KEY, "left_anti")
-    touched = current.join(keys, KEY, "left_semi").unionByName(batch)
-    merged = touched.groupBy(KEY).agg(
+def merge_versions(rows: DataFrame) -> DataFrame:
+    """Associative merge of stored and new rows: latest version per key, all versions seen."""
+    merged = rows.groupBy(KEY).agg(
         F.max_by(F.struct(*_PAYLOAD, VERSION), F.col(VERSION)).alias("_latest"),
         F.array_distinct(F.flatten(F.collect_list("_seen"))).alias("_seen"),
     )
-    return kept.unionByName(
-        merged.select(KEY, *[F.col(f"_latest.{c}").alias(c) for c in _PAYLOAD + [VERSION]], "_seen")
-    )
+    return merged.select(KEY, *[F.col(f"_latest.{c}").alias(c) for c in _PAYLOAD + [VERSION]], "_seen")
+
+
+def clean_log_table(spark: SparkSession, table_dir: str) -> MergeOnReadTable:
+    return MergeOnReadTable(spark, table_dir, merge_versions)
 
 
-def upsert_batch(table: VersionedTable, rows: DataFrame, epoch: int) -> bool:
-    """Merges one micro-batch of landed rows into the table under ``epoch``."""
-    rows = rows.persist()
-    try:
-        return table.upsert(reduce_versions(staged_landing(rows)), epoch, merge_versions)
-    finally:
-        rows.unpersist()
+def upsert_batch(table: MergeOnReadTable, rows: DataFrame, epoch: int) -> bool:
+    """Commits one micro-batch of landed rows under ``epoch``; False when it was already committed."""
+    return table.commit(reduce_versions(staged_landing(rows)), epoch)
 
 
 def run_transaction_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Processes every file landed so far, then stops; restarting resumes from the checkpoint."""
-    table = VersionedTable(spark, table_dir)
+    table = clean_log_table(spark, table_dir)
     query = (
         landing_stream(spark, landing_dir, LANDED_SCHEMA, max_files_per_trigger)
         .writeStream.foreachBatch(lambda rows, epoch: upsert_batch(table, rows, epoch))
@@ -74,7 +69,7 @@ def run_transaction_stream(
 
 def clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean table as of the latest commit, with ``versions`` counted."""
-    stored = VersionedTable(spark, table_dir).read()
+    stored = clean_log_table(spark, table_dir).read()
     if stored is None:
         raise FileNotFoundError(f"no committed clean table at {table_dir}")
     return stored.select(*CLEAN_COLUMNS, F.size("_seen").cast("long").alias("versions"))

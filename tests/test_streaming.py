@@ -14,7 +14,7 @@ from riskforge.operators import requests as rq
 from riskforge.operators.scoring import score, load_bundle
 from riskforge.plans.models import fit_and_save_bundle
 from riskforge.sources.tables import transactions_for_features, with_event_time
-from riskforge.sources.versioned_table import VersionedTable
+from riskforge.sources.merge_on_read import MergeOnReadTable, latest_by_commit
 from riskforge.streaming import aggregates, requests, transactions
 from riskforge.streaming.sources import LANDED_SCHEMA, REQUEST_SCHEMA
 from tests.conftest import assert_frames_match, spark_pandas
@@ -71,7 +71,7 @@ def test_transaction_stream_equals_batch_across_restart(spark, feed):
 
 def test_replayed_epoch_leaves_table_unchanged(spark, feed):
     all_rows, groups, tmp = feed
-    table = VersionedTable(spark, str(tmp / "t"))
+    table = transactions.clean_log_table(spark, str(tmp / "t"))
     first = spark.createDataFrame(groups[0], LANDED_SCHEMA)
     assert transactions.upsert_batch(table, first, 0)
     before = spark_pandas(transactions.clean_table(spark, str(tmp / "t")))
@@ -124,3 +124,18 @@ def test_request_stream_equals_batch_and_needs_a_bundle(spark, sf0001, tmp_path)
     assert set(rejects["request_id"]) == {r["request_id"] for r in rq.rejected_requests(batch).collect()}
     with pytest.raises(FileNotFoundError):
         requests.run_request_stream(spark, landing, str(tmp_path / "missing"), str(tmp_path / "o2"), str(tmp_path / "c2"))
+
+
+def test_compaction_keeps_the_same_rows(spark, tmp_path):
+    table = MergeOnReadTable(spark, str(tmp_path / "k"), latest_by_commit(["k"]), compact_every=3)
+    expected = {}
+    for epoch in range(7):
+        rows = [(f"k{i}", epoch * 10 + i) for i in range(epoch % 4)] + [(None, epoch)]
+        for k, v in rows:
+            expected[k] = v
+        assert table.commit(spark.createDataFrame(rows, "k string, v long"), epoch)
+        assert not table.commit(spark.createDataFrame(rows, "k string, v long"), epoch)
+        got = {r["k"]: r["v"] for r in table.read().collect()}
+        assert got == expected, (epoch, got, expected)
+    kinds = {kind for _, kind in table.markers()}
+    assert kinds == {"base", "delta"}
