@@ -1,11 +1,13 @@
 """Incremental refresh of the customer features, landing batch by landing batch.
 
-The stored state is mergeable, so a refresh reads only the new rows:
-
-* per customer: row count, count / sum / mean / M2 of the amounts (M2 is
-  the sum of squared deviations; two partial states combine exactly with
-  the pairwise update of Chan, Golub and LeVeque), latest event time, fraud
-  sum and count, and maps of transaction counts per category and channel;
+The stored state is mergeable, so a refresh reads only the new rows and
+writes only their state, as a delta of a merge-on-read table:
+
+* per customer: row count, count / sum / M2 of the amounts (M2 is the sum of
+  squared deviations; any number of partial states combine exactly by the
+  law of total variance, M2 = sum(M2_i + n_i * (mean_i - mean)^2)), latest
+  event time, fraud sum and count, and maps of transaction counts per
+  category and channel;
 * vocabulary: rows and latest event time per (category, channel) pair, which
   give the snapshot, the top categories and the channel set of all rows so far.
 
@@ -17,14 +19,14 @@ under its last landing batch id, which is also where a restart resumes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskforge.functions.numeric import log1p_or_null
 from riskforge.functions.timestamps import whole_days_between
 from riskforge.operators.features import CHANNEL_PREFIX, PRODUCT_PREFIX
 from riskforge.sources.tables import EVENT_TIME, KEY, transactions_for_features
-from riskforge.sources.versioned_table import VersionedTable
+from riskforge.sources.merge_on_read import MergeOnReadTable
 
 
 def _count_map(tx: DataFrame, column: str, name: str) -> DataFrame:
@@ -40,7 +42,6 @@ def batch_state(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count(F.lit(1)).alias("frequency"),
         F.count("Amount").alias("amt_n"),
         F.sum("Amount").alias("amt_sum"),
-        F.avg("Amount").alias("amt_mean"),
         (F.var_pop("Amount") * F.count("Amount")).alias("amt_m2"),
         F.max(EVENT_TIME).alias("last_time"),
         F.sum("FraudResult").alias("fraud_sum"),
@@ -56,69 +57,59 @@ def batch_state(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return state, vocab
 
 
-def _add_maps(a: Column, b: Column) -> Column:
-    summed = F.map_zip_with(a, b, lambda k, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0)))
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(summed)
+_COUNT_MAP = "map<string,bigint>"
 
 
-def merge_customer_state(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Combines stored and new per-customer state; customers on one side only are carried over."""
-    if current is None:
-        return batch
-    a = current.alias("a")
-    b = batch.alias("b")
-    joined = a.join(b, F.col(f"a.{KEY}") == F.col(f"b.{KEY}"), "full_outer")
+def _sum_maps(maps: Column) -> Column:
+    """Adds a list of count maps key by key."""
+    return F.aggregate(
+        maps,
+        F.create_map().cast(_COUNT_MAP),
+        lambda acc, m: F.map_zip_with(acc, m, lambda k, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0))),
+    )
 
-    def side(s: str, c: str) -> Column:
-        return F.col(f"{s}.{c}")
 
-    na = F.coalesce(side("a", "amt_n"), F.lit(0))
-    nb = F.coalesce(side("b", "amt_n"), F.lit(0))
-    n = na + nb
-    delta = side("b", "amt_mean") - side("a", "amt_mean")
-    both = (na > 0) & (nb > 0)
-    mean = F.when(both, side("a", "amt_mean") + delta * nb / n).when(na > 0, side("a", "amt_mean")).otherwise(
-        side("b", "amt_mean")
+def merge_customer_state(rows: DataFrame) -> DataFrame:
+    """Combines any number of partial states per customer (from the base and the deltas)."""
+    per_customer = Window.partitionBy(KEY)
+    n_all = F.sum("amt_n").over(per_customer)
+    mean_all = F.sum("amt_sum").over(per_customer) / n_all
+    staged = rows.withColumn("_mean_all", F.when(n_all > 0, mean_all))
+    deviation = F.col("amt_sum") / F.col("amt_n") - F.col("_mean_all")
+    return staged.groupBy(KEY).agg(
+        F.sum("frequency").alias("frequency"),
+        F.sum("amt_n").alias("amt_n"),
+        F.sum("amt_sum").alias("amt_sum"),
+        F.sum(F.when(F.col("amt_n") > 0, F.col("amt_m2") + F.col("amt_n") * deviation * deviation)).alias("amt_m2"),
+        F.max("last_time").alias("last_time"),
+        F.sum("fraud_sum").alias("fraud_sum"),
+        F.sum("fraud_n").alias("fraud_n"),
+        _sum_maps(F.collect_list("products")).alias("products"),
+        _sum_maps(F.collect_list("channels")).alias("channels"),
     )
-    m2 = F.when(both, side("a", "amt_m2") + side("b", "amt_m2") + delta * delta * na * nb / n).when(
-        na > 0, side("a", "amt_m2")
-    ).otherwise(side("b", "amt_m2"))
-
-    def total(c: str) -> Column:
-        return F.when(side("a", c).isNull(), side("b", c)).when(side("b", c).isNull(), side("a", c)).otherwise(
-            side("a", c) + side("b", c)
-        )
-
-    return joined.select(
-        F.coalesce(side("a", KEY), side("b", KEY)).alias(KEY),
-        (F.coalesce(side("a", "frequency"), F.lit(0)) + F.coalesce(side("b", "frequency"), F.lit(0))).alias("frequency"),
-        n.alias("amt_n"),
-        total("amt_sum").alias("amt_sum"),
-        mean.alias("amt_mean"),
-        m2.alias("amt_m2"),
-        F.greatest(side("a", "last_time"), side("b", "last_time")).alias("last_time"),
-        total("fraud_sum").alias("fraud_sum"),
-        (F.coalesce(side("a", "fraud_n"), F.lit(0)) + F.coalesce(side("b", "fraud_n"), F.lit(0))).alias("fraud_n"),
-        _add_maps(side("a", "products"), side("b", "products")).alias("products"),
-        _add_maps(side("a", "channels"), side("b", "channels")).alias("channels"),
+
+
+def merge_vocabulary(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ProductCategory", "ChannelId").agg(
+        F.sum("rows").alias("rows"), F.max("last_time").alias("last_time")
     )
 
 
-def merge_vocabulary(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    if current is None:
-        return batch
+def state_tables(spark: SparkSession, state_dir: str) -> tuple[MergeOnReadTable, MergeOnReadTable]:
+    """(per-customer state, vocabulary) stored under ``state_dir``."""
     return (
-        current.unionByName(batch)
-        .groupBy("ProductCategory", "ChannelId")
-        .agg(F.sum("rows").alias("rows"), F.max("last_time").alias("last_time"))
+        MergeOnReadTable(spark, f"{state_dir}/customers", merge_customer_state),
+        MergeOnReadTable(spark, f"{state_dir}/vocabulary", merge_vocabulary),
     )
 
 
-def refresh(state: VersionedTable, vocabulary: VersionedTable, rows: DataFrame, last_batch: int) -> None:
-    """Merges one increment; the vocabulary is committed first, so a restart after a crash redoes the customers only."""
+def refresh(state: MergeOnReadTable, vocabulary: MergeOnReadTable, rows: DataFrame, last_batch: int) -> None:
+    """Commits one increment; the vocabulary goes first, so a restart after a crash redoes the customers only."""
     customers, vocab = batch_state(rows)
-    vocabulary.upsert(vocab, last_batch, merge_vocabulary)
-    state.upsert(customers, last_batch, merge_customer_state)
+    vocabulary.commit(vocab, last_batch)
+    state.commit(customers.withColumn("products", F.col("products").cast(_COUNT_MAP)).withColumn(
+        "channels", F.col("channels").cast(_COUNT_MAP)
+    ), last_batch)
 
 
 def features_from_state(state: DataFrame, vocab: DataFrame, top_products: int = 5) -> DataFrame:
@@ -150,7 +141,7 @@ def features_from_state(state: DataFrame, vocab: DataFrame, top_products: int =
         recency.alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),
         monetary.alias("monetary"),
-        F.coalesce(F.col("amt_mean"), F.lit(0.0)).alias("avg_transaction"),
+        F.coalesce(F.try_divide(F.col("amt_sum"), F.col("amt_n")), F.lit(0.0)).alias("avg_transaction"),
         std.alias("std_transaction"),
         log1p_or_null(monetary).alias("monetary_log"),
         F.log1p(F.col("frequency")).alias("frequency_log"),

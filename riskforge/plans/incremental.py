@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riskforge.operators import incremental as inc
 from riskforge.sources.tables import read_txn_log
-from riskforge.sources.versioned_table import VersionedTable
 from riskforge.sources.workspace import new_output_dir
 
 
@@ -17,10 +16,8 @@ def run_refresh(spark: SparkSession, log: DataFrame, state_dir: str, batches_per
     Returns the last batch id committed. The filter on ``batch_id`` reaches the
     Parquet scan, so each refresh reads only its own rows.
     """
-    state = VersionedTable(spark, f"{state_dir}/customers")
-    vocabulary = VersionedTable(spark, f"{state_dir}/vocabulary")
-    done = state.latest()
-    last = None if done is None else done[0]
+    state, vocabulary = inc.state_tables(spark, state_dir)
+    last = state.last_number()
     pending = log if last is None else log.where(F.col("batch_id") > last)
     lo, hi = pending.agg(F.min("batch_id"), F.max("batch_id")).first()
     if lo is None:
@@ -36,8 +33,8 @@ def run_refresh(spark: SparkSession, log: DataFrame, state_dir: str, batches_per
 
 
 def current_features(spark: SparkSession, state_dir: str) -> DataFrame:
-    state = VersionedTable(spark, f"{state_dir}/customers").read()
-    vocab = VersionedTable(spark, f"{state_dir}/vocabulary").read()
+    tables = inc.state_tables(spark, state_dir)
+    state, vocab = tables[0].read(), tables[1].read()
     if state is None or vocab is None:
         raise FileNotFoundError(f"no committed feature state at {state_dir}")
     return inc.features_from_state(state, vocab)

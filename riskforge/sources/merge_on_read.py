@@ -83,6 +83,11 @@ class MergeOnReadTable:
             rows = rows.unionByName(p)
         return self.reduce(rows)
 
+    def last_number(self) -> int | None:
+        """The highest committed number, or None before the first commit."""
+        done = self.markers()
+        return max(n for n, _ in done) if done else None
+
     def read(self) -> DataFrame | None:
         """One row per key as of the latest commit."""
         return self._snapshot(self.markers())

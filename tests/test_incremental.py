@@ -27,3 +27,14 @@ def test_restart_resumes_after_last_batch(spark, sf0001, tmp_path):
     got = spark_pandas(jobs.current_features(spark, str(tmp_path)))
     want = spark_pandas(CustomerFeatures().fit(log).transform(log))
     assert_frames_match(got, want, ["CustomerId"], rel=1e-9, abs_=1e-6)
+
+
+def test_many_small_refreshes_compact_and_still_match(spark, sf0001, tmp_path):
+    got = spark_pandas(jobs.incremental_feature_refresh(spark, sf0001, str(tmp_path), batches_per_refresh=200))
+    want = spark_pandas(transactions.customer_features_unimputed(spark, sf0001))
+    assert_frames_match(got, want, ["CustomerId"], rel=1e-9, abs_=1e-6)
+    state_dirs = list((tmp_path / "incremental_features").iterdir())
+    from riskforge.operators.incremental import state_tables
+
+    customers, _ = state_tables(spark, str(state_dirs[0]))
+    assert any(kind == "base" for _, kind in customers.markers())
