@@ -111,6 +111,12 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.stratified_folds(split).select(KEY, LABEL, "fold")
 
 
+def label_share_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and share per label value within the train and test sides of the split."""
+    split = sp.stratified_split(read_labeled(spark, data_dir).select(KEY, LABEL))
+    return sp.label_distribution(split, by=["split"])
+
+
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class weights n / (2 * n_class) per customer."""
     return sp.balanced_weights(read_labeled(spark, data_dir).select(KEY, LABEL)).select(KEY, LABEL, "weight")

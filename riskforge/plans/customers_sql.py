@@ -93,6 +93,13 @@ STRATIFIED_FOLDS_SQL = f"""WITH {_SPLIT}
 SELECT r.CustomerId, r.is_high_risk, CAST((r.rk - q.quota) % 5 AS INTEGER) AS fold
 FROM r JOIN q USING (is_high_risk) WHERE r.rk >= q.quota"""
 
+LABEL_SHARE_BY_SPLIT_SQL = f"""WITH {_SPLIT},
+s AS (SELECT r.is_high_risk, CASE WHEN r.rk < q.quota THEN 'test' ELSE 'train' END AS split
+      FROM r JOIN q USING (is_high_risk))
+SELECT split, is_high_risk, CAST(count(*) AS BIGINT) AS customers,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY split) AS percent
+FROM s GROUP BY split, is_high_risk"""
+
 _COUNTS = """cm AS (SELECT model,
        CAST(count(*) FILTER (WHERE is_high_risk = 0 AND probability <= 0.5) AS BIGINT) AS tn,
        CAST(count(*) FILTER (WHERE is_high_risk = 0 AND probability > 0.5) AS BIGINT) AS fp,

@@ -20,6 +20,7 @@ CASES = [
     ("standardize", ref.STANDARDIZE_SQL, ["CustomerId"]),
     ("balanced_weights", ref.BALANCED_WEIGHTS_SQL, ["CustomerId"]),
     ("label_distribution", ref.LABEL_DISTRIBUTION_SQL, ["is_high_risk"]),
+    ("label_share_by_split", ref.LABEL_SHARE_BY_SPLIT_SQL, ["split", "is_high_risk"]),
     ("cluster_profile", ref.CLUSTER_PROFILE_SQL, ["cluster"]),
     ("riskiest_cluster", ref.RISKIEST_CLUSTER_SQL, None),
     ("high_risk_flag", ref.HIGH_RISK_FLAG_SQL, ["CustomerId"]),
