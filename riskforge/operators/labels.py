@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from riskforge.functions.numeric import exact_mean, round_half_even
 from riskforge.operators.transforms import MedianImputer, PopulationScaler
-from riskforge.sources.tables import KEY
 
 RFM = ["recency", "frequency", "monetary"]
 LOG_FALLBACK = {"frequency": "frequency_log", "monetary": "monetary_log"}
@@ -50,8 +49,7 @@ def with_standardized_rfm(df: DataFrame, prefix: str = "_z_") -> tuple[DataFrame
 
 
 def kmeans_clusters(
-    points: DataFrame, columns: list[str] = RFM, k: int = 3, starts: int = 10, max_iter: int = 300, seed: int = 42,
-    key: str = KEY,
+    points: DataFrame, columns: list[str] = RFM, k: int = 3, starts: int = 10, max_iter: int = 300, seed: int = 42
 ) -> DataFrame:
     """Best of ``starts`` seeded k-means runs; adds ``cluster`` and ``distance``.
 
@@ -131,7 +129,7 @@ def flag_cluster(df: DataFrame, winner: int, cluster: str = "cluster", name: str
     return df.withColumn(name, (F.col(cluster) == F.lit(winner)).cast("int"))
 
 
-def high_risk_label(df: DataFrame, key: str = KEY, starts: int = 10, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+def high_risk_label(df: DataFrame, starts: int = 10, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Clusters standardised RFM and flags the most disengaged cluster.
 
     Returns (the input rows with ``cluster``, ``distance`` and
@@ -140,7 +138,7 @@ def high_risk_label(df: DataFrame, key: str = KEY, starts: int = 10, seed: int =
     through unchanged; the standardised copies exist only for clustering.
     """
     points, zcols = with_standardized_rfm(df)
-    clusters = kmeans_clusters(points, zcols, starts=starts, seed=seed, key=key)
+    clusters = kmeans_clusters(points, zcols, starts=starts, seed=seed)
     summary = cluster_profile(clusters, columns=zcols).withColumn(
         "score", disengagement_score(F.col("recency"), F.col("frequency"), F.col("monetary"))
     )

@@ -1,10 +1,13 @@
 """Training and comparing binary classifiers on the labelled customer table.
 
 One prepared table carries every row's split, fold and class weight, so all
-fits see the same hold-out set. Models are MLlib pipelines - median
-imputation fitted on the training rows, vector assembly, classifier - and
-train on the executors; the cross-validation grid is fitted in parallel from
-driver threads. Only model parameters and metrics reach the driver.
+fits see the same hold-out set. Median imputation and vector assembly are
+fitted once on the training rows and the assembled training set is
+persisted; every classifier, and every point of the cross-validation grid,
+trains on it. Each trained model is saved as the full pipeline - imputer,
+assembler, classifier - so it scores raw rows. Training runs on the
+executors; grid points are fitted in parallel from driver threads. Only
+model parameters and metrics reach the driver.
 """
 
 from __future__ import annotations
@@ -12,7 +15,12 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -64,17 +72,18 @@ def prepare_training_table(labeled: DataFrame, path: str, seed: int = 42) -> Dat
     return spark.read.parquet(path)
 
 
-def model_pipeline(feature_cols: list[str], classifier) -> Pipeline:
-    """Median imputation fitted on the training rows, vector assembly, then the classifier."""
+def feature_preparation(feature_cols: list[str]) -> Pipeline:
+    """Median imputation and vector assembly, fitted once on the training rows."""
     return Pipeline(
-        stages=[
-            MedianImputer(inputCols=feature_cols),
-            VectorAssembler(inputCols=feature_cols, outputCol="features"),
-            classifier,
-        ]
+        stages=[MedianImputer(inputCols=feature_cols), VectorAssembler(inputCols=feature_cols, outputCol="features")]
     )
 
 
+def with_preparation(preparation: PipelineModel, classifier_model) -> PipelineModel:
+    """The scoring pipeline: fitted preparation stages followed by the trained classifier."""
+    return PipelineModel(stages=[*preparation.stages, classifier_model])
+
+
 def logistic_regression(n_train_weight: float) -> LogisticRegression:
     """L2 logistic regression with C = 1 on the features as given.
 
@@ -140,19 +149,19 @@ def forest_grid_points() -> list[dict]:
 
 
 def tune_forest(
-    train: DataFrame, feature_cols: list[str], parallelism: int | None = None, seed: int = 42
-) -> tuple[PipelineModel, list[dict]]:
-    """Five-fold cross-validated grid search on ROC-AUC; the best point is refitted on all training rows.
-
-    Fits run ``parallelism`` at a time from driver threads (default: the
-    cluster's default parallelism, at most 8). Ties in mean fold score go to
-    the earliest grid point. Returns the refit model and every point with
-    its ``cv_roc_auc``.
+    train_vectors: DataFrame, parallelism: int | None = None, seed: int = 42
+) -> tuple[RandomForestClassificationModel, list[dict]]:
+    """Five-fold cross-validated grid search on ROC-AUC over assembled training rows.
+
+    ``train_vectors`` holds ``features``, ``label``, ``weight`` and ``fold``.
+    The best point is refitted on all of them. Fits run ``parallelism`` at a
+    time from driver threads (default: the cluster's default parallelism,
+    at most 8). Ties in mean fold score go to the earliest grid point.
+    Returns the refitted forest and every point with its ``cv_roc_auc``.
     """
     if parallelism is None:
-        parallelism = max(1, min(8, train.sparkSession.sparkContext.defaultParallelism))
+        parallelism = max(1, min(8, train_vectors.sparkSession.sparkContext.defaultParallelism))
     rf = random_forest(seed=seed)
-    pipeline = model_pipeline(feature_cols, rf)
     points = forest_grid_points()
     maps = [
         {
@@ -166,7 +175,7 @@ def tune_forest(
         rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
     )
     cv = CrossValidator(
-        estimator=pipeline,
+        estimator=rf,
         estimatorParamMaps=maps,
         evaluator=evaluator,
         numFolds=FOLDS,
@@ -174,7 +183,7 @@ def tune_forest(
         parallelism=parallelism,
         seed=seed,
     )
-    fitted = cv.fit(train)
+    fitted = cv.fit(train_vectors)
     scored = [dict(p, cv_roc_auc=float(m)) for p, m in zip(points, fitted.avgMetrics)]
     return fitted.bestModel, scored
 

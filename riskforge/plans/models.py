@@ -30,34 +30,38 @@ class TrainingRun:
         self.table = tr.prepare_training_table(labeled, f"{self.base}/prepared")
         self.train = self.table.where(F.col("split") == "train")
         self.test = self.table.where(F.col("split") == "test")
+        self.preparation = tr.feature_preparation(self.features).fit(self.train)
+        self.train_vectors = (
+            self.preparation.transform(self.train).select("features", "label", "weight", "fold").persist()
+        )
         self.models: dict[str, PipelineModel] = {}
         self.params: dict[str, dict] = {}
 
     def fit_logistic(self) -> PipelineModel:
         total_weight = self.train.agg(F.sum("weight")).first()[0]
-        model = tr.model_pipeline(self.features, tr.logistic_regression(total_weight)).fit(self.train)
+        model = tr.logistic_regression(total_weight).fit(self.train_vectors)
         return self._keep("logistic_regression", model, {"C": 1.0, "max_iter": 1000, "class_weight": "balanced"})
 
     def fit_forest(self) -> PipelineModel:
-        model = tr.model_pipeline(self.features, tr.random_forest()).fit(self.train)
+        model = tr.random_forest().fit(self.train_vectors)
         return self._keep(
             "random_forest", model, {"n_estimators": 100, "max_depth": None, "max_features": "sqrt", "class_weight": "balanced"}
         )
 
     def fit_tuned_forest(self) -> tuple[PipelineModel, list[dict]]:
-        model, grid = tr.tune_forest(self.train, self.features)
+        model, grid = tr.tune_forest(self.train_vectors)
         best = max(enumerate(grid), key=lambda ig: (ig[1]["cv_roc_auc"], -ig[0]))[1]
         self.spark.createDataFrame(grid, "num_trees int, max_depth int, min_split int, min_leaf int, cv_roc_auc double").write.parquet(
             f"{self.base}/grid"
         )
-        self._keep("random_forest_tuned", model, dict(best))
-        return model, grid
+        return self._keep("random_forest_tuned", model, dict(best)), grid
 
     def fit_boosted(self) -> PipelineModel:
-        model = tr.model_pipeline(self.features, tr.boosted_trees()).fit(self.train)
+        model = tr.boosted_trees().fit(self.train_vectors)
         return self._keep("xgboost", model, {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 5})
 
-    def _keep(self, name: str, model: PipelineModel, params: dict) -> PipelineModel:
+    def _keep(self, name: str, classifier_model, params: dict) -> PipelineModel:
+        model = tr.with_preparation(self.preparation, classifier_model)
         self.models[name] = model
         self.params[name] = params
         return model
