@@ -6,10 +6,13 @@ gets the same answer with a few distributed passes:
 
 1. ``percentile_approx`` brackets each target rank: the values at
    p - 2/accuracy and p + 2/accuracy surely enclose the value at rank p.
-2. One pass counts the values below and inside each bracket.
-3. While a bracket still holds more than ``max_collect`` values, another
-   approximate pass over just the bracket's rows narrows it by a factor of
-   about accuracy / 4.
+2. When a bracket is expected to be small, one pass counts the values
+   below it and returns the distinct values inside it, capped at
+   ``max_collect`` rows per bracket; that usually settles every quantile.
+3. Otherwise, or if a bracket overflows the cap, a pass counts the values
+   below and inside each bracket, and while a bracket still holds more than
+   ``max_collect`` values another approximate pass over just its rows
+   narrows it by a factor of about accuracy / 4.
 4. The distinct values inside the final brackets, with multiplicities, are
    read on the driver - never more than ``max_collect`` per bracket - and
    the exact order statistics are interpolated linearly.
@@ -61,6 +64,17 @@ def _interpolate(v0: float, v1: float, frac: float) -> float:
     return v0 if frac == 0.0 or v0 == v1 else v0 + (v1 - v0) * frac
 
 
+def _pick(values: list[tuple[float, int]], b: _Bracket, pos: float) -> float:
+    """Interpolated value at ``pos`` from the sorted distinct values inside a bracket."""
+    picked, cum = {}, b.below
+    for v, cnt in sorted(values):
+        for rank in (b.lo_rank, b.hi_rank):
+            if cum <= rank < cum + cnt:
+                picked[rank] = v
+        cum += cnt
+    return _interpolate(picked[b.lo_rank], picked[b.hi_rank], pos - b.lo_rank)
+
+
 def _values(columns: list[str], i: int):
     return F.col(columns[i]).cast("double")
 
@@ -93,6 +107,49 @@ def _narrow(df: DataFrame, columns: list[str], brackets: dict[int, _Bracket], ac
         b.lo, b.hi = float(row[f"b{k}"][0]), float(row[f"b{k}"][1])
 
 
+def _count_and_collect(
+    df: DataFrame, columns: list[str], brackets: dict[int, _Bracket], max_collect: int
+) -> dict[int, list[tuple[float, int]]] | None:
+    """One pass: below-bracket counts and the distinct inside values; None if any bracket overflows.
+
+    The rows read back are capped, so an unexpectedly wide bracket costs at
+    most ``max_collect`` rows per bracket on the driver before the caller
+    falls back to counting and narrowing.
+    """
+    entries = []
+    for k, b in brackets.items():
+        v = _values(columns, b.column)
+        entries.append(
+            F.when(v < F.lit(b.lo), F.struct(F.lit(k).alias("k"), F.lit(None).cast("double").alias("v"))).when(
+                v <= F.lit(b.hi), F.struct(F.lit(k).alias("k"), v.alias("v"))
+            )
+        )
+    cap = (max_collect + 1) * len(brackets)
+    summary = (
+        df.select(F.explode(F.array(*entries)).alias("e"))
+        .where(F.col("e").isNotNull())
+        .groupBy("e.k", "e.v")
+        .count()
+        .limit(cap + 1)
+        .collect()
+    )
+    if len(summary) > cap:
+        return None
+    values: dict[int, list[tuple[float, int]]] = {}
+    for b in brackets.values():
+        b.below, b.inside = 0, 0
+    for r in summary:
+        b = brackets[r["k"]]
+        if r["v"] is None:
+            b.below = r["count"]
+        else:
+            b.inside += r["count"]
+            values.setdefault(r["k"], []).append((r["v"], r["count"]))
+    if any(len(values.get(k, [])) > max_collect for k in brackets):
+        return None
+    return values
+
+
 def _collect(df: DataFrame, columns: list[str], brackets: dict[int, _Bracket]) -> dict[int, list[tuple[float, int]]]:
     entries = []
     for k, b in brackets.items():
@@ -151,6 +208,20 @@ def exact_quantiles(
 
     fallback: set[int] = set()
     pending = dict(brackets)
+    # Each bracket spans about 4 / accuracy of its column. When that is small,
+    # counting and collecting share one pass.
+    largest = max((int(first[f"n{b.column}"]) for b in pending.values()), default=0)
+    quick = None
+    if pending and 4.0 * largest / accuracy <= max_collect / 4:
+        quick = _count_and_collect(df, columns, pending, max_collect)
+    if quick is not None:
+        for k, b in list(pending.items()):
+            if b.below <= b.lo_rank and b.hi_rank < b.below + b.inside:
+                j, pos = positions[k]
+                result[columns[b.column]][j] = _pick(quick.get(k, []), b, pos)
+            else:
+                fallback.add(b.column)
+            del pending[k]
     for _ in range(MAX_ROUNDS):
         if not pending:
             break
@@ -163,14 +234,8 @@ def exact_quantiles(
         if ready:
             values = _collect(df, columns, ready)
             for k, b in ready.items():
-                picked, cum = {}, b.below
-                for v, cnt in sorted(values.get(k, [])):
-                    for rank in (b.lo_rank, b.hi_rank):
-                        if cum <= rank < cum + cnt:
-                            picked[rank] = v
-                    cum += cnt
                 j, pos = positions[k]
-                result[columns[b.column]][j] = _interpolate(picked[b.lo_rank], picked[b.hi_rank], pos - b.lo_rank)
+                result[columns[b.column]][j] = _pick(values.get(k, []), b, pos)
                 del pending[k]
         if pending:
             _narrow(df, columns, pending, accuracy)

@@ -23,19 +23,27 @@ def hash_order(key: str, seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
 
 
+# Largest offsets table (classes x hash buckets) that is broadcast instead of joined by shuffle.
+MAX_BROADCAST_OFFSETS = 1_000_000
+
+
 def rank_within_class(
-    df: DataFrame, label: str = LABEL, key: str = KEY, seed: int = 42, prefix_chars: int = 3
+    df: DataFrame, label: str = LABEL, key: str = KEY, seed: int = 42, prefix_chars: int = 3, classes: int | None = None
 ) -> DataFrame:
-    """Adds ``rank``: 0-based position within the row's class by (hash, key)."""
+    """Adds ``rank``: 0-based position within the row's class by (hash, key).
+
+    The offsets table has at most ``classes`` x 16^prefix_chars rows; it is
+    broadcast when that bound is known and small enough.
+    """
     h = hash_order(key, seed)
     staged = df.withColumn("_h", h).withColumn("_b", F.conv(F.substring("_h", 1, prefix_chars), 16, 10).cast("int"))
     counts = staged.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(label, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # offsets has at most (number of classes) x 16^prefix_chars rows.
+    bounded = classes is not None and classes * 16**prefix_chars <= MAX_BROADCAST_OFFSETS
     within = Window.partitionBy(label, "_b").orderBy("_h", key)
     return (
-        staged.join(F.broadcast(offsets), [label, "_b"])
+        staged.join(F.broadcast(offsets) if bounded else offsets, [label, "_b"])
         .withColumn("rank", F.col("_off") + F.row_number().over(within) - 1)
         .drop("_h", "_b", "_off")
     )
@@ -64,7 +72,7 @@ def value_of(mapping: dict, column: str) -> Column:
     pairs = []
     for k, v in mapping.items():
         pairs += [F.lit(k), F.lit(v)]
-    return F.element_at(F.create_map(*pairs), F.col(column))
+    return F.try_element_at(F.create_map(*pairs), F.col(column))
 
 
 def stratified_split(
@@ -72,7 +80,7 @@ def stratified_split(
 ) -> DataFrame:
     """Adds ``split`` ('test' or 'train') and the within-class ``rank`` to every row."""
     quotas = holdout_quotas(class_counts(df, label), test_fraction)
-    ranked = rank_within_class(df, label, key, seed)
+    ranked = rank_within_class(df, label, key, seed, classes=len(quotas))
     return ranked.withColumn("split", F.when(F.col("rank") < value_of(quotas, label), "test").otherwise("train"))
 
 
