@@ -60,6 +60,10 @@ class TrainingRun:
         model = tr.boosted_trees().fit(self.train_vectors)
         return self._keep("xgboost", model, {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 5})
 
+    def release(self) -> None:
+        """Frees the persisted training vectors once every model is fitted."""
+        self.train_vectors.unpersist()
+
     def _keep(self, name: str, classifier_model, params: dict) -> PipelineModel:
         model = tr.with_preparation(self.preparation, classifier_model)
         self.models[name] = model
@@ -86,6 +90,7 @@ class TrainingRun:
 def _single(spark: SparkSession, data_dir: str, fit: str, name: str) -> DataFrame:
     run = TrainingRun(spark, data_dir, name=name)
     getattr(run, fit)()
+    run.release()
     return run.evaluate()
 
 
@@ -108,6 +113,7 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated grid search of the weighted forest; the chosen point and its hold-out ROC-AUC."""
     run = TrainingRun(spark, data_dir, name="tune_forest")
     _, grid = run.fit_tuned_forest()
+    run.release()
     best = run.params["random_forest_tuned"]
     auc = ev.roc_auc(run.predictions(["random_forest_tuned"])).first()["roc_auc"]
     return spark.createDataFrame(
@@ -122,6 +128,7 @@ def _train_all(spark: SparkSession, data_dir: str, name: str) -> TrainingRun:
     run.fit_forest()
     run.fit_tuned_forest()
     run.fit_boosted()
+    run.release()
     return run
 
 

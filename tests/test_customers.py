@@ -45,6 +45,7 @@ def test_matches_reference_sql(spark, data_root, folder, name, sql, keys):
 
 
 def _predictions(spark):
+    # Made-up hold-out predictions of one model, worked by hand.
     probs = [0.9, 0.8, 0.5, 0.5, 0.3, 0.1, 0.1, 0.05]
     labels = [1, 0, 1, 0, 1, 0, 0, 0]
     rows = [("m", f"c{i}", y, p) for i, (p, y) in enumerate(zip(probs, labels))]
@@ -95,6 +96,7 @@ def test_scores_handle_the_pole(spark):
 def test_kmeans_recovers_planted_groups(spark):
     import random
 
+    # Made-up customers planted in three well-separated groups.
     rnd = random.Random(7)
     rows = []
     for g, (r, f, m) in enumerate([(5, 40, 20000), (30, 10, 3000), (200, 1, 50)]):
