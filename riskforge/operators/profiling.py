@@ -224,3 +224,62 @@ def boxplot_outliers(df: DataFrame, columns: list[str] = ("Amount", "Value")) ->
 def approx_boxplot(df: DataFrame, columns: list[str] = ("Amount", "Value"), accuracy: int = 10_000) -> DataFrame:
     """boxplot_outliers with approximate quartiles; fences, whiskers and counts follow exactly from them."""
     return _boxplot(df, list(columns), lambda d, c, p: approx_quantiles(d, c, p, accuracy))
+
+
+def global_profiles(df: DataFrame, columns: list[str] | None = None) -> dict[str, DataFrame]:
+    """Overview, missing report, describe statistics and correlations from ONE aggregation pass.
+
+    The four profiles are all global aggregates over the same rows, so they
+    share a single scan; only the quartiles, which need their own passes, are
+    computed separately. Returns DataFrames shaped like ``table_overview``,
+    ``missing_report``, ``describe_numeric`` and ``correlation_matrix``.
+    """
+    spark = df.sparkSession
+    fields = df.schema.fields
+    cols = columns if columns is not None else numeric_columns(df.schema)
+    clean = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
+    aggs = [F.count(F.lit(1)).alias("_total")]
+    aggs += [F.count_if(present(f.name, is_floating(f.dataType))).alias(f"_p{i}") for i, f in enumerate(fields)]
+    for i, c in enumerate(cols):
+        v = clean[c]
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.avg(v).alias(f"mean{i}"),
+            F.stddev_samp(v).alias(f"std{i}"),
+            F.min(v).alias(f"min{i}"),
+            F.max(v).alias(f"max{i}"),
+        ]
+    for i, a in enumerate(cols):
+        for j in range(i, len(cols)):
+            x, y = clean[a], clean[cols[j]]
+            sxx = F.regr_sxx(y, x)
+            corr = F.when(sxx > 0, F.lit(1.0)) if i == j else F.try_divide(F.regr_sxy(y, x), F.sqrt(sxx * F.regr_syy(y, x)))
+            aggs.append(nan_to_null(corr).alias(f"c{i}_{j}"))
+    row = df.agg(*aggs).first()
+    total = row["_total"]
+    overview = spark.createDataFrame(
+        [(i + 1, f.name, f.dataType.simpleString(), row[f"_p{i}"], total) for i, f in enumerate(fields)],
+        "position int, column_name string, spark_type string, present bigint, total_rows bigint",
+    )
+    missing = spark.createDataFrame(
+        [
+            (f.name, total - row[f"_p{i}"], 100.0 * (total - row[f"_p{i}"]) / total)
+            for i, f in enumerate(fields)
+            if total - row[f"_p{i}"] > 0
+        ],
+        "column_name string, missing bigint, percent double",
+    )
+    qs = exact_quantiles(df.select(*[clean[c].alias(c) for c in cols]), cols, QUARTILES)
+    describe = spark.createDataFrame(
+        [
+            (c, row[f"n{i}"], row[f"mean{i}"], row[f"std{i}"], row[f"min{i}"], *qs[c], row[f"max{i}"])
+            for i, c in enumerate(cols)
+        ],
+        "column_name string, count bigint, mean double, std double, min double, "
+        "q25 double, q50 double, q75 double, max double",
+    )
+    correlation = spark.createDataFrame(
+        [(a, b, row[f"c{min(i, j)}_{max(i, j)}"]) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+        "col_a string, col_b string, corr double",
+    )
+    return {"overview": overview, "missing": missing, "describe": describe, "correlation": correlation}

@@ -86,22 +86,24 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sections: overview, missing, describe, histogram, fraud_balance,
     amount_by_fraud, top_categories, daily_volume, correlation and boxplot.
-    Each section is its own aggregation over the log; Parquet column pruning
-    keeps every pass to the few columns it reads.
+    Overview, missing values, describe statistics and correlations share one
+    aggregation pass; the other sections are their own small aggregations,
+    and Parquet column pruning keeps each pass to the columns it reads.
     """
     log = read_txn_log(spark, data_dir)
     timed = with_event_time(log)
+    shared = prof.global_profiles(log)
     parts = [
-        _long(prof.table_overview(log), "overview", "column_name", ["position", "present", "total_rows"], "spark_type"),
-        _long(prof.missing_report(log), "missing", "column_name", ["missing", "percent"]),
-        _long(prof.describe_numeric(log), "describe", "column_name", ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
+        _long(shared["overview"], "overview", "column_name", ["position", "present", "total_rows"], "spark_type"),
+        _long(shared["missing"], "missing", "column_name", ["missing", "percent"]),
+        _long(shared["describe"], "describe", "column_name", ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
         _long(prof.amount_histogram(log), "histogram", "bin", ["lower", "upper", "transactions"]),
         _long(prof.fraud_balance(log), "fraud_balance", "FraudResult", ["rows", "percent"]),
         _long(prof.amount_by_flag(log), "amount_by_fraud", "FraudResult", ["mean_amount"]),
         _long(feat.top_values(log, "ProductCategory", 10), "top_categories", "rank", ["transactions"], "ProductCategory"),
         _long(prof.daily_volume(timed.select(EVENT_TIME)), "daily_volume", "date", ["rows"]),
         _long(
-            prof.correlation_matrix(log).withColumn("pair", F.concat_ws("|", "col_a", "col_b")),
+            shared["correlation"].withColumn("pair", F.concat_ws("|", "col_a", "col_b")),
             "correlation",
             "pair",
             ["corr"],

@@ -70,3 +70,18 @@ def test_eda_report_has_every_section(spark, sf0001):
         "overview", "missing", "describe", "histogram", "fraud_balance", "amount_by_fraud",
         "top_categories", "daily_volume", "correlation", "boxplot",
     }
+
+
+def test_shared_pass_equals_the_separate_profiles(spark, odd_dir):
+    from riskforge.operators import profiling as prof
+
+    log = spark.read.parquet(f"{odd_dir}/txn_log.parquet")
+    shared = prof.global_profiles(log)
+    pairs = [
+        ("overview", prof.table_overview(log), ["column_name"]),
+        ("missing", prof.missing_report(log), ["column_name"]),
+        ("describe", prof.describe_numeric(log), ["column_name"]),
+        ("correlation", prof.correlation_matrix(log), ["col_a", "col_b"]),
+    ]
+    for name, separate, keys in pairs:
+        assert_frames_match(spark_pandas(shared[name]), spark_pandas(separate), keys)
