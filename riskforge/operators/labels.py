@@ -3,12 +3,16 @@ score each cluster's mean R, F, M, and flag the most disengaged cluster.
 
 The clustering is MLlib k-means run from several seeds, keeping the start
 with the lowest cost; the convergence tolerance is 0, so the result is a
-fixed point where every customer is nearest its own cluster's mean. Only
-the k cluster means ever reach the driver.
+fixed point where every customer is nearest its own cluster's mean. The
+starts are independent fits over the same persisted vectors and are
+submitted from driver threads in parallel. Only the k cluster means ever
+reach the driver.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -57,15 +61,16 @@ def kmeans_clusters(
     ``distance`` is the squared Euclidean distance to the cluster's mean.
     """
     vec = VectorAssembler(inputCols=columns, outputCol="_features").transform(points).persist()
+
+    def fit(i: int):
+        model = KMeans(k=k, maxIter=max_iter, seed=seed + i, tol=0.0, featuresCol="_features", predictionCol="_raw").fit(vec)
+        return model.summary.trainingCost, i, model
+
     try:
-        best, best_cost = None, None
-        for i in range(starts):
-            model = KMeans(
-                k=k, maxIter=max_iter, seed=seed + i, tol=0.0, featuresCol="_features", predictionCol="_raw"
-            ).fit(vec)
-            cost = model.summary.trainingCost
-            if best_cost is None or cost < best_cost:
-                best, best_cost = model, cost
+        workers = max(1, min(starts, points.sparkSession.sparkContext.defaultParallelism))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            fitted = list(pool.map(fit, range(starts)))
+        best = min(fitted, key=lambda t: (t[0], t[1]))[2]
         assigned = best.transform(vec).drop("_features")
         means = assigned.groupBy("_raw").agg(*[F.avg(c).alias(f"_m_{c}") for c in columns]).collect()
     finally:
