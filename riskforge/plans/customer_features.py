@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskforge.operators import labels as lab
 from riskforge.operators.features import MEASURE_COLUMNS, CustomerFeatures
 from riskforge.operators.transforms import MedianImputer, PopulationScaler
-from riskforge.sources.tables import EVENT_TIME, KEY, LABEL, read_txn_log, with_event_time
+from riskforge.sources.tables import EVENT_TIME, KEY, LABEL, read_txn_log, with_event_time, write_headed_csv
 from riskforge.sources.workspace import new_output_dir
 
 # Fit and apply rows for fitted-feature reuse are separated at this UTC instant.
@@ -48,7 +48,7 @@ def fit_feature_pipeline(log: DataFrame, staging_dir: str, scale: bool = False)
 def write_features(model: PipelineModel, table: DataFrame, out_dir: str) -> None:
     """Saves the fitted pipeline and writes the table as headed CSV and as Parquet."""
     model.write().save(f"{out_dir}/pipeline")
-    table.write.option("header", True).csv(f"{out_dir}/features_csv")
+    write_headed_csv(table, f"{out_dir}/features_csv")
     table.write.parquet(f"{out_dir}/features")
 
 
@@ -100,6 +100,6 @@ def label_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     labelled, summary = lab.high_risk_label(features)
     labelled.write.parquet(f"{base}/clustered")
     clustered = spark.read.parquet(f"{base}/clustered")
-    clustered.drop("cluster", "distance").write.option("header", True).csv(f"{base}/labelled_csv")
+    write_headed_csv(clustered.drop("cluster", "distance"), f"{base}/labelled_csv")
     summary.write.parquet(f"{base}/cluster_summary")
     return clustered.select(KEY, "cluster", LABEL)

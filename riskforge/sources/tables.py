@@ -58,6 +58,36 @@ def read_transactions_csv(spark: SparkSession, path: str, schema: StructType = T
     return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
 
 
+def read_feature_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A headed feature or labelled table written as CSV.
+
+    Its columns follow the data (one per category and channel), so without a
+    declared ``schema`` the types are inferred - the one reader here that
+    opts into inference, and only for these small per-customer tables.
+    """
+    reader = (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def write_headed_csv(df: DataFrame, path: str) -> None:
+    """Writes a headed CSV that keeps text verbatim.
+
+    Spark's CSV writer trims leading and trailing blanks by default, which
+    would merge keys such as 'C1' and 'C1 '; both trims are switched off.
+    """
+    (
+        df.write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def with_event_time(df: DataFrame, text_col: str = "TransactionStartTime") -> DataFrame:
     """Adds ``event_time``: the parsed UTC instant of the text event time.
 

@@ -50,3 +50,13 @@ def test_label_customers_flags_one_whole_cluster(spark, sf001, tmp_path):
     assert set(clusters) == {0, 1, 2}
     assert all(len(v) == 1 for v in clusters.values())
     assert sum(1 for v in clusters.values() if v == {1}) == 1
+
+
+def test_feature_csv_round_trip(spark, sf0001, tmp_path):
+    from riskforge.sources.tables import read_feature_csv
+
+    table = spark_pandas(jobs.build_customer_features(spark, sf0001, str(tmp_path)))
+    run = next((tmp_path / "customer_features").iterdir())
+    back = read_feature_csv(spark, str(run / "features_csv"))
+    assert back.columns == list(table.columns)
+    assert_frames_match(spark_pandas(back.select(*[back[c].cast("double") if c != "CustomerId" else back[c] for c in back.columns])), table, ["CustomerId"], rel=1e-12, abs_=1e-12)
