@@ -1,44 +1,59 @@
 """Incremental refresh of the customer features, landing batch by landing batch.
 
 The stored state is mergeable, so a refresh reads only the new rows and
-writes only their state, as a delta of a merge-on-read table:
-
-* per customer: row count, count / sum / M2 of the amounts (M2 is the sum of
-  squared deviations; any number of partial states combine exactly by the
-  law of total variance, M2 = sum(M2_i + n_i * (mean_i - mean)^2)), latest
-  event time, fraud sum and count, and maps of transaction counts per
-  category and channel;
+writes only their state, as deltas of merge-on-read tables:
+
+* customers: per customer, row count, count / sum / M2 of the amounts (M2 is
+  the sum of squared deviations; any number of partial states combine
+  exactly by the law of total variance, M2 = sum(M2_i + n_i * (mean_i -
+  mean)^2)), latest event time, and fraud sum and count;
+* category and channel counts: one row per (customer, value) in long form,
+  so a customer with many distinct values never becomes one oversized row;
 * vocabulary: rows and latest event time per (category, channel) pair, which
   give the snapshot, the top categories and the channel set of all rows so far.
 
-Customers without new rows keep their state; recency and the vocabulary
-columns are derived when the table is read, so they always follow the
-snapshot and vocabulary of everything processed. Each refresh is committed
-under its last landing batch id, which is also where a restart resumes.
+Customers without new rows keep their state; recency and the category and
+channel columns are derived when the tables are read, so they always follow
+the snapshot and vocabulary of everything processed. Each refresh is
+committed under its last landing batch id, which is also where a restart
+resumes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskforge.functions.numeric import log1p_or_null
 from riskforge.functions.timestamps import whole_days_between
 from riskforge.operators.features import CHANNEL_PREFIX, PRODUCT_PREFIX
-from riskforge.sources.tables import EVENT_TIME, KEY, transactions_for_features
 from riskforge.sources.merge_on_read import MergeOnReadTable
+from riskforge.sources.tables import EVENT_TIME, KEY, transactions_for_features
 
 
-def _count_map(tx: DataFrame, column: str, name: str) -> DataFrame:
-    per_value = tx.where(F.col(column).isNotNull()).groupBy(KEY, column).agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct(column, "n"))).alias(name))
+@dataclass
+class FeatureState:
+    customers: MergeOnReadTable
+    categories: MergeOnReadTable
+    channels: MergeOnReadTable
+    vocabulary: MergeOnReadTable
 
 
-def batch_state(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(customer state, vocabulary pairs) of one increment of landed rows."""
+def _value_counts(tx: DataFrame, column: str) -> DataFrame:
+    return (
+        tx.where(F.col(column).isNotNull())
+        .groupBy(KEY, F.col(column).alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def batch_state(rows: DataFrame) -> dict[str, DataFrame]:
+    """The partial state of one increment of landed rows, per state table."""
     tx = transactions_for_features(rows)
     customers = tx.where(F.col(KEY).isNotNull())
-    main = customers.groupBy(KEY).agg(
+    scalars = customers.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("frequency"),
         F.count("Amount").alias("amt_n"),
         F.sum("Amount").alias("amt_sum"),
@@ -47,26 +62,15 @@ def batch_state(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum("FraudResult").alias("fraud_sum"),
         F.count("FraudResult").alias("fraud_n"),
     )
-    state = (
-        main.join(_count_map(customers, "ProductCategory", "products"), KEY, "left")
-        .join(_count_map(customers, "ChannelId", "channels"), KEY, "left")
-    )
     vocab = tx.groupBy("ProductCategory", "ChannelId").agg(
         F.count(F.lit(1)).alias("rows"), F.max(EVENT_TIME).alias("last_time")
     )
-    return state, vocab
-
-
-_COUNT_MAP = "map<string,bigint>"
-
-
-def _sum_maps(maps: Column) -> Column:
-    """Adds a list of count maps key by key."""
-    return F.aggregate(
-        maps,
-        F.create_map().cast(_COUNT_MAP),
-        lambda acc, m: F.map_zip_with(acc, m, lambda k, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0))),
-    )
+    return {
+        "customers": scalars,
+        "categories": _value_counts(customers, "ProductCategory"),
+        "channels": _value_counts(customers, "ChannelId"),
+        "vocabulary": vocab,
+    }
 
 
 def merge_customer_state(rows: DataFrame) -> DataFrame:
@@ -84,36 +88,59 @@ def merge_customer_state(rows: DataFrame) -> DataFrame:
         F.max("last_time").alias("last_time"),
         F.sum("fraud_sum").alias("fraud_sum"),
         F.sum("fraud_n").alias("fraud_n"),
-        _sum_maps(F.collect_list("products")).alias("products"),
-        _sum_maps(F.collect_list("channels")).alias("channels"),
     )
 
 
+def merge_value_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(KEY, "value").agg(F.sum("n").alias("n"))
+
+
 def merge_vocabulary(rows: DataFrame) -> DataFrame:
     return rows.groupBy("ProductCategory", "ChannelId").agg(
         F.sum("rows").alias("rows"), F.max("last_time").alias("last_time")
     )
 
 
-def state_tables(spark: SparkSession, state_dir: str) -> tuple[MergeOnReadTable, MergeOnReadTable]:
-    """(per-customer state, vocabulary) stored under ``state_dir``."""
-    return (
-        MergeOnReadTable(spark, f"{state_dir}/customers", merge_customer_state),
-        MergeOnReadTable(spark, f"{state_dir}/vocabulary", merge_vocabulary),
+def state_tables(spark: SparkSession, state_dir: str) -> FeatureState:
+    """The four state tables stored under ``state_dir``."""
+    return FeatureState(
+        customers=MergeOnReadTable(spark, f"{state_dir}/customers", merge_customer_state),
+        categories=MergeOnReadTable(spark, f"{state_dir}/categories", merge_value_counts),
+        channels=MergeOnReadTable(spark, f"{state_dir}/channels", merge_value_counts),
+        vocabulary=MergeOnReadTable(spark, f"{state_dir}/vocabulary", merge_vocabulary),
     )
 
 
-def refresh(state: MergeOnReadTable, vocabulary: MergeOnReadTable, rows: DataFrame, last_batch: int) -> None:
-    """Commits one increment; the vocabulary goes first, so a restart after a crash redoes the customers only."""
-    customers, vocab = batch_state(rows)
-    vocabulary.commit(vocab, last_batch)
-    state.commit(customers.withColumn("products", F.col("products").cast(_COUNT_MAP)).withColumn(
-        "channels", F.col("channels").cast(_COUNT_MAP)
-    ), last_batch)
+def refresh(state: FeatureState, rows: DataFrame, last_batch: int) -> None:
+    """Commits one increment. The customer table goes last: its commit number is
+    the resume point, so after a crash the increment is redone and the tables
+    already committed for it are skipped."""
+    parts = batch_state(rows)
+    state.vocabulary.commit(parts["vocabulary"], last_batch)
+    state.categories.commit(parts["categories"], last_batch)
+    state.channels.commit(parts["channels"], last_batch)
+    state.customers.commit(parts["customers"], last_batch)
+
+
+def _pivot(counts: DataFrame, values: list[str], prefix: str) -> DataFrame:
+    """Long (customer, value, n) rows to one column per chosen value."""
+    return (
+        counts.where(F.col("value").isin(*values))
+        .groupBy(KEY)
+        .agg(*[F.sum(F.when(F.col("value") == F.lit(v), F.col("n"))).alias(prefix + v) for v in values])
+    )
 
 
-def features_from_state(state: DataFrame, vocab: DataFrame, top_products: int = 5) -> DataFrame:
+def features_from_state(state: FeatureState, top_products: int = 5) -> DataFrame:
     """The unimputed customer features implied by the stored state and vocabulary."""
+    customers, categories, channels, vocab = (
+        state.customers.read(),
+        state.categories.read(),
+        state.channels.read(),
+        state.vocabulary.read(),
+    )
+    if customers is None or vocab is None:
+        raise FileNotFoundError("no committed feature state")
     snapshot = vocab.agg(F.unix_micros(F.max("last_time"))).first()[0]
     products = [
         r["ProductCategory"]
@@ -124,9 +151,16 @@ def features_from_state(state: DataFrame, vocab: DataFrame, top_products: int =
         .limit(top_products)
         .collect()
     ]
-    channels = [
-        r["ChannelId"] for r in vocab.where(F.col("ChannelId").isNotNull()).select("ChannelId").distinct().orderBy("ChannelId").collect()
+    channel_values = [
+        r["ChannelId"]
+        for r in vocab.where(F.col("ChannelId").isNotNull()).select("ChannelId").distinct().orderBy("ChannelId").collect()
     ]
+    joined = customers
+    if products and categories is not None:
+        joined = joined.join(_pivot(categories, products, PRODUCT_PREFIX), KEY, "left")
+    if channel_values and channels is not None:
+        joined = joined.join(_pivot(channels, channel_values, CHANNEL_PREFIX), KEY, "left")
+
     recency = (
         F.lit(0).cast("long")
         if snapshot is None
@@ -136,7 +170,13 @@ def features_from_state(state: DataFrame, vocab: DataFrame, top_products: int =
     std = F.when(F.col("amt_n") >= 2, F.sqrt(F.greatest(F.col("amt_m2"), F.lit(0.0)) / (F.col("amt_n") - 1))).otherwise(
         F.lit(0.0)
     )
-    return state.select(
+
+    def count_column(name: str):
+        if name in joined.columns:
+            return F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+        return F.lit(0).cast("long").alias(name)
+
+    return joined.select(
         KEY,
         recency.alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),
@@ -148,12 +188,6 @@ def features_from_state(state: DataFrame, vocab: DataFrame, top_products: int =
         F.coalesce(F.col("fraud_sum"), F.lit(0)).cast("long").alias("fraud_count"),
         F.try_divide(F.col("fraud_sum").cast("double"), F.col("fraud_n")).alias("fraud_rate"),
         F.col("fraud_n").cast("long").alias("total_transactions"),
-        *[
-            F.coalesce(F.try_element_at(F.col("products"), F.lit(p)), F.lit(0)).cast("long").alias(PRODUCT_PREFIX + p)
-            for p in products
-        ],
-        *[
-            F.coalesce(F.try_element_at(F.col("channels"), F.lit(c)), F.lit(0)).cast("long").alias(CHANNEL_PREFIX + c)
-            for c in channels
-        ],
+        *[count_column(PRODUCT_PREFIX + p) for p in products],
+        *[count_column(CHANNEL_PREFIX + c) for c in channel_values],
     )

@@ -16,8 +16,8 @@ def run_refresh(spark: SparkSession, log: DataFrame, state_dir: str, batches_per
     Returns the last batch id committed. The filter on ``batch_id`` reaches the
     Parquet scan, so each refresh reads only its own rows.
     """
-    state, vocabulary = inc.state_tables(spark, state_dir)
-    last = state.last_number()
+    state = inc.state_tables(spark, state_dir)
+    last = state.customers.last_number()
     pending = log if last is None else log.where(F.col("batch_id") > last)
     lo, hi = pending.agg(F.min("batch_id"), F.max("batch_id")).first()
     if lo is None:
@@ -26,18 +26,15 @@ def run_refresh(spark: SparkSession, log: DataFrame, state_dir: str, batches_per
     while start <= hi:
         end = min(start + batches_per_refresh - 1, hi)
         rows = log.where(F.col("batch_id").between(start, end))
-        inc.refresh(state, vocabulary, rows, end)
+        inc.refresh(state, rows, end)
         last = end
         start = end + 1
     return last
 
 
 def current_features(spark: SparkSession, state_dir: str) -> DataFrame:
-    tables = inc.state_tables(spark, state_dir)
-    state, vocab = tables[0].read(), tables[1].read()
-    if state is None or vocab is None:
-        raise FileNotFoundError(f"no committed feature state at {state_dir}")
-    return inc.features_from_state(state, vocab)
+    """The feature table implied by the state committed under ``state_dir``."""
+    return inc.features_from_state(inc.state_tables(spark, state_dir))
 
 
 def incremental_feature_refresh(

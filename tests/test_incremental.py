@@ -36,5 +36,26 @@ def test_many_small_refreshes_compact_and_still_match(spark, sf0001, tmp_path):
     state_dirs = list((tmp_path / "incremental_features").iterdir())
     from riskforge.operators.incremental import state_tables
 
-    customers, _ = state_tables(spark, str(state_dirs[0]))
-    assert any(kind == "base" for _, kind in customers.markers())
+    state = state_tables(spark, str(state_dirs[0]))
+    assert any(kind == "base" for _, kind in state.customers.markers())
+
+
+def test_many_distinct_values_stay_in_long_form(spark, tmp_path):
+    from riskforge.operators.incremental import state_tables
+
+    # Made-up feed: one customer with many distinct junk categories.
+    rows = [
+        (f"T{i}", "C1", "2023-01-01T00:00:00Z", 1.0, 1.0, f"junk_{i}" if i % 2 else "airtime", "ChannelId_1", 0, i // 10, None)
+        for i in range(60)
+    ]
+    schema = (
+        "TransactionId string, CustomerId string, TransactionStartTime string, Amount double, Value double, "
+        "ProductCategory string, ChannelId string, FraudResult int, batch_id bigint, ingest_ts timestamp"
+    )
+    log = spark.createDataFrame(rows, schema)
+    jobs.run_refresh(spark, log, str(tmp_path), 2)
+    state = state_tables(spark, str(tmp_path))
+    assert state.categories.read().count() == 31
+    got = spark_pandas(jobs.current_features(spark, str(tmp_path)))
+    want = spark_pandas(CustomerFeatures().fit(log).transform(log))
+    assert_frames_match(got, want, ["CustomerId"], rel=1e-9, abs_=1e-6)
