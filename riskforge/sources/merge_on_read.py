@@ -8,6 +8,10 @@ compaction every ``compact_every`` commits folds the deltas into a new base.
 The reduction must be associative, so it can combine any number of rows per
 key from any mix of base and deltas.
 
+A table has one writer at a time - a streaming query, or one refresh
+loop - so an instance reads the markers once and then keeps them up to
+date as it commits; a restarted writer reads them afresh.
+
 Every commit number is written at most once: a replayed epoch finds its
 marker and is skipped. A marker whose write was cut short holds no text
 file and is ignored, and a retry writes its own attempt folder. Nothing is
@@ -39,9 +43,15 @@ class MergeOnReadTable:
         self.path = path.rstrip("/")
         self.reduce = reduce
         self.compact_every = compact_every
+        self._known: dict[tuple[int, str], str] | None = None
 
     def markers(self) -> dict[tuple[int, str], str]:
         """(number, kind) -> data folder for every complete marker; kind is 'base' or 'delta'."""
+        if self._known is None:
+            self._known = self._read_markers()
+        return dict(self._known)
+
+    def _read_markers(self) -> dict[tuple[int, str], str]:
         try:
             rows = self.spark.read.text(f"{self.path}/_commits")
         except AnalysisException:
@@ -61,6 +71,8 @@ class MergeOnReadTable:
         self.spark.createDataFrame([(data,)], "value string").coalesce(1).write.text(
             f"{self.path}/_commits/number={number}/kind={kind}/attempt={attempt}"
         )
+        if self._known is not None:
+            self._known[(number, kind)] = data
 
     def _parts(self, done: dict[tuple[int, str], str]) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
         bases = sorted((n, p) for (n, k), p in done.items() if k == "base")
@@ -98,8 +110,7 @@ class MergeOnReadTable:
         if any(n == number for n, _ in done):
             return False
         self._write(rows, number, "delta")
-        done[(number, "delta")] = ""
-        _, deltas = self._parts(done)
+        _, deltas = self._parts(self.markers())
         if len(deltas) >= self.compact_every:
             self.compact(number)
         return True
