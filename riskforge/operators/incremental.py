@@ -7,8 +7,9 @@ writes only their state, as deltas of merge-on-read tables:
   the sum of squared deviations; any number of partial states combine
   exactly by the law of total variance, M2 = sum(M2_i + n_i * (mean_i -
   mean)^2)), latest event time, and fraud sum and count;
-* category and channel counts: one row per (customer, value) in long form,
-  so a customer with many distinct values never becomes one oversized row;
+* category and channel counts: one row per (customer, kind, value) in long
+  form, so a customer with many distinct values never becomes one oversized
+  row;
 * vocabulary: rows and latest event time per (category, channel) pair, which
   give the snapshot, the top categories and the channel set of all rows so far.
 
@@ -36,15 +37,23 @@ from riskforge.sources.tables import EVENT_TIME, KEY, transactions_for_features
 @dataclass
 class FeatureState:
     customers: MergeOnReadTable
-    categories: MergeOnReadTable
-    channels: MergeOnReadTable
+    value_counts: MergeOnReadTable
     vocabulary: MergeOnReadTable
 
 
-def _value_counts(tx: DataFrame, column: str) -> DataFrame:
+PRODUCT, CHANNEL = "product", "channel"
+
+
+def _value_counts(tx: DataFrame) -> DataFrame:
+    """Rows per (customer, kind, value) for the product and channel columns, in one pass."""
+    pairs = F.array(
+        F.struct(F.lit(PRODUCT).alias("kind"), F.col("ProductCategory").alias("value")),
+        F.struct(F.lit(CHANNEL).alias("kind"), F.col("ChannelId").alias("value")),
+    )
     return (
-        tx.where(F.col(column).isNotNull())
-        .groupBy(KEY, F.col(column).alias("value"))
+        tx.select(KEY, F.explode(pairs).alias("p"))
+        .where(F.col("p.value").isNotNull())
+        .groupBy(KEY, F.col("p.kind").alias("kind"), F.col("p.value").alias("value"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -65,12 +74,7 @@ def batch_state(rows: DataFrame) -> dict[str, DataFrame]:
     vocab = tx.groupBy("ProductCategory", "ChannelId").agg(
         F.count(F.lit(1)).alias("rows"), F.max(EVENT_TIME).alias("last_time")
     )
-    return {
-        "customers": scalars,
-        "categories": _value_counts(customers, "ProductCategory"),
-        "channels": _value_counts(customers, "ChannelId"),
-        "vocabulary": vocab,
-    }
+    return {"customers": scalars, "value_counts": _value_counts(customers), "vocabulary": vocab}
 
 
 def merge_customer_state(rows: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def merge_customer_state(rows: DataFrame) -> DataFrame:
 
 
 def merge_value_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(KEY, "value").agg(F.sum("n").alias("n"))
+    return rows.groupBy(KEY, "kind", "value").agg(F.sum("n").alias("n"))
 
 
 def merge_vocabulary(rows: DataFrame) -> DataFrame:
@@ -102,11 +106,10 @@ def merge_vocabulary(rows: DataFrame) -> DataFrame:
 
 
 def state_tables(spark: SparkSession, state_dir: str) -> FeatureState:
-    """The four state tables stored under ``state_dir``."""
+    """The three state tables stored under ``state_dir``."""
     return FeatureState(
         customers=MergeOnReadTable(spark, f"{state_dir}/customers", merge_customer_state),
-        categories=MergeOnReadTable(spark, f"{state_dir}/categories", merge_value_counts),
-        channels=MergeOnReadTable(spark, f"{state_dir}/channels", merge_value_counts),
+        value_counts=MergeOnReadTable(spark, f"{state_dir}/value_counts", merge_value_counts),
         vocabulary=MergeOnReadTable(spark, f"{state_dir}/vocabulary", merge_vocabulary),
     )
 
@@ -114,31 +117,44 @@ def state_tables(spark: SparkSession, state_dir: str) -> FeatureState:
 def refresh(state: FeatureState, rows: DataFrame, last_batch: int) -> None:
     """Commits one increment. The customer table goes last: its commit number is
     the resume point, so after a crash the increment is redone and the tables
-    already committed for it are skipped."""
-    parts = batch_state(rows)
-    state.vocabulary.commit(parts["vocabulary"], last_batch)
-    state.categories.commit(parts["categories"], last_batch)
-    state.channels.commit(parts["channels"], last_batch)
-    state.customers.commit(parts["customers"], last_batch)
+    already committed for it are skipped.
+
+    The increment's rows are parsed once and persisted while its three partial
+    states are computed from them; an increment is a bounded slice of landing
+    batches.
+    """
+    parsed = transactions_for_features(rows).persist()
+    try:
+        parts = batch_state(parsed)
+        state.vocabulary.commit(parts["vocabulary"], last_batch)
+        state.value_counts.commit(parts["value_counts"], last_batch)
+        state.customers.commit(parts["customers"], last_batch)
+    finally:
+        parsed.unpersist()
+
+
+def _pivot(counts: DataFrame, products: list[str], channels: list[str]) -> DataFrame:
+    """Long (customer, kind, value, n) rows to one column per chosen product and channel."""
+    chosen = F.col("kind").eqNullSafe(F.lit(PRODUCT)) & F.col("value").isin(*products) if products else F.lit(False)
+    if channels:
+        chosen = chosen | (F.col("kind").eqNullSafe(F.lit(CHANNEL)) & F.col("value").isin(*channels))
+
+    def count_of(kind: str, v: str):
+        return F.sum(F.when((F.col("kind") == F.lit(kind)) & (F.col("value") == F.lit(v)), F.col("n")))
 
-
-def _pivot(counts: DataFrame, values: list[str], prefix: str) -> DataFrame:
-    """Long (customer, value, n) rows to one column per chosen value."""
     return (
-        counts.where(F.col("value").isin(*values))
+        counts.where(chosen)
         .groupBy(KEY)
-        .agg(*[F.sum(F.when(F.col("value") == F.lit(v), F.col("n"))).alias(prefix + v) for v in values])
+        .agg(
+            *[count_of(PRODUCT, v).alias(PRODUCT_PREFIX + v) for v in products],
+            *[count_of(CHANNEL, v).alias(CHANNEL_PREFIX + v) for v in channels],
+        )
     )
 
 
 def features_from_state(state: FeatureState, top_products: int = 5) -> DataFrame:
     """The unimputed customer features implied by the stored state and vocabulary."""
-    customers, categories, channels, vocab = (
-        state.customers.read(),
-        state.categories.read(),
-        state.channels.read(),
-        state.vocabulary.read(),
-    )
+    customers, counts, vocab = state.customers.read(), state.value_counts.read(), state.vocabulary.read()
     if customers is None or vocab is None:
         raise FileNotFoundError("no committed feature state")
     snapshot = vocab.agg(F.unix_micros(F.max("last_time"))).first()[0]
@@ -156,10 +172,8 @@ def features_from_state(state: FeatureState, top_products: int = 5) -> DataFrame
         for r in vocab.where(F.col("ChannelId").isNotNull()).select("ChannelId").distinct().orderBy("ChannelId").collect()
     ]
     joined = customers
-    if products and categories is not None:
-        joined = joined.join(_pivot(categories, products, PRODUCT_PREFIX), KEY, "left")
-    if channel_values and channels is not None:
-        joined = joined.join(_pivot(channels, channel_values, CHANNEL_PREFIX), KEY, "left")
+    if (products or channel_values) and counts is not None:
+        joined = joined.join(_pivot(counts, products, channel_values), KEY, "left")
 
     recency = (
         F.lit(0).cast("long")

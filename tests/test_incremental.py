@@ -55,7 +55,8 @@ def test_many_distinct_values_stay_in_long_form(spark, tmp_path):
     log = spark.createDataFrame(rows, schema)
     jobs.run_refresh(spark, log, str(tmp_path), 2)
     state = state_tables(spark, str(tmp_path))
-    assert state.categories.read().count() == 31
+    counts = state.value_counts.read()
+    assert counts.where("kind = 'product'").count() == 31 and counts.where("kind = 'channel'").count() == 1
     got = spark_pandas(jobs.current_features(spark, str(tmp_path)))
     want = spark_pandas(CustomerFeatures().fit(log).transform(log))
     assert_frames_match(got, want, ["CustomerId"], rel=1e-9, abs_=1e-6)
