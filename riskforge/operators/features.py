@@ -296,7 +296,7 @@ def top_values(df: DataFrame, column: str, k: int, count_name: str = "transactio
     top = counted.orderBy(F.desc(count_name), F.asc(column)).limit(k)
     # The ranking window runs over at most k rows.
     rank = F.row_number().over(Window.orderBy(F.desc(count_name), F.asc(column)))
-    return top.select(rank.cast("int").alias("rank"), column, count_name)
+    return top.select(rank.cast("int").alias("rank"), column, count_name).orderBy("rank")
 
 
 def first_appearance(df: DataFrame, column: str, order_col: str = "ingest_ts") -> DataFrame:

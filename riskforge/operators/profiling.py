@@ -57,6 +57,7 @@ def missing_report(df: DataFrame) -> DataFrame:
         _inline(one, structs)
         .where(F.col("missing") > 0)
         .select("column_name", "missing", (F.lit(100.0) * F.col("missing") / F.col("_total")).alias("percent"))
+        .orderBy(F.desc("percent"), "column_name")
     )
 
 
