@@ -81,9 +81,9 @@ def _check_names(prefix: str, values: list[str], case_sensitive: bool = False) -
 def fit_vocabulary(tx: DataFrame, top_products: int = 5, max_channels: int = 1000) -> Vocabulary:
     """Snapshot, top product categories and channel set from one scan of the log.
 
-    The log is first reduced to one row per (category, channel) pair; the
-    three answers are read from that reduced table in a single job, whose
-    branches share the reduction's shuffle.
+    The log is first reduced to one row per (category, channel) pair, which
+    is persisted: the log is scanned once, and the three answers are read from
+    the small reduced table in a single job.
     """
     pairs = tx.groupBy("ProductCategory", "ChannelId").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -117,7 +117,11 @@ def fit_vocabulary(tx: DataFrame, top_products: int = 5, max_channels: int = 100
             F.lit(None).cast("long").alias("m"),
         )
     )
-    rows = snapshot.unionByName(products).unionByName(channels).collect()
+    pairs.persist()
+    try:
+        rows = snapshot.unionByName(products).unionByName(channels).collect()
+    finally:
+        pairs.unpersist()
     snap = next(r for r in rows if r["kind"] == "snapshot")
     top = sorted((r for r in rows if r["kind"] == "product"), key=lambda r: (-r["n"], r["value"]))
     product_values = [r["value"] for r in top]
