@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskforge.operators import requests as rq
 from riskforge.operators.scoring import load_bundle, score
@@ -25,11 +26,18 @@ def score_customers(spark: SparkSession, data_dir: str, bundle_path: str | None
 
 
 def score_requests_batch(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
-    """Validates scoring requests and scores the valid ones; rejects are kept with their errors."""
+    """Validates scoring requests and scores the valid ones; rejects are kept with their errors.
+
+    The requests are parsed and checked once, into a staging table; the
+    rejects and the scores are both taken from it.
+    """
     path = bundle_path or fit_and_save_bundle(spark, data_dir)[1]
     bundle = load_bundle(path)
     requests = read_table(spark, data_dir, "score_requests")
     base = new_output_dir(spark, "request_scores")
-    rq.rejected_requests(requests).write.parquet(f"{base}/rejects")
-    score(bundle, rq.valid_requests(requests), keep=["request_id"]).write.parquet(f"{base}/scores")
+    rq.checked_once(requests).write.parquet(f"{base}/checked")
+    checked = spark.read.parquet(f"{base}/checked")
+    checked.where(F.size("errors") > 0).select("request_id", "errors").write.parquet(f"{base}/rejects")
+    valid = checked.where(F.size("errors") == 0).select("request_id", *rq.REQUEST_FIELDS)
+    score(bundle, valid, keep=["request_id"]).write.parquet(f"{base}/scores")
     return spark.read.parquet(f"{base}/scores")
