@@ -217,7 +217,9 @@ def customer_aggregate(
     ``ProductCategory`` and ``ChannelId``. Rows with a NULL key are dropped
     here, after the snapshot and vocabularies were fitted on all rows.
     """
-    grouped = tx.where(F.col(key).isNotNull()).groupBy(key).agg(*block_aggregations(blocks, products, channels))
+    aggs = block_aggregations(blocks, products, channels)
+    # A block with an empty vocabulary still yields one row per customer.
+    grouped = tx.where(F.col(key).isNotNull()).groupBy(key).agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
     return finish_blocks(grouped, snapshot_micros, blocks, products, channels, key)
 
 
