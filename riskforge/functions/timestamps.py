@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Accepted event-time text: date, 'T' or one space, time, optional 'Z' or +HH:MM/-HH:MM.
 # Seconds stop at 59 because make_timestamp would roll 60 into the next minute.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):([0-5]\d)(Z|([+-])([01]\d|2[0-3]):([0-5]\d))?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):([0-5]\d)(Z|([+-])([01]\d|2[0-3]):([0-5]\d))?\z"
 )
 
 MICROS_PER_MINUTE = 60_000_000

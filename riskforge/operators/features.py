@@ -78,7 +78,7 @@ def _check_names(prefix: str, values: list[str], case_sensitive: bool = False) -
         seen[low] = v
 
 
-def fit_vocabulary(tx: DataFrame, top_products: int = 5, max_channels: int = 1000) -> Vocabulary:
+def fit_vocabulary(tx: DataFrame, top_products: int = 5) -> Vocabulary:
     """Snapshot, top product categories and channel set from one scan of the log.
 
     The log is first reduced to one row per (category, channel) pair, which
@@ -108,8 +108,6 @@ def fit_vocabulary(tx: DataFrame, top_products: int = 5, max_channels: int = 100
         pairs.where(F.col("ChannelId").isNotNull())
         .select("ChannelId")
         .distinct()
-        .orderBy("ChannelId")
-        .limit(max_channels + 1)
         .select(
             F.lit("channel").alias("kind"),
             F.col("ChannelId").alias("value"),
@@ -126,8 +124,6 @@ def fit_vocabulary(tx: DataFrame, top_products: int = 5, max_channels: int = 100
     top = sorted((r for r in rows if r["kind"] == "product"), key=lambda r: (-r["n"], r["value"]))
     product_values = [r["value"] for r in top]
     channel_values = sorted(r["value"] for r in rows if r["kind"] == "channel")
-    if len(channel_values) > max_channels:
-        raise ValueError(f"more than {max_channels} distinct channels; each would become a column")
     case_sensitive = tx.sparkSession.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
     _check_names(PRODUCT_PREFIX, product_values, case_sensitive)
     _check_names(CHANNEL_PREFIX, channel_values, case_sensitive)
@@ -225,24 +221,23 @@ def customer_aggregate(
 
 class _FeatureParams(Params):
     topProducts = Param(Params._dummy(), "topProducts", "number of product categories kept", TypeConverters.toInt)
-    maxChannels = Param(Params._dummy(), "maxChannels", "largest channel vocabulary allowed", TypeConverters.toInt)
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(topProducts=5, maxChannels=1000)
+        self._setDefault(topProducts=5)
 
 
 class CustomerFeatures(Estimator, _FeatureParams, DefaultParamsReadable, DefaultParamsWritable):
     """Estimator: transactions in, one unimputed feature row per customer out."""
 
     @keyword_only
-    def __init__(self, *, topProducts: int = 5, maxChannels: int = 1000) -> None:
+    def __init__(self, *, topProducts: int = 5) -> None:
         super().__init__()
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "CustomerFeaturesModel":
         tx = transactions_for_features(dataset)
-        vocab = fit_vocabulary(tx, self.getOrDefault("topProducts"), self.getOrDefault("maxChannels"))
+        vocab = fit_vocabulary(tx, self.getOrDefault("topProducts"))
         model = CustomerFeaturesModel(
             snapshotMicros=vocab.snapshot_micros if vocab.snapshot_micros is not None else -1,
             hasSnapshot=vocab.snapshot_micros is not None,

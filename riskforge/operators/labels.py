@@ -18,7 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskforge.functions.numeric import exact_mean, round_half_even
+from riskforge.functions.numeric import exact_mean, non_finite_to_null, round_half_even
 from riskforge.operators.transforms import MedianImputer, PopulationScaler
 
 RFM = ["recency", "frequency", "monetary"]
@@ -47,7 +47,7 @@ def with_standardized_rfm(df: DataFrame, prefix: str = "_z_") -> tuple[DataFrame
     """
     sources = rfm_sources(df.columns)
     added = [prefix + c for c in RFM]
-    staged = df.select("*", *[F.col(sources[c]).alias(prefix + c) for c in RFM])
+    staged = df.select("*", *[non_finite_to_null(F.col(sources[c]).cast("double")).alias(prefix + c) for c in RFM])
     filled = MedianImputer(inputCols=added).fit(staged).transform(staged)
     return PopulationScaler(inputCols=added).fit(filled).transform(filled), added
 

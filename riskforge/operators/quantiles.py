@@ -1,24 +1,13 @@
 """Exact and approximate quantiles without gathering a column into one task.
 
-Spark's exact ``percentile`` aggregate merges every value of a column into
-a single buffer, which does not survive a large table. ``exact_quantiles``
-gets the same answer with a few distributed passes:
-
-1. ``percentile_approx`` brackets each target rank: the values at
-   p - 2/accuracy and p + 2/accuracy surely enclose the value at rank p.
-2. When a bracket is expected to be small, one pass counts the values
-   below it and returns the distinct values inside it, capped at
-   ``max_collect`` rows per bracket; that usually settles every quantile.
-3. Otherwise, or if a bracket overflows the cap, a pass counts the values
-   below and inside each bracket, and while a bracket still holds more than
-   ``max_collect`` values another approximate pass over just its rows
-   narrows it by a factor of about accuracy / 4.
-4. The distinct values inside the final brackets, with multiplicities, are
-   read on the driver - never more than ``max_collect`` per bracket - and
-   the exact order statistics are interpolated linearly.
-
-If a bracket ever misses its rank, that column falls back to Spark's exact
-aggregate, so the result is exact in every case.
+Spark's exact ``percentile`` aggregate merges every value of a column into a single buffer, which does not survive a
+large table. ``exact_quantiles`` gets the same answer in a few distributed passes, whatever the size of the table and
+however many rows share a value:
+
+1. ``percentile_approx`` brackets each rank: the values at p - 2/accuracy and p + 2/accuracy enclose it.
+2. One pass counts the rows below each bracket, and one counts the distinct values inside it.
+3. Those values are cut into ranges, whose running counts show which range holds the rank; a running count inside that
+   range finds the value. At most two values per quantile reach the driver.
 """
 
 from __future__ import annotations
@@ -26,12 +15,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
-DEFAULT_MAX_COLLECT = 100_000
-MAX_ROUNDS = 8
+RANGES = 1024
 
 
 def approx_quantiles(
@@ -51,200 +39,92 @@ def approx_quantiles(
 
 @dataclass
 class _Bracket:
-    column: int
-    lo_rank: int
-    hi_rank: int
-    lo: float
-    hi: float
-    below: int = 0
-    inside: int = 0
+    column: str
+    low_rank: int
+    high_rank: int
+    low: float
+    high: float
+
+    def holds(self) -> Column:
+        return F.col(self.column).cast("double").between(self.low, self.high)
+
+    def range(self, value: Column) -> Column:
+        """The range of a value inside the bracket; ranges rise with the values."""
+        width = self.high - self.low
+        if not 0 < width < math.inf:
+            return F.lit(0).cast("long")
+        return F.floor((value - self.low) / F.lit(width) * RANGES)
 
 
 def _interpolate(v0: float, v1: float, frac: float) -> float:
     return v0 if frac == 0.0 or v0 == v1 else v0 + (v1 - v0) * frac
 
 
-def _pick(values: list[tuple[float, int]], b: _Bracket, pos: float) -> float:
-    """Interpolated value at ``pos`` from the sorted distinct values inside a bracket."""
-    picked, cum = {}, b.below
-    for v, cnt in sorted(values):
-        for rank in (b.lo_rank, b.hi_rank):
-            if cum <= rank < cum + cnt:
-                picked[rank] = v
-        cum += cnt
-    return _interpolate(picked[b.lo_rank], picked[b.hi_rank], pos - b.lo_rank)
-
-
-def _values(columns: list[str], i: int):
-    return F.col(columns[i]).cast("double")
-
-
-def _count(df: DataFrame, columns: list[str], brackets: dict[int, _Bracket]) -> None:
-    aggs = []
-    for k, b in brackets.items():
-        v = _values(columns, b.column)
-        aggs += [
-            F.count_if(v < F.lit(b.lo)).alias(f"below{k}"),
-            F.count_if((v >= F.lit(b.lo)) & (v <= F.lit(b.hi))).alias(f"inside{k}"),
-        ]
-    row = df.agg(*aggs).first()
-    for k, b in brackets.items():
-        b.below, b.inside = int(row[f"below{k}"]), int(row[f"inside{k}"])
-
-
-def _narrow(df: DataFrame, columns: list[str], brackets: dict[int, _Bracket], accuracy: int) -> None:
-    eps = 2.0 / accuracy
-    aggs = []
-    for k, b in brackets.items():
-        v = _values(columns, b.column)
-        scale = max(b.inside - 1, 1)
-        lo_q = min(1.0, max(0.0, (b.lo_rank - b.below) / scale - eps))
-        hi_q = min(1.0, max(0.0, (b.hi_rank - b.below) / scale + eps))
-        inside = F.when((v >= F.lit(b.lo)) & (v <= F.lit(b.hi)), v)
-        aggs.append(F.percentile_approx(inside, F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias(f"b{k}"))
-    row = df.agg(*aggs).first()
-    for k, b in brackets.items():
-        b.lo, b.hi = float(row[f"b{k}"][0]), float(row[f"b{k}"][1])
-
-
-def _count_and_collect(
-    df: DataFrame, columns: list[str], brackets: dict[int, _Bracket], max_collect: int
-) -> dict[int, list[tuple[float, int]]] | None:
-    """One pass: below-bracket counts and the distinct inside values; None if any bracket overflows.
-
-    The rows read back are capped, so an unexpectedly wide bracket costs at
-    most ``max_collect`` rows per bracket on the driver before the caller
-    falls back to counting and narrowing.
-    """
-    entries = []
-    for k, b in brackets.items():
-        v = _values(columns, b.column)
-        entries.append(
-            F.when(v < F.lit(b.lo), F.struct(F.lit(k).alias("k"), F.lit(None).cast("double").alias("v"))).when(
-                v <= F.lit(b.hi), F.struct(F.lit(k).alias("k"), v.alias("v"))
-            )
-        )
-    cap = (max_collect + 1) * len(brackets)
-    summary = (
-        df.select(F.explode(F.array(*entries)).alias("e"))
-        .where(F.col("e").isNotNull())
-        .groupBy("e.k", "e.v")
-        .count()
-        .limit(cap + 1)
-        .collect()
-    )
-    if len(summary) > cap:
-        return None
-    values: dict[int, list[tuple[float, int]]] = {}
-    for b in brackets.values():
-        b.below, b.inside = 0, 0
-    for r in summary:
-        b = brackets[r["k"]]
-        if r["v"] is None:
-            b.below = r["count"]
-        else:
-            b.inside += r["count"]
-            values.setdefault(r["k"], []).append((r["v"], r["count"]))
-    if any(len(values.get(k, [])) > max_collect for k in brackets):
-        return None
-    return values
-
-
-def _collect(df: DataFrame, columns: list[str], brackets: dict[int, _Bracket]) -> dict[int, list[tuple[float, int]]]:
-    entries = []
-    for k, b in brackets.items():
-        v = _values(columns, b.column)
-        entries.append(F.when((v >= F.lit(b.lo)) & (v <= F.lit(b.hi)), F.struct(F.lit(k).alias("k"), v.alias("v"))))
-    summary = (
-        df.select(F.explode(F.array(*entries)).alias("e"))
-        .where(F.col("e").isNotNull())
-        .groupBy("e.k", "e.v")
-        .count()
-        .collect()
-    )
-    out: dict[int, list[tuple[float, int]]] = {}
-    for r in summary:
-        out.setdefault(r["k"], []).append((r["v"], r["count"]))
+def _values_at_ranks(df: DataFrame, brackets: list[_Bracket]) -> dict[tuple[int, int], float]:
+    """The value at the low and high rank of every bracket that encloses them."""
+    below = df.agg(*[F.count_if(F.col(b.column).cast("double") < b.low).alias(f"b{k}") for k, b in enumerate(brackets)]).first()
+    entries = [F.when(b.holds(), F.struct(F.lit(k).alias("k"), F.col(b.column).cast("double").alias("v"))) for k, b in enumerate(brackets)]
+    inside = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).groupBy("e.k", "e.v").agg(F.count("*").alias("n"))
+
+    def per_bracket(make) -> Column:
+        return F.element_at(F.array(*[make(k, b) for k, b in enumerate(brackets)]), F.col("k") + 1)
+
+    located = inside.withColumn("range", per_bracket(lambda k, b: b.range(F.col("v")))).persist()
+    wanted = [F.lit(b.low_rank - below[k]) for k, b in enumerate(brackets)], [F.lit(b.high_rank - below[k]) for k, b in enumerate(brackets)]
+    low, high = (F.element_at(F.array(*ranks), F.col("k") + 1) for ranks in wanted)
+
+    def reaches(before: Column, n: Column) -> Column:
+        return ((before <= low) & (low < before + n)) | ((before <= high) & (high < before + n))
+
+    try:
+        ranges = located.groupBy("k", "range").agg(F.sum("n").alias("m"))
+        ranges = ranges.withColumn("start", F.sum("m").over(Window.partitionBy("k").orderBy("range")) - F.col("m"))
+        ranges = ranges.where(reaches(F.col("start"), F.col("m"))).select("k", "range", "start")
+        running = F.col("start") + F.sum("n").over(Window.partitionBy("k", "range").orderBy("v")) - F.col("n")
+        found = located.join(ranges, ["k", "range"]).withColumn("before", running).where(reaches(F.col("before"), F.col("n"))).collect()
+    finally:
+        located.unpersist()
+    out = {}
+    for row in found:
+        bracket = brackets[row.k]
+        for rank in (bracket.low_rank, bracket.high_rank):
+            if row.before <= rank - below[row.k] < row.before + row.n:
+                out[row.k, rank] = row.v
     return out
 
 
 def exact_quantiles(
-    df: DataFrame,
-    columns: list[str],
-    probabilities: list[float],
-    accuracy: int = DEFAULT_ACCURACY,
-    max_collect: int = DEFAULT_MAX_COLLECT,
+    df: DataFrame, columns: list[str], probabilities: list[float], accuracy: int = DEFAULT_ACCURACY
 ) -> dict[str, list[float | None]]:
     """Exact quantiles with linear interpolation at position p * (n - 1).
 
     ``df`` should already have NaN mapped to NULL; NULLs are ignored. A
     column without values gives None for every probability.
     """
-    if not columns:
-        return {}
-    eps = 2.0 / accuracy
-    bracket_probs = F.array(
-        *[F.lit(max(0.0, p - eps)) for p in probabilities], *[F.lit(min(1.0, p + eps)) for p in probabilities]
-    )
-    first = df.agg(
-        *[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],
-        *[F.percentile_approx(c, bracket_probs, accuracy).alias(f"b{i}") for i, c in enumerate(columns)],
-    ).first()
-
-    m = len(probabilities)
-    result: dict[str, list[float | None]] = {c: [None] * m for c in columns}
-    brackets: dict[int, _Bracket] = {}
-    positions: dict[int, tuple[int, float]] = {}
-    for i, c in enumerate(columns):
-        n = int(first[f"n{i}"])
-        if n == 0:
-            continue
-        bounds = first[f"b{i}"]
-        for j, p in enumerate(probabilities):
-            pos = p * (n - 1)
-            k = i * m + j
-            brackets[k] = _Bracket(i, math.floor(pos), math.ceil(pos), float(bounds[j]), float(bounds[m + j]))
-            positions[k] = (j, pos)
-
-    fallback: set[int] = set()
-    pending = dict(brackets)
-    # Each bracket spans about 4 / accuracy of its column. When that is small,
-    # counting and collecting share one pass.
-    largest = max((int(first[f"n{b.column}"]) for b in pending.values()), default=0)
-    quick = None
-    if pending and 4.0 * largest / accuracy <= max_collect / 4:
-        quick = _count_and_collect(df, columns, pending, max_collect)
-    if quick is not None:
-        for k, b in list(pending.items()):
-            if b.below <= b.lo_rank and b.hi_rank < b.below + b.inside:
-                j, pos = positions[k]
-                result[columns[b.column]][j] = _pick(quick.get(k, []), b, pos)
+    result: dict[str, list[float | None]] = {c: [None] * len(probabilities) for c in columns}
+    pending = [(c, j) for c in columns for j in range(len(probabilities))]
+    slack = 2.0 / accuracy
+    while pending:
+        used = sorted({c for c, _ in pending}, key=columns.index)
+        bounds = F.array(*[F.lit(max(0.0, p - slack)) for p in probabilities], *[F.lit(min(1.0, p + slack)) for p in probabilities])
+        first = df.agg(
+            *[F.count(c).alias(f"n{i}") for i, c in enumerate(used)],
+            *[F.percentile_approx(F.col(c).cast("double"), bounds, accuracy).alias(f"b{i}") for i, c in enumerate(used)],
+        ).first()
+        brackets, places = [], []
+        for c, j in pending:
+            n, ends = first[f"n{used.index(c)}"], first[f"b{used.index(c)}"]
+            if n:
+                position = probabilities[j] * (n - 1)
+                places.append((c, j, position))
+                brackets.append(_Bracket(c, math.floor(position), math.ceil(position), ends[j], ends[len(probabilities) + j]))
+        values = _values_at_ranks(df, brackets) if brackets else {}
+        pending = []
+        for k, (c, j, position) in enumerate(places):
+            low, high = (values.get((k, rank)) for rank in (brackets[k].low_rank, brackets[k].high_rank))
+            if low is None or high is None:  # outside the bracket, so look again in a wider one
+                pending.append((c, j))
             else:
-                fallback.add(b.column)
-            del pending[k]
-    for _ in range(MAX_ROUNDS):
-        if not pending:
-            break
-        _count(df, columns, pending)
-        for k, b in list(pending.items()):
-            if not (b.below <= b.lo_rank and b.hi_rank < b.below + b.inside):
-                fallback.add(b.column)
-                del pending[k]
-        ready = {k: b for k, b in pending.items() if b.inside <= max_collect}
-        if ready:
-            values = _collect(df, columns, ready)
-            for k, b in ready.items():
-                j, pos = positions[k]
-                result[columns[b.column]][j] = _pick(values.get(k, []), b, pos)
-                del pending[k]
-        if pending:
-            _narrow(df, columns, pending, accuracy)
-    fallback |= {b.column for b in pending.values()}
-
-    if fallback:
-        cols = sorted(fallback)
-        probs = F.array(*[F.lit(float(p)) for p in probabilities])
-        row = df.agg(*[F.percentile(_values(columns, i), probs).alias(f"x{i}") for i in cols]).first()
-        for i in cols:
-            result[columns[i]] = [None if v is None else float(v) for v in row[f"x{i}"]]
+                result[c][j] = _interpolate(low, high, position - brackets[k].low_rank)
+        slack *= 10
     return result

@@ -16,7 +16,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskforge.functions.numeric import non_finite_to_null
+from riskforge.functions.numeric import nan_to_null
 from riskforge.operators.quantiles import approx_quantiles, exact_quantiles
 
 
@@ -61,7 +61,7 @@ class MedianImputer(Estimator, _ImputerParams, DefaultParamsReadable, DefaultPar
 
     def _fit(self, dataset: DataFrame) -> "MedianImputerModel":
         cols = self.resolved_columns(dataset)
-        clean = dataset.select(*[non_finite_to_null(F.col(c).cast("double")).alias(c) for c in cols])
+        clean = dataset.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
         err = self.getOrDefault("relativeError")
         if err > 0:
             qs = approx_quantiles(clean, cols, [0.5], accuracy=max(1, int(round(1.0 / err))))
@@ -86,7 +86,7 @@ class MedianImputerModel(Model, _ImputerParams, DefaultParamsReadable, DefaultPa
         fills = self.fill_values()
         return dataset.select(
             *[
-                F.coalesce(non_finite_to_null(F.col(c).cast("double")), F.lit(fills[c])).alias(c) if c in fills else F.col(c)
+                F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(fills[c])).alias(c) if c in fills else F.col(c)
                 for c in dataset.columns
             ]
         )

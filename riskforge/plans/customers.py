@@ -82,7 +82,8 @@ def high_risk_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three k-means clusters of standardised recency, frequency and monetary (best of 10 starts)."""
-    points, zcols = lab.with_standardized_rfm(read_labeled(spark, data_dir).select(KEY, *lab.RFM))
+    customers = read_labeled(spark, data_dir)
+    points, zcols = lab.with_standardized_rfm(customers.select(KEY, *lab.rfm_sources(customers.columns).values()))
     return lab.kmeans_clusters(points, zcols).select(KEY, "cluster", "distance")
 
 

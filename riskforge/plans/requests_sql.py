@@ -6,6 +6,9 @@ from riskforge.operators.requests import OPTIONAL_INTEGERS, REQUEST_FIELDS, REQU
 from riskforge.plans.customers_sql import FEATURES
 
 
+NUMBER_TEXT = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
+
+
 def _typ(f: str) -> str:
     return f"try(json_type(body, '$.{f}'))"
 
@@ -15,9 +18,11 @@ def _num(f: str) -> str:
 
 
 def _usable(f: str) -> str:
-    ok = f"({_typ(f)} IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE', 'VARCHAR') AND {_num(f)} IS NOT NULL)"
+    text = f"regexp_full_match(try(json_extract_string(body, '$.{f}')), '{NUMBER_TEXT}')"
+    kinds = f"({_typ(f)} IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') OR ({_typ(f)} = 'VARCHAR' AND {text}))"
+    ok = f"coalesce({kinds} AND NOT isnan({_num(f)}) AND NOT isinf({_num(f)}), false)"
     if f in OPTIONAL_INTEGERS:
-        ok = f"({ok} AND NOT isnan({_num(f)}) AND NOT isinf({_num(f)}) AND {_num(f)} = floor({_num(f)}))"
+        ok = f"({ok} AND abs({_num(f)}) < 9223372036854775808 AND {_num(f)} = floor({_num(f)}))"
     return ok
 
 
@@ -28,7 +33,7 @@ def _error(f: str) -> str:
 
 def _value(f: str) -> str:
     if f in OPTIONAL_INTEGERS:
-        return f"CAST(coalesce({_num(f)}, 0) AS BIGINT)"
+        return f"coalesce(TRY_CAST({_num(f)} AS BIGINT), 0)"
     return f"coalesce({_num(f)}, 0.0)"
 
 

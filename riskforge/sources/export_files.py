@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from riskforge.functions.timestamps import parse_event_time
 
-# Split on commas that are followed by an even number of quotes, i.e. outside quoted fields.
-CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Split on commas that are followed by an even number of quotes, i.e. outside quoted fields. Possessive loops keep the
+# matcher's stack flat, however many quotes a line holds.
+CSV_FIELD_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # An export time: date, 'T' or one space, time, optional 'Z'; UTC either way.
-EXPORT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}Z?$"
+EXPORT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}Z?\z"
 
 OUTPUT_COLUMNS = [
     "TransactionId",
@@ -69,7 +70,7 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
     dropped; line 1 is the header; blank lines and lines starting with '#'
     are skipped and reported nowhere.
     """
-    text = lines.select("file_name", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
+    text = lines.select("file_name", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
     headers = text.where(F.col("line_no") == 1).select(
         "file_name", F.transform(split_csv_line(F.col("line")), lambda h: F.coalesce(h, F.lit(""))).alias("_header")
     )

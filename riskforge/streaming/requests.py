@@ -3,10 +3,8 @@
 The bundle is loaded once, before the queries start, and a missing bundle
 stops the job before it begins. A request delivered twice is scored once:
 the state store remembers every request id seen, so no repeat gets through
-and no request is ever dropped for arriving late. Passing
-``duplicate_window`` instead bounds that state with a watermark on the
-receive time; requests received longer ago than the window are then
-dropped. Valid requests go to the score sink and rejects, with their
+and no request is ever dropped for arriving late. Requests are validated
+before repeats go, so that each body is parsed once. Valid requests go to the score sink and rejects, with their
 errors, to a sink of their own; both are Spark's file sinks, whose commit
 log makes their output exactly once across restarts.
 """
@@ -28,15 +26,10 @@ def run_request_stream(
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    duplicate_window: str | None = None,
 ) -> None:
     bundle = load_bundle(bundle_path)
     stream = landing_stream(spark, landing_dir, REQUEST_SCHEMA, max_files_per_trigger)
-    if duplicate_window:
-        once = stream.withWatermark("received_at", duplicate_window).dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        once = stream.dropDuplicates(["request_id"])
-    checked = rq.validate(once)
+    checked = rq.validate(stream.select("request_id", "body")).dropDuplicates(["request_id"])
     valid = checked.where(F.size("errors") == 0).select("request_id", *rq.REQUEST_FIELDS)
     scores = score(bundle, valid, keep=["request_id"])
     rejects = checked.where(F.size("errors") > 0).select("request_id", "errors")

@@ -30,3 +30,11 @@ def test_matches_reference_sql(spark, data_root, folder, name, sql, keys):
     actual = spark_pandas(getattr(jobs, name)(spark, data_dir))
     expected = duckdb_result(data_dir, sql)
     assert_frames_match(actual, expected, keys)
+
+
+def test_every_channel_gets_a_column(spark):
+    """A made-up log with more than a thousand channels."""
+    from riskforge.operators.features import fit_vocabulary
+
+    log = spark.range(1001).selectExpr("'tv' AS ProductCategory", "concat('c', id) AS ChannelId", "timestamp'2023-01-01' AS event_time")
+    assert len(fit_vocabulary(log).channels) == 1001
