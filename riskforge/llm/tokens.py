@@ -18,6 +18,9 @@ _JOINED_SPACE = re.compile(
     rb"\s\s\s|\s\s\Z|\0|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80|[\t\r\x0b\x0c]"
 )
 
+# Every match of that pattern holds one of these, and most texts hold none: much faster to look for.
+_UNUSUAL_SPACE = (b"  ", b" \n", b"\n ", b"\n\n", b"\0", b"\t", b"\r", b"\x0b", b"\x0c", b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a", b"\xe2\x80", b"\xe2\x81", b"\xe3\x80")
+
 
 class TextEncoder(dict):
     """Encodes UTF-8 texts as little-endian unsigned 32-bit ids; as a dict, it maps a piece to its ids."""
@@ -47,7 +50,7 @@ class TextEncoder(dict):
     def encode(self, text: bytes) -> bytes:
         if self.drops_space:
             pieces = (text.lower() if self.lowers else text).split()
-        elif _JOINED_SPACE.search(text):
+        elif any(map(text.__contains__, _UNUSUAL_SPACE)) and _JOINED_SPACE.search(text):
             pieces = [text] if len(text) < 1000 else _safe_parts(text)
         else:
             pieces = text.replace(b"\n", b"\0\n\0").replace(b" ", b"\0 ").split(b"\0")
