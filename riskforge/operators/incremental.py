@@ -1,30 +1,25 @@
 """Incremental refresh of the customer features, landing batch by landing batch.
 
-The stored state is mergeable, so a refresh reads only the new rows and
-writes only their state, as deltas of merge-on-read tables:
+The stored state is mergeable, so a refresh reads only the new rows and adds
+only their state, in one commit. State rows are in long form:
 
-* customers: per customer, row count, count / sum / M2 of the amounts (M2 is
-  the sum of squared deviations; any number of partial states combine
+* kind 'customer': per customer, row count, count / sum / M2 of the amounts
+  (M2 is the sum of squared deviations; any number of partial states combine
   exactly by the law of total variance, M2 = sum(M2_i + n_i * (mean_i -
   mean)^2)), latest event time, and fraud sum and count;
-* category and channel counts: one row per (customer, kind, value) in long
-  form, so a customer with many distinct values never becomes one oversized
-  row;
-* vocabulary: rows and latest event time per (category, channel) pair, which
-  give the snapshot, the top categories and the channel set of all rows so far.
-
-Customers without new rows keep their state; recency and the category and
-channel columns are derived when the tables are read, so they always follow
-the snapshot and vocabulary of everything processed. Each refresh is
-committed under its last landing batch id, which is also where a restart
-resumes.
+* kinds 'product' and 'channel': rows per customer and value, so a customer
+  with many distinct values never becomes one oversized row.
+
+Rows without a customer are kept as a group of their own, because the
+snapshot, the top categories and the channel set follow all rows. These, and
+with them recency and the product and channel columns, are derived when the
+table is read. Each refresh is committed under its last landing batch id,
+which is also where a restart resumes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskforge.functions.numeric import log1p_or_null
@@ -33,59 +28,45 @@ from riskforge.operators.features import CHANNEL_PREFIX, PRODUCT_PREFIX
 from riskforge.sources.merge_on_read import MergeOnReadTable
 from riskforge.sources.tables import EVENT_TIME, KEY, transactions_for_features
 
-
-@dataclass
-class FeatureState:
-    customers: MergeOnReadTable
-    value_counts: MergeOnReadTable
-    vocabulary: MergeOnReadTable
+CUSTOMER, PRODUCT, CHANNEL = "customer", "product", "channel"
+GROUP = [KEY, "kind", "value"]
 
 
-PRODUCT, CHANNEL = "product", "channel"
+def batch_state(rows: DataFrame) -> DataFrame:
+    """The partial state of one increment of landed rows, in one pass."""
 
+    def entry(kind: str, value: Column, amount: Column, fraud: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"), amount.alias("amount"), fraud.alias("fraud"))
 
-def _value_counts(tx: DataFrame) -> DataFrame:
-    """Rows per (customer, kind, value) for the product and channel columns, in one pass."""
-    pairs = F.array(
-        F.struct(F.lit(PRODUCT).alias("kind"), F.col("ProductCategory").alias("value")),
-        F.struct(F.lit(CHANNEL).alias("kind"), F.col("ChannelId").alias("value")),
+    no_text, no_amount, no_fraud = (F.lit(None).cast(t) for t in ("string", "double", "int"))
+    entries = F.array(
+        entry(CUSTOMER, no_text, F.col("Amount"), F.col("FraudResult").cast("int")),
+        entry(PRODUCT, F.col("ProductCategory"), no_amount, no_fraud),
+        entry(CHANNEL, F.col("ChannelId"), no_amount, no_fraud),
     )
+    long = transactions_for_features(rows).select(KEY, EVENT_TIME, F.inline(entries))
     return (
-        tx.select(KEY, F.explode(pairs).alias("p"))
-        .where(F.col("p.value").isNotNull())
-        .groupBy(KEY, F.col("p.kind").alias("kind"), F.col("p.value").alias("value"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
-def batch_state(rows: DataFrame) -> dict[str, DataFrame]:
-    """The partial state of one increment of landed rows, per state table."""
-    tx = transactions_for_features(rows)
-    customers = tx.where(F.col(KEY).isNotNull())
-    scalars = customers.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("frequency"),
-        F.count("Amount").alias("amt_n"),
-        F.sum("Amount").alias("amt_sum"),
-        (F.var_pop("Amount") * F.count("Amount")).alias("amt_m2"),
-        F.max(EVENT_TIME).alias("last_time"),
-        F.sum("FraudResult").alias("fraud_sum"),
-        F.count("FraudResult").alias("fraud_n"),
-    )
-    vocab = tx.groupBy("ProductCategory", "ChannelId").agg(
-        F.count(F.lit(1)).alias("rows"), F.max(EVENT_TIME).alias("last_time")
+        long.where((F.col("kind") == CUSTOMER) | F.col("value").isNotNull())
+        .groupBy(*GROUP)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count("amount").alias("amt_n"),
+            F.sum("amount").alias("amt_sum"),
+            (F.var_pop("amount") * F.count("amount")).alias("amt_m2"),
+            F.max(EVENT_TIME).alias("last_time"),
+            F.sum("fraud").alias("fraud_sum"),
+            F.count("fraud").alias("fraud_n"),
+        )
     )
-    return {"customers": scalars, "value_counts": _value_counts(customers), "vocabulary": vocab}
 
 
-def merge_customer_state(rows: DataFrame) -> DataFrame:
-    """Combines any number of partial states per customer (from the base and the deltas)."""
-    per_customer = Window.partitionBy(KEY)
-    n_all = F.sum("amt_n").over(per_customer)
-    mean_all = F.sum("amt_sum").over(per_customer) / n_all
-    staged = rows.withColumn("_mean_all", F.when(n_all > 0, mean_all))
+def merge_state(rows: DataFrame) -> DataFrame:
+    """Combines any number of partial states per group."""
+    group = Window.partitionBy(*GROUP)
+    mean_all = F.try_divide(F.sum("amt_sum").over(group), F.sum("amt_n").over(group))
     deviation = F.col("amt_sum") / F.col("amt_n") - F.col("_mean_all")
-    return staged.groupBy(KEY).agg(
-        F.sum("frequency").alias("frequency"),
+    return rows.withColumn("_mean_all", mean_all).groupBy(*GROUP).agg(
+        F.sum("n").alias("n"),
         F.sum("amt_n").alias("amt_n"),
         F.sum("amt_sum").alias("amt_sum"),
         F.sum(F.when(F.col("amt_n") > 0, F.col("amt_m2") + F.col("amt_n") * deviation * deviation)).alias("amt_m2"),
@@ -95,113 +76,61 @@ def merge_customer_state(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_value_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(KEY, "kind", "value").agg(F.sum("n").alias("n"))
-
-
-def merge_vocabulary(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("ProductCategory", "ChannelId").agg(
-        F.sum("rows").alias("rows"), F.max("last_time").alias("last_time")
-    )
-
+def state_table(spark: SparkSession, state_dir: str) -> MergeOnReadTable:
+    """The state stored under ``state_dir``."""
+    return MergeOnReadTable(spark, state_dir, merge_state)
 
-def state_tables(spark: SparkSession, state_dir: str) -> FeatureState:
-    """The three state tables stored under ``state_dir``."""
-    return FeatureState(
-        customers=MergeOnReadTable(spark, f"{state_dir}/customers", merge_customer_state),
-        value_counts=MergeOnReadTable(spark, f"{state_dir}/value_counts", merge_value_counts),
-        vocabulary=MergeOnReadTable(spark, f"{state_dir}/vocabulary", merge_vocabulary),
-    )
 
+def refresh(state: MergeOnReadTable, rows: DataFrame, last_batch: int) -> None:
+    """Commits one increment, whose last landing batch becomes the resume point."""
+    state.commit(batch_state(rows), last_batch)
 
-def refresh(state: FeatureState, rows: DataFrame, last_batch: int) -> None:
-    """Commits one increment. The customer table goes last: its commit number is
-    the resume point, so after a crash the increment is redone and the tables
-    already committed for it are skipped.
 
-    The increment's rows are parsed once and persisted while its three partial
-    states are computed from them; an increment is a bounded slice of landing
-    batches.
-    """
-    parsed = transactions_for_features(rows).persist()
+def _vocabulary(state: DataFrame, top_products: int) -> tuple[int | None, list[str], list[str]]:
+    """Latest event time in microseconds, the most frequent products, and every channel."""
+    values = state.groupBy("kind", "value").agg(F.sum("n").alias("n"), F.max("last_time").alias("last_time")).persist()
     try:
-        parts = batch_state(parsed)
-        state.vocabulary.commit(parts["vocabulary"], last_batch)
-        state.value_counts.commit(parts["value_counts"], last_batch)
-        state.customers.commit(parts["customers"], last_batch)
+        snapshot = values.agg(F.unix_micros(F.max("last_time"))).first()[0]
+        products = values.where(F.col("kind") == PRODUCT).orderBy(F.desc("n"), "value").limit(top_products).collect()
+        channels = values.where(F.col("kind") == CHANNEL).orderBy("value").collect()
     finally:
-        parsed.unpersist()
+        values.unpersist()
+    return snapshot, [r["value"] for r in products], [r["value"] for r in channels]
 
 
-def _pivot(counts: DataFrame, products: list[str], channels: list[str]) -> DataFrame:
-    """Long (customer, kind, value, n) rows to one column per chosen product and channel."""
-    chosen = F.col("kind").eqNullSafe(F.lit(PRODUCT)) & F.col("value").isin(*products) if products else F.lit(False)
-    if channels:
-        chosen = chosen | (F.col("kind").eqNullSafe(F.lit(CHANNEL)) & F.col("value").isin(*channels))
-
-    def count_of(kind: str, v: str):
-        return F.sum(F.when((F.col("kind") == F.lit(kind)) & (F.col("value") == F.lit(v)), F.col("n")))
-
-    return (
-        counts.where(chosen)
-        .groupBy(KEY)
-        .agg(
-            *[count_of(PRODUCT, v).alias(PRODUCT_PREFIX + v) for v in products],
-            *[count_of(CHANNEL, v).alias(CHANNEL_PREFIX + v) for v in channels],
-        )
-    )
+def features_from_state(table: MergeOnReadTable, top_products: int = 5) -> DataFrame:
+    """The unimputed customer features implied by the stored state."""
+    state = table.read()
+    if state is None:
+        raise FileNotFoundError("no committed feature state")
+    snapshot, products, channels = _vocabulary(state, top_products)
 
+    def rows_of(kind: str, value: str | None = None) -> Column:
+        chosen = F.col("kind") == kind
+        return F.coalesce(F.sum(F.when(chosen if value is None else chosen & (F.col("value") == F.lit(value)), F.col("n"))), F.lit(0))
 
-def features_from_state(state: FeatureState, top_products: int = 5) -> DataFrame:
-    """The unimputed customer features implied by the stored state and vocabulary."""
-    customers, counts, vocab = state.customers.read(), state.value_counts.read(), state.vocabulary.read()
-    if customers is None or vocab is None:
-        raise FileNotFoundError("no committed feature state")
-    snapshot = vocab.agg(F.unix_micros(F.max("last_time"))).first()[0]
-    products = [
-        r["ProductCategory"]
-        for r in vocab.where(F.col("ProductCategory").isNotNull())
-        .groupBy("ProductCategory")
-        .agg(F.sum("rows").alias("rows"))
-        .orderBy(F.desc("rows"), "ProductCategory")
-        .limit(top_products)
-        .collect()
-    ]
-    channel_values = [
-        r["ChannelId"]
-        for r in vocab.where(F.col("ChannelId").isNotNull()).select("ChannelId").distinct().orderBy("ChannelId").collect()
-    ]
-    joined = customers
-    if (products or channel_values) and counts is not None:
-        joined = joined.join(_pivot(counts, products, channel_values), KEY, "left")
-
-    recency = (
-        F.lit(0).cast("long")
-        if snapshot is None
-        else F.coalesce(whole_days_between(F.col("last_time"), F.lit(snapshot)), F.lit(0).cast("long"))
+    customers = state.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        rows_of(CUSTOMER).alias("frequency"),
+        *[F.sum(c).alias(c) for c in ("amt_n", "amt_sum", "amt_m2", "fraud_sum", "fraud_n")],
+        F.max("last_time").alias("last_time"),
+        *[rows_of(PRODUCT, v).alias(PRODUCT_PREFIX + v) for v in products],
+        *[rows_of(CHANNEL, v).alias(CHANNEL_PREFIX + v) for v in channels],
     )
+    days = F.lit(None) if snapshot is None else whole_days_between(F.col("last_time"), F.lit(snapshot))
     monetary = F.coalesce(F.col("amt_sum"), F.lit(0.0))
-    std = F.when(F.col("amt_n") >= 2, F.sqrt(F.greatest(F.col("amt_m2"), F.lit(0.0)) / (F.col("amt_n") - 1))).otherwise(
-        F.lit(0.0)
-    )
-
-    def count_column(name: str):
-        if name in joined.columns:
-            return F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
-        return F.lit(0).cast("long").alias(name)
-
-    return joined.select(
+    deviation = F.sqrt(F.greatest(F.col("amt_m2"), F.lit(0.0)) / (F.col("amt_n") - 1))
+    return customers.select(
         KEY,
-        recency.alias("recency"),
-        F.col("frequency").cast("long").alias("frequency"),
+        F.coalesce(days, F.lit(0)).cast("long").alias("recency"),
+        "frequency",
         monetary.alias("monetary"),
         F.coalesce(F.try_divide(F.col("amt_sum"), F.col("amt_n")), F.lit(0.0)).alias("avg_transaction"),
-        std.alias("std_transaction"),
+        F.when(F.col("amt_n") >= 2, deviation).otherwise(F.lit(0.0)).alias("std_transaction"),
         log1p_or_null(monetary).alias("monetary_log"),
         F.log1p(F.col("frequency")).alias("frequency_log"),
         F.coalesce(F.col("fraud_sum"), F.lit(0)).cast("long").alias("fraud_count"),
         F.try_divide(F.col("fraud_sum").cast("double"), F.col("fraud_n")).alias("fraud_rate"),
-        F.col("fraud_n").cast("long").alias("total_transactions"),
-        *[count_column(PRODUCT_PREFIX + p) for p in products],
-        *[count_column(CHANNEL_PREFIX + c) for c in channel_values],
+        F.col("fraud_n").alias("total_transactions"),
+        *[F.col(f"`{PRODUCT_PREFIX}{v}`") for v in products],
+        *[F.col(f"`{CHANNEL_PREFIX}{v}`") for v in channels],
     )

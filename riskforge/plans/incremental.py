@@ -9,38 +9,34 @@ from riskforge.operators import incremental as inc
 from riskforge.sources.tables import read_txn_log
 from riskforge.sources.workspace import new_output_dir
 
+# A backlog is worked off a week of hourly landing batches at a time; a feed that is kept current has one batch waiting.
+BATCHES_PER_COMMIT = 168
 
-def run_refresh(spark: SparkSession, log: DataFrame, state_dir: str, batches_per_refresh: int = 24) -> int | None:
-    """Processes the landing batches after the last committed one, ``batches_per_refresh`` at a time.
+
+def run_refresh(spark: SparkSession, log: DataFrame, state_dir: str, batches_per_commit: int = BATCHES_PER_COMMIT) -> int | None:
+    """Processes the landing batches after the last committed one, up to ``batches_per_commit`` in each commit.
 
     Returns the last batch id committed. The filter on ``batch_id`` reaches the
-    Parquet scan, so each refresh reads only its own rows.
+    Parquet scan, so each commit reads only its own rows.
     """
-    state = inc.state_tables(spark, state_dir)
-    last = state.customers.last_number()
+    state = inc.state_table(spark, state_dir)
+    last = state.last_epoch()
     pending = log if last is None else log.where(F.col("batch_id") > last)
-    lo, hi = pending.agg(F.min("batch_id"), F.max("batch_id")).first()
-    if lo is None:
-        return last
-    start = lo
-    while start <= hi:
-        end = min(start + batches_per_refresh - 1, hi)
-        rows = log.where(F.col("batch_id").between(start, end))
-        inc.refresh(state, rows, end)
-        last = end
-        start = end + 1
+    start, newest = pending.agg(F.min("batch_id"), F.max("batch_id")).first()
+    while start is not None and start <= newest:
+        last = min(start + batches_per_commit - 1, newest)
+        inc.refresh(state, log.where(F.col("batch_id").between(start, last)), last)
+        start = last + 1
     return last
 
 
 def current_features(spark: SparkSession, state_dir: str) -> DataFrame:
     """The feature table implied by the state committed under ``state_dir``."""
-    return inc.features_from_state(inc.state_tables(spark, state_dir))
+    return inc.features_from_state(inc.state_table(spark, state_dir))
 
 
-def incremental_feature_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches_per_refresh: int = 720
-) -> DataFrame:
+def incremental_feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refreshes the feature table over the whole feed in landing-batch order; the final table equals a full rebuild."""
     base = new_output_dir(spark, "incremental_features", out_dir)
-    run_refresh(spark, read_txn_log(spark, data_dir), base, batches_per_refresh)
+    run_refresh(spark, read_txn_log(spark, data_dir), base)
     return current_features(spark, base)

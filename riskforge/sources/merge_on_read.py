@@ -1,21 +1,17 @@
-"""A keyed Parquet table written as a base plus small per-commit deltas (merge on read).
-
-A streaming sink that rewrote the whole table for every micro-batch would
-cost the table's size per batch. Here a commit writes only the batch's own
-rows, as a delta numbered by the micro-batch epoch; reading the table
-reduces the latest base and the deltas after it to one row per key, and a
-compaction every ``compact_every`` commits folds the deltas into a new base.
-The reduction must be associative, so it can combine any number of rows per
-key from any mix of base and deltas.
-
-A table has one writer at a time - a streaming query, or one refresh
-loop - so an instance reads the markers once and then keeps them up to
-date as it commits; a restarted writer reads them afresh.
-
-Every commit number is written at most once: a replayed epoch finds its
-marker and is skipped. A marker whose write was cut short holds no text
-file and is ignored, and a retry writes its own attempt folder. Nothing is
-deleted; superseded bases and deltas stay until a retention job removes them.
+"""A keyed Parquet table that takes small commits and merges them when it is read.
+
+A commit writes only its own rows, as one part; a read reduces all parts to
+one row per key. To keep the number of parts small, every 16th commit merges
+the last 16, every 256th the last 256, and so on, so a row is rewritten a
+logarithmic number of times and a small commit seldom touches old rows. The
+reduction must be associative, as it combines rows from any mix of parts.
+
+A commit becomes visible by one marker, written last. It names the parts that
+make up the table and the last epoch of every writer, so a replayed epoch is
+skipped, a writer with a new checkpoint is not taken for an old one, and
+a reader needs the latest marker only. What an interrupted commit left behind
+is named by no marker. A table has one writer at a time. Nothing is deleted;
+parts that were merged stay until a retention job removes them.
 """
 
 from __future__ import annotations
@@ -28,102 +24,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT = "_commit"
+MARKER = "number bigint, parts array<struct<first: bigint, path: string>>, epochs map<string, bigint>"
 
 
 class MergeOnReadTable:
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        reduce: Callable[[DataFrame], DataFrame],
-        compact_every: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame], fan_in: int = 16):
         """``reduce`` takes rows carrying a ``_commit`` number and returns one row per key without it."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.reduce = reduce
-        self.compact_every = compact_every
-        self._known: dict[tuple[int, str], str] | None = None
-
-    def markers(self) -> dict[tuple[int, str], str]:
-        """(number, kind) -> data folder for every complete marker; kind is 'base' or 'delta'."""
-        if self._known is None:
-            self._known = self._read_markers()
-        return dict(self._known)
-
-    def _read_markers(self) -> dict[tuple[int, str], str]:
-        try:
-            rows = self.spark.read.text(f"{self.path}/_commits")
-        except AnalysisException:
-            return {}
-        if "number" not in rows.columns:
-            return {}
-        done: dict[tuple[int, str], str] = {}
-        for r in rows.select("number", "kind", "value").collect():
-            key = (int(r["number"]), r["kind"])
-            done[key] = min(done.get(key, r["value"]), r["value"])
-        return done
-
-    def _write(self, df: DataFrame, number: int, kind: str) -> None:
-        attempt = uuid.uuid4().hex[:8]
-        data = f"{self.path}/{kind}/n={number:012d}-{attempt}"
-        df.write.parquet(data)
-        self.spark.createDataFrame([(data,)], "value string").coalesce(1).write.text(
-            f"{self.path}/_commits/number={number}/kind={kind}/attempt={attempt}"
-        )
-        if self._known is not None:
-            self._known[(number, kind)] = data
-
-    def _parts(self, done: dict[tuple[int, str], str]) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
-        bases = sorted((n, p) for (n, k), p in done.items() if k == "base")
-        base = bases[-1] if bases else None
-        after = base[0] if base else -1
-        deltas = sorted((n, p) for (n, k), p in done.items() if k == "delta" and n > after)
-        return base, deltas
-
-    def _snapshot(self, done: dict[tuple[int, str], str]) -> DataFrame | None:
-        base, deltas = self._parts(done)
-        if base is None and not deltas:
-            return None
-        if not deltas:
-            return self.spark.read.parquet(base[1])
-        parts = [self.spark.read.parquet(p).withColumn(COMMIT, F.lit(n).cast("long")) for n, p in deltas]
-        if base is not None:
-            parts.insert(0, self.spark.read.parquet(base[1]).withColumn(COMMIT, F.lit(base[0]).cast("long")))
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return self.reduce(rows)
-
-    def last_number(self) -> int | None:
-        """The highest committed number, or None before the first commit."""
-        done = self.markers()
-        return max(n for n, _ in done) if done else None
+        self.fan_in = fan_in
+        self._latest: tuple[int, list[tuple[int, str]], dict[str, int]] | None = None
+
+    def _state(self) -> tuple[int, list[tuple[int, str]], dict[str, int]]:
+        """The latest marker: commit number, (first commit, folder) of each part, and last epoch per writer."""
+        if self._latest is None:
+            try:
+                row = self.spark.read.schema(MARKER).json(f"{self.path}/markers").orderBy(F.desc("number")).first()
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                row = None
+            self._latest = (row.number, [tuple(p) for p in row.parts], row.epochs) if row else (0, [], {})
+        return self._latest
+
+    def _mark(self, number: int, parts: list[tuple[int, str]], epochs: dict[str, int]) -> None:
+        marker = self.spark.createDataFrame([(number, parts, epochs)], MARKER)
+        marker.coalesce(1).write.mode("append").json(f"{self.path}/markers")
+        self._latest = (number, parts, epochs)
+
+    def _rows(self, parts: list[tuple[int, str]]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path}/{folder}" for _, folder in parts])
+
+    def parts(self) -> int:
+        """How many parts a read merges."""
+        return len(self._state()[1])
+
+    def last_epoch(self, writer: str = "") -> int | None:
+        """The last epoch that ``writer`` committed, or None before its first."""
+        return self._state()[2].get(writer)
 
     def read(self) -> DataFrame | None:
-        """One row per key as of the latest commit."""
-        return self._snapshot(self.markers())
-
-    def commit(self, rows: DataFrame, number: int) -> bool:
-        """Appends ``rows`` as delta ``number`` (skipped if already committed), compacting when due."""
-        done = self.markers()
-        if any(n == number for n, _ in done):
+        """One row per key as of the latest commit, or None before the first."""
+        _, parts, _ = self._state()
+        return self.reduce(self._rows(parts)) if parts else None
+
+    def commit(self, rows: DataFrame, epoch: int, writer: str = "") -> bool:
+        """Adds ``rows`` as ``epoch`` of ``writer``; False if that epoch was already committed."""
+        number, parts, epochs = self._state()
+        if writer in epochs and epoch <= epochs[writer]:
             return False
-        self._write(rows, number, "delta")
-        _, deltas = self._parts(self.markers())
-        if len(deltas) >= self.compact_every:
-            self.compact(number)
+        number += 1
+        width = 1
+        while number % (width * self.fan_in) == 0:
+            width *= self.fan_in
+        first = number - width + 1
+        rows = rows.withColumn(COMMIT, F.lit(number).cast("long"))
+        merged = [p for p in parts if p[0] >= first]
+        if merged:
+            rows = self.reduce(self._rows(merged).unionByName(rows)).withColumn(COMMIT, F.lit(number).cast("long"))
+        folder = f"parts/{number:012d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        self._mark(number, [p for p in parts if p[0] < first] + [(first, folder)], {**epochs, writer: epoch})
         return True
 
-    def compact(self, number: int) -> None:
-        """Folds the latest base and its deltas into a new base numbered ``number``."""
-        done = self.markers()
-        if (number, "base") in done:
-            return
-        snapshot = self._snapshot(done)
-        if snapshot is not None:
-            self._write(snapshot, number, "base")
-
 
 def latest_by_commit(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     """Reduction that keeps, per key, the row of the highest commit."""

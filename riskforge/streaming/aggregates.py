@@ -17,7 +17,7 @@ from riskforge.functions.timestamps import utc_date
 from riskforge.operators.features import block_aggregations, finish_blocks
 from riskforge.sources.tables import EVENT_TIME, KEY, transactions_for_features
 from riskforge.sources.merge_on_read import MergeOnReadTable, latest_by_commit
-from riskforge.streaming.sources import LANDED_SCHEMA, landing_stream, run_to_end
+from riskforge.streaming.sources import LANDED_SCHEMA, landing_stream, query_id, run_to_end
 
 BLOCKS = ("rfm", "fraud")
 
@@ -29,7 +29,7 @@ def _table(spark: SparkSession, table_dir: str, keys: list[str]) -> MergeOnReadT
 def _start_upsert_stream(aggregated: DataFrame, table: MergeOnReadTable, checkpoint_dir: str) -> None:
     query = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, epoch: table.commit(rows, epoch))
+        .foreachBatch(lambda rows, epoch: table.commit(rows, epoch, query_id(table.spark, checkpoint_dir)))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -60,27 +60,12 @@ def customer_measures(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def run_daily_volume_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    table_dir: str,
-    checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
-    late_tolerance: str | None = None,
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Rows per UTC event date; a late row updates its day whenever it lands.
-
-    With ``late_tolerance`` (for example "11 days") a watermark bounds the
-    state, and rows later than that are dropped; without it every row counts
-    and the state holds one small row per day.
-    """
+    """Rows per UTC event date; a late row updates its day whenever it lands. The state is one small row per day."""
     tx = landing_stream(spark, landing_dir, LANDED_SCHEMA, max_files_per_trigger)
     timed = transactions_for_features(tx).select(EVENT_TIME).where(F.col(EVENT_TIME).isNotNull())
-    if late_tolerance:
-        timed = timed.withWatermark(EVENT_TIME, late_tolerance)
-        grouped = timed.groupBy(F.window(EVENT_TIME, "1 day").alias("w"))
-        counts = grouped.agg(F.count(F.lit(1)).alias("rows")).select(utc_date(F.col("w.start")).alias("date"), "rows")
-    else:
-        counts = timed.groupBy(utc_date(EVENT_TIME).alias("date")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = timed.groupBy(utc_date(EVENT_TIME).alias("date")).agg(F.count(F.lit(1)).alias("rows"))
     _start_upsert_stream(counts, _table(spark, table_dir, ["date"]), checkpoint_dir)
 
 

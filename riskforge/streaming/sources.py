@@ -53,3 +53,8 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def query_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id of the streaming query that owns ``checkpoint_dir``; a new checkpoint has a new id."""
+    return spark.read.schema("id string").json(f"{checkpoint_dir}/metadata").first()["id"]

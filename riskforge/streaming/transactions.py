@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskforge.operators.cleaning import CLEAN_COLUMNS, staged_landing
 from riskforge.sources.merge_on_read import MergeOnReadTable
-from riskforge.streaming.sources import LANDED_SCHEMA, landing_stream, run_to_end
+from riskforge.streaming.sources import LANDED_SCHEMA, landing_stream, query_id, run_to_end
 
 KEY = "TransactionId"
 VERSION = "ingest_ts"
@@ -47,9 +47,9 @@ def clean_log_table(spark: SparkSession, table_dir: str) -> MergeOnReadTable:
     return MergeOnReadTable(spark, table_dir, merge_versions)
 
 
-def upsert_batch(table: MergeOnReadTable, rows: DataFrame, epoch: int) -> bool:
-    """Commits one micro-batch of landed rows under ``epoch``; False when it was already committed."""
-    return table.commit(reduce_versions(staged_landing(rows)), epoch)
+def upsert_batch(table: MergeOnReadTable, rows: DataFrame, epoch: int, writer: str = "") -> bool:
+    """Commits one micro-batch of landed rows as ``epoch`` of ``writer``; False when it was already committed."""
+    return table.commit(reduce_versions(staged_landing(rows)), epoch, writer)
 
 
 def run_transaction_stream(
@@ -59,7 +59,7 @@ def run_transaction_stream(
     table = clean_log_table(spark, table_dir)
     query = (
         landing_stream(spark, landing_dir, LANDED_SCHEMA, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda rows, epoch: upsert_batch(table, rows, epoch))
+        .writeStream.foreachBatch(lambda rows, epoch: upsert_batch(table, rows, epoch, query_id(spark, checkpoint_dir)))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

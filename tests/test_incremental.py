@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskforge.operators.features import CustomerFeatures
+from riskforge.operators.incremental import state_table
 from riskforge.plans import incremental as jobs
 from riskforge.plans import transactions
+from riskforge.sources.merge_on_read import MergeOnReadTable
 from tests.conftest import assert_frames_match, spark_pandas
 
 
 def test_refresh_equals_full_rebuild(spark, odd_dir, tmp_path):
-    got = spark_pandas(jobs.incremental_feature_refresh(spark, odd_dir, str(tmp_path), batches_per_refresh=1500))
+    got = spark_pandas(jobs.incremental_feature_refresh(spark, odd_dir, str(tmp_path)))
     want = spark_pandas(transactions.customer_features_unimputed(spark, odd_dir))
     assert_frames_match(got, want, ["CustomerId"], rel=1e-9, abs_=1e-6)
 
@@ -29,20 +32,24 @@ def test_restart_resumes_after_last_batch(spark, sf0001, tmp_path):
     assert_frames_match(got, want, ["CustomerId"], rel=1e-9, abs_=1e-6)
 
 
-def test_many_small_refreshes_compact_and_still_match(spark, sf0001, tmp_path):
-    got = spark_pandas(jobs.incremental_feature_refresh(spark, sf0001, str(tmp_path), batches_per_refresh=200))
-    want = spark_pandas(transactions.customer_features_unimputed(spark, sf0001))
-    assert_frames_match(got, want, ["CustomerId"], rel=1e-9, abs_=1e-6)
-    state_dirs = list((tmp_path / "incremental_features").iterdir())
-    from riskforge.operators.incremental import state_tables
+def test_crash_before_the_marker_counts_no_row_twice(spark, sf0001, tmp_path, monkeypatch):
+    log = spark.read.parquet(f"{sf0001}/txn_log.parquet")
+    early = log.where(F.col("batch_id") <= 1500)
 
-    state = state_tables(spark, str(state_dirs[0]))
-    assert any(kind == "base" for _, kind in state.customers.markers())
+    def crash(*_):
+        raise RuntimeError("stopped before the commit was marked")
 
+    with monkeypatch.context() as patch:
+        patch.setattr(MergeOnReadTable, "_mark", crash)
+        with pytest.raises(RuntimeError):
+            jobs.run_refresh(spark, early, str(tmp_path), 2000)
+    jobs.run_refresh(spark, log, str(tmp_path), 2000)
+    got = spark_pandas(jobs.current_features(spark, str(tmp_path)))
+    want = spark_pandas(CustomerFeatures().fit(log).transform(log))
+    assert_frames_match(got, want, ["CustomerId"], rel=1e-9, abs_=1e-6)
 
-def test_many_distinct_values_stay_in_long_form(spark, tmp_path):
-    from riskforge.operators.incremental import state_tables
 
+def test_many_distinct_values_stay_in_long_form(spark, tmp_path):
     # Made-up feed: one customer with many distinct junk categories.
     rows = [
         (f"T{i}", "C1", "2023-01-01T00:00:00Z", 1.0, 1.0, f"junk_{i}" if i % 2 else "airtime", "ChannelId_1", 0, i // 10, None)
@@ -54,8 +61,7 @@ def test_many_distinct_values_stay_in_long_form(spark, tmp_path):
     )
     log = spark.createDataFrame(rows, schema)
     jobs.run_refresh(spark, log, str(tmp_path), 2)
-    state = state_tables(spark, str(tmp_path))
-    counts = state.value_counts.read()
+    counts = state_table(spark, str(tmp_path)).read()
     assert counts.where("kind = 'product'").count() == 31 and counts.where("kind = 'channel'").count() == 1
     got = spark_pandas(jobs.current_features(spark, str(tmp_path)))
     want = spark_pandas(CustomerFeatures().fit(log).transform(log))

@@ -93,12 +93,11 @@ def test_customer_stream_equals_batch(spark, feed):
     assert_frames_match(got, want, ["CustomerId"])
 
 
-@pytest.mark.parametrize("tolerance", [None, "11 days"])
-def test_daily_volume_stream_counts_late_rows(spark, feed, tolerance):
+def test_daily_volume_stream_counts_late_rows(spark, feed):
     all_rows, groups, tmp = feed
     landing, table, ckpt = str(tmp / "landing"), str(tmp / "table"), str(tmp / "ckpt")
     _land(spark, groups, landing, LANDED_SCHEMA)
-    aggregates.run_daily_volume_stream(spark, landing, table, ckpt, 1, late_tolerance=tolerance)
+    aggregates.run_daily_volume_stream(spark, landing, table, ckpt, 1)
     got = spark_pandas(aggregates.daily_volume_table(spark, table))
     want = spark_pandas(prof.daily_volume(with_event_time(all_rows)))
     assert_frames_match(got, want, ["date"])
@@ -126,16 +125,27 @@ def test_request_stream_equals_batch_and_needs_a_bundle(spark, sf0001, tmp_path)
         requests.run_request_stream(spark, landing, str(tmp_path / "missing"), str(tmp_path / "o2"), str(tmp_path / "c2"))
 
 
-def test_compaction_keeps_the_same_rows(spark, tmp_path):
-    table = MergeOnReadTable(spark, str(tmp_path / "k"), latest_by_commit(["k"]), compact_every=3)
-    expected = {}
-    for epoch in range(7):
+def test_new_checkpoint_on_an_old_table_loses_nothing(spark, feed):
+    all_rows, groups, tmp = feed
+    landing, table = str(tmp / "landing"), str(tmp / "table")
+    _land(spark, groups[:1], landing, LANDED_SCHEMA)
+    aggregates.run_daily_volume_stream(spark, landing, table, str(tmp / "first"), 1)
+    _land(spark, groups[1:], landing, LANDED_SCHEMA)
+    aggregates.run_daily_volume_stream(spark, landing, table, str(tmp / "second"))
+    got = spark_pandas(aggregates.daily_volume_table(spark, table))
+    assert_frames_match(got, spark_pandas(prof.daily_volume(with_event_time(all_rows))), ["date"])
+
+
+def test_merging_parts_keeps_the_same_rows(spark, tmp_path):
+    table = MergeOnReadTable(spark, str(tmp_path / "k"), latest_by_commit(["k"]), fan_in=3)
+    assert table.read() is None
+    expected, parts = {}, []
+    for epoch in range(10):
         rows = [(f"k{i}", epoch * 10 + i) for i in range(epoch % 4)] + [(None, epoch)]
-        for k, v in rows:
-            expected[k] = v
+        expected.update(rows)
         assert table.commit(spark.createDataFrame(rows, "k string, v long"), epoch)
         assert not table.commit(spark.createDataFrame(rows, "k string, v long"), epoch)
-        got = {r["k"]: r["v"] for r in table.read().collect()}
-        assert got == expected, (epoch, got, expected)
-    kinds = {kind for _, kind in table.markers()}
-    assert kinds == {"base", "delta"}
+        reader = MergeOnReadTable(spark, str(tmp_path / "k"), latest_by_commit(["k"]))
+        assert {r["k"]: r["v"] for r in reader.read().collect()} == expected
+        parts.append(reader.parts())
+    assert parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
