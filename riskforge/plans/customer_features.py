@@ -11,18 +11,29 @@ log again.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskforge.operators import labels as lab
 from riskforge.operators.features import MEASURE_COLUMNS, CustomerFeatures
 from riskforge.operators.transforms import MedianImputer, PopulationScaler
 from riskforge.sources.tables import EVENT_TIME, KEY, LABEL, read_txn_log, with_event_time, write_headed_csv
-from riskforge.sources.workspace import new_output_dir
+from riskforge.sources.workspace import new_output_dir, publish
 
 # Fit and apply rows for fitted-feature reuse are separated at this UTC instant.
 FIT_BEFORE = "2023-05-01 00:00:00"
 
+# Published names of the scaled feature table and of the same table with its label.
+FEATURES, LABELLED = "customer_features", "customer_features_with_target"
+
+
+def _cut_off() -> Column:
+    return F.to_timestamp(F.lit(FIT_BEFORE + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+
+
+def _about(table: DataFrame, location: str) -> tuple[str, int, int]:
+    return location, table.count(), len(table.columns)
+
 
 def fit_feature_pipeline(log: DataFrame, staging_dir: str, scale: bool = False) -> tuple[PipelineModel, DataFrame]:
     """Fits the feature steps on ``log``; returns the fitted pipeline and its output on ``log``.
@@ -57,7 +68,9 @@ def build_customer_features(spark: SparkSession, data_dir: str, out_dir: str | N
     base = new_output_dir(spark, "customer_features", out_dir)
     model, table = fit_feature_pipeline(read_txn_log(spark, data_dir), f"{base}/staging")
     write_features(model, table, base)
-    return spark.read.parquet(f"{base}/features")
+    features = spark.read.parquet(f"{base}/features")
+    publish(spark, data_dir, {"unscaled_customer_features": _about(features, f"{base}/features")}, out_dir)
+    return features
 
 
 def build_scaled_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,7 +78,9 @@ def build_scaled_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     base = new_output_dir(spark, "scaled_customer_features", out_dir)
     model, table = fit_feature_pipeline(read_txn_log(spark, data_dir), f"{base}/staging", scale=True)
     write_features(model, table, base)
-    return spark.read.parquet(f"{base}/features")
+    features = spark.read.parquet(f"{base}/features")
+    publish(spark, data_dir, {FEATURES: _about(features, f"{base}/features")}, out_dir)
+    return features
 
 
 def apply_fitted_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,9 +92,8 @@ def apply_fitted_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     base = new_output_dir(spark, "fitted_features", out_dir)
     log = with_event_time(read_txn_log(spark, data_dir))
-    cut = F.to_timestamp(F.lit(FIT_BEFORE + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
-    fit_rows = log.where(F.col(EVENT_TIME) < cut)
-    apply_rows = log.where(F.col(EVENT_TIME) >= cut)
+    fit_rows = log.where(F.col(EVENT_TIME) < _cut_off())
+    apply_rows = log.where(F.col(EVENT_TIME) >= _cut_off())
     model, _ = fit_feature_pipeline(fit_rows, f"{base}/staging")
     model.write().save(f"{base}/pipeline")
     reloaded = PipelineModel.load(f"{base}/pipeline")
@@ -100,6 +114,30 @@ def label_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     labelled, summary = lab.high_risk_label(features)
     labelled.write.parquet(f"{base}/clustered")
     clustered = spark.read.parquet(f"{base}/clustered")
-    write_headed_csv(clustered.drop("cluster", "distance"), f"{base}/labelled_csv")
+    target = clustered.select(*features.columns, LABEL)
+    target.write.parquet(f"{base}/labelled")
+    write_headed_csv(target, f"{base}/labelled_csv")
     summary.write.parquet(f"{base}/cluster_summary")
+    outputs = {FEATURES: _about(features, f"{base}/scaled/features"), LABELLED: _about(target, f"{base}/labelled")}
+    publish(spark, data_dir, outputs, out_dir)
     return clustered.select(KEY, "cluster", LABEL)
+
+
+def label_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Labels customers on the transactions before the cut-off and counts their later ones.
+
+    A useful label marks customers who come back less often. The share of
+    customers with later transactions, per label value, is written with the run.
+    """
+    base = new_output_dir(spark, "label_backtest", out_dir)
+    log = with_event_time(read_txn_log(spark, data_dir))
+    _, scaled = fit_feature_pipeline(log.where(F.col(EVENT_TIME) < _cut_off()), f"{base}/staging", scale=True)
+    scaled.write.parquet(f"{base}/features")
+    labelled, _ = lab.high_risk_label(spark.read.parquet(f"{base}/features"))
+    later = log.where(F.col(EVENT_TIME) >= _cut_off()).groupBy(KEY).agg(F.count(F.lit(1)).alias("_later"))
+    counted = labelled.select(KEY, LABEL).join(later, KEY, "left")
+    counted.select(KEY, LABEL, F.coalesce("_later", F.lit(0)).alias("later_transactions")).write.parquet(f"{base}/customers")
+    customers = spark.read.parquet(f"{base}/customers")
+    returned = F.avg((F.col("later_transactions") > 0).cast("double"))
+    customers.groupBy(LABEL).agg(returned.alias("share_with_later")).write.parquet(f"{base}/share_by_label")
+    return customers

@@ -14,7 +14,9 @@ from riskforge.operators import splits as sp
 from riskforge.operators import training as tr
 from riskforge.operators.scoring import bundle_pipeline, load_bundle, save_bundle
 from riskforge.sources.tables import KEY, LABEL, feature_columns, read_table
-from riskforge.sources.workspace import new_output_dir
+from riskforge.sources.workspace import current_location, new_output_dir, publish
+
+BUNDLE = "random_forest_model"
 
 METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
@@ -181,4 +183,10 @@ def fit_and_save_bundle(spark: SparkSession, data_dir: str, out_dir: str | None
         F.lit(len(features)).cast("int").alias("n_features"),
         F.avg((F.col("predicted") == F.col(LABEL)).cast("double")).alias("training_accuracy"),
     )
+    publish(spark, data_dir, {BUNDLE: (f"{base}/model", labeled.count(), len(features))}, out_dir)
     return summary, f"{base}/model"
+
+
+def current_bundle(spark: SparkSession, data_dir: str) -> str:
+    """Where the current bundle is; the first is fitted on the labelled customers."""
+    return current_location(spark, data_dir, BUNDLE) or fit_and_save_bundle(spark, data_dir)[1]

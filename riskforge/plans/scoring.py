@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 from riskforge.operators import requests as rq
 from riskforge.operators.scoring import load_bundle, score
-from riskforge.plans.customer_features import build_customer_features
-from riskforge.plans.models import fit_and_save_bundle
-from riskforge.sources.tables import KEY, read_table
+from riskforge.plans.customer_features import fit_feature_pipeline
+from riskforge.plans.models import current_bundle
+from riskforge.sources.tables import KEY, read_table, read_txn_log
 from riskforge.sources.workspace import new_output_dir
 
 
 def score_customers(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Builds every customer's features from the log and scores them with the bundle.
 
-    Without a bundle path, a bundle is first fitted on the labelled
-    customers; either way the bundle is loaded from storage, failing if absent.
+    Without a bundle path, the current bundle is used; either way it is
+    loaded from storage, failing if absent.
     """
-    path = bundle_path or fit_and_save_bundle(spark, data_dir)[1]
-    bundle = load_bundle(path)
-    features = build_customer_features(spark, data_dir)
+    bundle = load_bundle(bundle_path or current_bundle(spark, data_dir))
+    _, features = fit_feature_pipeline(read_txn_log(spark, data_dir), new_output_dir(spark, "customer_scores"))
     return score(bundle, features, keep=[KEY])
 
 
@@ -31,8 +30,7 @@ def score_requests_batch(spark: SparkSession, data_dir: str, bundle_path: str |
     The requests are parsed and checked once, into a staging table; the
     rejects and the scores are both taken from it.
     """
-    path = bundle_path or fit_and_save_bundle(spark, data_dir)[1]
-    bundle = load_bundle(path)
+    bundle = load_bundle(bundle_path or current_bundle(spark, data_dir))
     requests = read_table(spark, data_dir, "score_requests")
     base = new_output_dir(spark, "request_scores")
     rq.checked_once(requests).write.parquet(f"{base}/checked")

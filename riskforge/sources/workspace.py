@@ -2,9 +2,10 @@
 
 Outputs go under the shared folder named by the session's checkpoint
 directory (``spark.checkpoint.dir``), so every executor and a restarted
-driver can see them. Each run writes into a fresh folder of its own, so a
-new copy replaces the earlier one for readers without deleting anything
-another run made.
+driver can see them. Each run writes into a fresh folder of its own and, when
+all of it is complete, publishes where its outputs are. Readers take the
+latest published copy, so a run that fails half-way changes nothing for them,
+and nothing that another run made is deleted.
 """
 
 from __future__ import annotations
@@ -13,7 +14,11 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+PUBLISHED = "run string, data_dir string, output string, location string, row_count bigint, column_count int"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -45,5 +50,37 @@ def run_id() -> str:
 
 def new_output_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     """A fresh folder for one run's copy of ``name``."""
-    root = (base or f"{checkpoint_dir(spark)}/riskforge").rstrip("/")
-    return f"{root}/{name}/{run_id()}"
+    return f"{_root(spark, base)}/{name}/{run_id()}"
+
+
+def _root(spark: SparkSession, base: str | None) -> str:
+    return (base or f"{checkpoint_dir(spark)}/riskforge").rstrip("/")
+
+
+def publish(spark: SparkSession, data_dir: str, outputs: dict[str, tuple[str, int, int]], base: str | None = None) -> None:
+    """Makes finished outputs current for the readers of ``data_dir``, all of them at once.
+
+    ``outputs`` maps each name to its location, row count and column count.
+    """
+    run = run_id()
+    rows = [(run, data_dir.rstrip("/"), name, *about) for name, about in outputs.items()]
+    spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.mode("append").json(f"{_root(spark, base)}/published")
+
+
+def current_outputs(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """The latest published copy of every output made from ``data_dir``."""
+    try:
+        known = spark.read.schema(PUBLISHED).json(f"{_root(spark, base)}/published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = spark.createDataFrame([], PUBLISHED)
+    about = F.struct("location", "row_count", "column_count")
+    latest = known.where(F.col("data_dir") == data_dir.rstrip("/")).groupBy("output").agg(F.max_by(about, "run").alias("_latest"))
+    return latest.select("output", "_latest.*")
+
+
+def current_location(spark: SparkSession, data_dir: str, output: str, base: str | None = None) -> str | None:
+    """Where the current copy of ``output`` is, or None before the first."""
+    row = current_outputs(spark, data_dir, base).where(F.col("output") == output).first()
+    return row["location"] if row else None
