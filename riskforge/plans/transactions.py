@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskforge.functions.timestamps import time_parts
 from riskforge.operators import features as feat
+from riskforge.operators.history import monthly_features
 from riskforge.sources.tables import EVENT_TIME, read_txn_log, transactions_for_features, with_event_time
 
 
@@ -73,3 +74,8 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five stored rows by TransactionId (code-point order), then ingest_ts."""
     return read_txn_log(spark, data_dir).orderBy("TransactionId", "ingest_ts").limit(5)
+
+
+def monthly_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM and fraud features of every known customer as they stood at each month's end, to train on history."""
+    return monthly_features(read_txn_log(spark, data_dir))
