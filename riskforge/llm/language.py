@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskforge.llm.staging import with_fields
@@ -21,6 +21,7 @@ from riskforge.llm.words import spans, text_bytes
 UNDETERMINED = "und"
 SEGMENT = 64
 SCORED_BYTES = 500_000
+SPARE = 1.2
 _LETTER = re.compile(r"[^\W\d_]")
 _PAD = 32
 
@@ -113,10 +114,11 @@ class ByteTagger:
 
 
 def training_windows(labelled: DataFrame, text: str, label: str, per_label: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """One window of text from each of at most ``per_label`` documents of every label.
+    """One window of text from each of about ``per_label`` different texts of every label, and never more.
 
-    Documents and window positions are picked by hashes of the text, so a rerun trains the same model. Only the
-    windows reach the driver: a bounded number of bytes for each label.
+    Texts and window positions are picked by hashes of the text, so a rerun trains the same model. One pass counts
+    each label's different texts and a second takes the share that is needed, whatever the number of labels. Only
+    the windows reach the driver: a bounded number of bytes for each label.
     """
     usable = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
     windows = usable.select(
@@ -124,13 +126,16 @@ def training_windows(labelled: DataFrame, text: str, label: str, per_label: int)
         F.xxhash64(text).alias("pick"),
         F.substring(text, F.lit(1) + F.pmod(F.xxhash64(text), F.greatest(F.lit(1), F.length(text) - SEGMENT)).cast("int"), F.lit(SEGMENT)).alias("piece"),
     )
-    labels = sorted(r.label for r in windows.select("label").distinct().collect())
-    pieces, owners = [], []
-    for k, name in enumerate(labels):
-        rows = windows.where(F.col("label") == name).orderBy("pick", "piece").limit(per_label).select("piece").collect()
-        pieces += [r.piece.encode()[:SEGMENT].ljust(SEGMENT) for r in rows]
-        owners += [k] * len(rows)
-    return labels, np.frombuffer(b"".join(pieces), np.uint8).reshape(-1, SEGMENT), np.array(owners, dtype=np.int64)
+    counts = {r.label: r.n for r in windows.groupBy("label").agg(F.approx_count_distinct("pick", 0.02).alias("n")).collect()}
+    labels = sorted(counts)
+    if not labels:
+        return labels, np.empty((0, SEGMENT), np.uint8), np.empty(0, np.int64)
+    shares = labelled.sparkSession.createDataFrame([(k, SPARE * per_label / counts[k]) for k in labels], "label string, share double")
+    drawn = windows.join(F.broadcast(shares), "label").where(F.col("pick") / 2.0**64 + 0.5 <= F.col("share")).select("label", "pick", "piece").distinct()
+    place = F.row_number().over(Window.partitionBy("label").orderBy("pick", "piece"))
+    rows = sorted(drawn.withColumn("place", place).where(F.col("place") <= per_label).collect())
+    pieces = b"".join(r.piece.encode()[:SEGMENT].ljust(SEGMENT) for r in rows)
+    return labels, np.frombuffer(pieces, np.uint8).reshape(-1, SEGMENT), np.array([labels.index(r.label) for r in rows], dtype=np.int64)
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", per_label: int = 2000, steps: int = 300) -> ByteTagger | None:
