@@ -37,8 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats documents of small sources so that the sources' tokens follow the target mix."""
-    return mixing.mix_sources(docs, mixing.word_count("text")).select(*docs.columns)
+    """Repeats documents of small sources so that the sources' tokens follow the target mix, and stores them mixed."""
+    return mixing.lay_out_blocks(mixing.mix_sources(docs, mixing.word_count("text"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

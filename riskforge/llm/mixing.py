@@ -19,6 +19,7 @@ from riskforge.llm.staging import staged
 PASSES = 6
 BRANCHES = 16
 GROUP_ROWS = 5000
+BLOCK_PARTS = 16
 
 
 def word_count(text: str) -> Column:
@@ -100,3 +101,12 @@ def mix_sources(
     kept = placed.where((F.col("mix_copy") == 0) | (place < F.col("_repeats") * F.col("_all")))
     block = F.coalesce(F.floor(place / F.col("_budget")), F.lit(0)).alias("mix_block")
     return kept.select(*[c for c in rows.columns if c != "_tokens"], "mix_copy", block)
+
+
+def lay_out_blocks(mixed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Stores the rows of ``mix_sources`` block by block, in random order, so that a reader meets the sources mixed.
+
+    A block is dealt in parts, each with the same mix, so that few blocks still keep many tasks busy.
+    """
+    order = F.xxhash64(key, "mix_copy")
+    return mixed.repartition("mix_block", F.pmod(order, F.lit(BLOCK_PARTS))).sortWithinPartitions("mix_block", order)

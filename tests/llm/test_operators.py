@@ -122,6 +122,11 @@ def test_mix_repeats_small_sources_and_keeps_every_document(spark, docs, no_docs
     full = [b for b, n in Counter(r.mix_block for r in mixed).items() if n > 350]
     small = [sum(r.source == "small" for r in mixed if r.mix_block == b) for b in full]
     assert full and max(small) - min(small) <= 2
+    stored = mixing.lay_out_blocks(mixing.mix_sources(table, mixing.word_count("text"))).withColumn("part", F.spark_partition_id()).collect()
+    assert len(stored) == mixing.mix_sources(table, mixing.word_count("text")).count()
+    for part in {r.part for r in stored}:
+        blocks = [r.mix_block for r in stored if r.part == part]
+        assert blocks == sorted(blocks)
     assert mixing.mix_sources(docs, mixing.word_count("text")).select("doc_id").distinct().count() == docs.count()
     assert mixing.mix_sources(no_docs, mixing.word_count("text")).count() == 0
 
@@ -192,6 +197,9 @@ def test_languages_of_held_out_texts(spark, no_docs):
     assert np.mean([got[k].lang_pred == lang for k, _, lang in rows if k % 4 == 2]) >= 0.95
     assert (got[900].lang_pred, got[901].lang_pred) == ("und", "und") and len(got) == 163
     assert language.train(no_docs) is None
+    copies = table.unionByName(table.where("doc_id = 3").withColumn("doc_id", F.explode(F.sequence(F.lit(1000), F.lit(1500)))))
+    labels, windows, owners = language.training_windows(copies, "text", "lang", 30)
+    assert labels == ["de", "en"] and len(windows) == len(owners) and all(20 <= n <= 30 for n in np.bincount(owners))
     assert {r.lang_pred for r in language.identify(table, None).collect()} == {"und"}
 
 
