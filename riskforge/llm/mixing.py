@@ -68,7 +68,7 @@ def mix_sources(
     ``entropy_share`` is the target entropy as a share of that of equal sources. Every document occurs at least
     once; a source whose weight exceeds its share starts over, in a new order, until its budget is used, and its
     documents occur ``max_repeats`` times at most (rounded up). Adds mix_copy (from 0) and mix_block. Rows without a
-    source form a source of their own; those without tokens occur once, in block 0.
+    source form a source of their own. The rows of a source without tokens occur once, spread over the blocks.
     """
     rows = docs.drop("mix_copy", "mix_block").withColumn("_tokens", F.coalesce(tokens, F.lit(0)).cast("bigint"))
     totals = staged(rows.groupBy(F.col(source).alias("_source")).agg(F.sum("_tokens").alias("_all"), F.count("*").alias("_rows")), "source_totals")
@@ -78,28 +78,30 @@ def mix_sources(
     shares = totals.where("_all > 0").withColumn("share", F.col("_all") / whole.t)
     exponent = find_exponent(shares, entropy_share * math.log(whole.n), max_repeats)
     scale = shares.agg(F.sum(F.pow("share", F.lit(exponent))).alias("z"), F.min(F.pow("share", F.lit(exponent - 1))).alias("least")).first()
-    plan = shares.select(
+    share = F.when(F.col("_all") > 0, F.col("_all") / whole.t)
+    plan = totals.select(
         "_source",
         "_all",
         F.ceil(F.col("_rows") / GROUP_ROWS).alias("_groups"),
-        (F.pow("share", F.lit(exponent - 1)) / scale.least).alias("_repeats"),
-        (F.pow("share", F.lit(exponent)) / scale.z * block_tokens).alias("_budget"),
+        (F.pow(share, F.lit(exponent - 1)) / scale.least).alias("_repeats"),
+        (F.pow(share, F.lit(exponent)) / scale.z * block_tokens).alias("_budget"),
     )
 
-    joined = rows.join(plan, F.col(source).eqNullSafe(F.col("_source")), "left")
+    joined = rows.join(plan, F.col(source).eqNullSafe(F.col("_source"))).withColumn("_source", F.struct("_source"))
     copies = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.coalesce("_repeats", F.lit(1.0)) - 1e-9).cast("int") - 1))
     dealt = joined.withColumn("mix_copy", F.explode(copies)).withColumn("_order", F.xxhash64(key, "mix_copy", F.lit(seed)))
-    dealt = dealt.withColumn("_group", F.floor((F.col("_order") / 2.0**64 + 0.5) * F.coalesce("_groups", F.lit(1))))
+    dealt = dealt.withColumn("_group", F.floor((F.col("_order") / 2.0**64 + 0.5) * F.col("_groups")))
+    # A struct equals another with the same null in it, so the join below finds its rows where the window left them.
     part = ["_source", "mix_copy", "_group"]
     before = Window.partitionBy("_source", "mix_copy").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    sums = dealt.where("_source is not null or _all is not null").groupBy(*part).agg(F.sum("_tokens").alias("_sum"))
-    starts = sums.select(*[F.col(c).alias(f"{c}_") for c in part], F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
-    same = F.col("_source").eqNullSafe(F.col("_source_")) & (F.col("mix_copy") == F.col("mix_copy_")) & (F.col("_group") == F.col("_group_"))
+    sums = dealt.groupBy(*part).agg(F.sum("_tokens").alias("_sum"))
+    starts = sums.select(*part, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
     inside = Window.partitionBy(*part).orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
-    placed = dealt.withColumn("_inside", F.coalesce(F.sum("_tokens").over(inside), F.lit(0))).join(starts, same, "left")
+    placed = dealt.withColumn("_inside", F.coalesce(F.sum("_tokens").over(inside), F.lit(0))).join(starts, part)
     place = F.col("mix_copy") * F.col("_all") + F.col("_start") + F.col("_inside")
     kept = placed.where((F.col("mix_copy") == 0) | (place < F.col("_repeats") * F.col("_all")))
-    block = F.coalesce(F.floor(place / F.col("_budget")), F.lit(0)).alias("mix_block")
+    any_block = F.pmod("_order", F.lit(math.ceil(whole.t / block_tokens)))
+    block = F.coalesce(F.floor(place / F.col("_budget")), any_block).alias("mix_block")
     return kept.select(*[c for c in rows.columns if c != "_tokens"], "mix_copy", block)
 
 
