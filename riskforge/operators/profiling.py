@@ -227,13 +227,17 @@ def approx_boxplot(df: DataFrame, columns: list[str] = ("Amount", "Value"), accu
     return _boxplot(df, list(columns), lambda d, c, p: approx_quantiles(d, c, p, accuracy))
 
 
-def global_profiles(df: DataFrame, columns: list[str] | None = None) -> dict[str, DataFrame]:
-    """Overview, missing report, describe statistics and correlations from ONE aggregation pass.
-
-    The four profiles are all global aggregates over the same rows, so they
-    share a single scan; only the quartiles, which need their own passes, are
-    computed separately. Returns DataFrames shaped like ``table_overview``,
-    ``missing_report``, ``describe_numeric`` and ``correlation_matrix``.
+def global_profiles(
+    df: DataFrame, columns: list[str] | None = None, boxplot_columns: list[str] = ("Amount", "Value")
+) -> dict[str, DataFrame]:
+    """Overview, missing report, describe statistics and correlations from ONE aggregation pass, and boxplots.
+
+    The first four profiles are all global aggregates over the same rows, so
+    they share a single scan; only the quartiles, which need their own passes,
+    are computed separately, and the boxplots use the same ones. Returns
+    DataFrames shaped like ``table_overview``, ``missing_report``,
+    ``describe_numeric``, ``correlation_matrix`` and ``boxplot_outliers``;
+    boxplots cover those of ``boxplot_columns`` that are profiled.
     """
     spark = df.sparkSession
     fields = df.schema.fields
@@ -283,4 +287,5 @@ def global_profiles(df: DataFrame, columns: list[str] | None = None) -> dict[str
         [(a, b, row[f"c{min(i, j)}_{max(i, j)}"]) for i, a in enumerate(cols) for j, b in enumerate(cols)],
         "col_a string, col_b string, corr double",
     )
-    return {"overview": overview, "missing": missing, "describe": describe, "correlation": correlation}
+    boxplot = _boxplot(df, [c for c in boxplot_columns if c in cols], lambda *_: qs)
+    return {"overview": overview, "missing": missing, "describe": describe, "correlation": correlation, "boxplot": boxplot}

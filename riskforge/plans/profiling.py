@@ -87,7 +87,7 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Sections: overview, missing, describe, histogram, fraud_balance,
     amount_by_fraud, top_categories, daily_volume, correlation and boxplot.
     Overview, missing values, describe statistics and correlations share one
-    aggregation pass; the other sections are their own small aggregations,
+    aggregation pass, describe statistics and boxplots their quartiles; the other sections are their own small aggregations,
     and Parquet column pruning keeps each pass to the columns it reads.
     """
     log = read_txn_log(spark, data_dir)
@@ -109,7 +109,7 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
             ["corr"],
         ),
         _long(
-            prof.boxplot_outliers(log),
+            shared["boxplot"],
             "boxplot",
             "column_name",
             ["q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"],

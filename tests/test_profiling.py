@@ -82,6 +82,7 @@ def test_shared_pass_equals_the_separate_profiles(spark, odd_dir):
         ("missing", prof.missing_report(log), ["column_name"]),
         ("describe", prof.describe_numeric(log), ["column_name"]),
         ("correlation", prof.correlation_matrix(log), ["col_a", "col_b"]),
+        ("boxplot", prof.boxplot_outliers(log), ["column_name"]),
     ]
     for name, separate, keys in pairs:
         assert_frames_match(spark_pandas(shared[name]), spark_pandas(separate), keys)
