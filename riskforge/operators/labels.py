@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskforge.functions.numeric import exact_mean, non_finite_to_null, round_half_even
 from riskforge.operators.transforms import MedianImputer, PopulationScaler
+from riskforge.sources.workspace import new_output_dir
 
 RFM = ["recency", "frequency", "monetary"]
 LOG_FALLBACK = {"frequency": "frequency_log", "monetary": "monetary_log"}
@@ -140,10 +141,14 @@ def high_risk_label(df: DataFrame, starts: int = 10, seed: int = 42) -> tuple[Da
     Returns (the input rows with ``cluster``, ``distance`` and
     ``is_high_risk`` added, cluster summary of rounded mean R, F, M in the
     clustering units with each cluster's score). The input columns pass
-    through unchanged; the standardised copies exist only for clustering.
+    through unchanged; the standardised copies exist only for clustering. The
+    assignment is written once, and the summary and the rows are read from it.
     """
     points, zcols = with_standardized_rfm(df)
-    clusters = kmeans_clusters(points, zcols, starts=starts, seed=seed)
+    assigned = kmeans_clusters(points, zcols, starts=starts, seed=seed)
+    path = new_output_dir(df.sparkSession, "stages/clusters")
+    assigned.write.parquet(path)
+    clusters = df.sparkSession.read.schema(assigned.schema).parquet(path)
     summary = cluster_profile(clusters, columns=zcols).withColumn(
         "score", disengagement_score(F.col("recency"), F.col("frequency"), F.col("monetary"))
     )
