@@ -1,7 +1,8 @@
 """Removing lines that repeat over a site: menus, footers, licence notes.
 
 A line is boilerplate on a site when more than a given share of the site's pages hold it. Frequency is relative to
-the site, so that a small site's footer is found and a large site's common phrase is not lost.
+the site, so that a small site's footer is found and a large site's common phrase is not lost. The share falls with
+the number of words in the line: pages often share a short line by chance, but hardly ever a whole sentence.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LONG_LINE = 5
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
@@ -18,24 +21,31 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _counted_line(line: Column) -> Column:
+    """A line's key, and its number of words, where more than ``LONG_LINE`` count as that many."""
+    words = F.regexp_count(line, F.lit(r"[^ \t-\r]+"))
+    return F.struct(_line_key(line).alias("line"), F.least(F.greatest(words, F.lit(1)), F.lit(LONG_LINE)).alias("words"))
+
+
 def boilerplate_lines(docs: DataFrame, text: str, site: str, max_share: float, min_pages: int) -> DataFrame:
-    """Per site, the keys of its boilerplate lines: at most (lines of a page / ``max_share``) of them.
+    """Per site, the keys of its boilerplate lines.
 
-    Exact copies of a page count as one page.
+    A line of n words is one if more than ``max_share`` / n^3 of the pages hold it; above ``LONG_LINE`` words the share
+    falls no further. Exact copies of a page count as one page.
     """
     pages = docs.where(F.col(text).isNotNull()).groupBy(F.col(site).alias("site"), F.xxhash64(text).alias("page"))
-    pages = pages.agg(F.first(F.array_distinct(F.transform(F.filter(_lines(F.col(text)), lambda x: F.trim(x) != ""), _line_key))).alias("lines"))
+    pages = pages.agg(F.first(F.array_distinct(F.transform(F.filter(_lines(F.col(text)), lambda x: F.trim(x) != ""), _counted_line))).alias("lines"))
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    counted = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    counted = pages.select("site", F.inline("lines")).groupBy("site", "line", "words").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     frequent = counted.alias("c").join(totals.alias("t"), F.expr("c.site <=> t.site")).select("c.*", "pages")
-    return frequent.where(F.col("n") > max_share * F.col("pages")).groupBy("site").agg(F.collect_set("line").alias("boilerplate"))
+    return frequent.where(F.col("n") * F.pow("words", F.lit(3)) > max_share * F.col("pages")).groupBy("site").agg(F.collect_set("line").alias("boilerplate"))
 
 
 def drop_boilerplate(docs: DataFrame, text: str = "text", site: str = "source", max_share: float = 0.1, min_pages: int = 5) -> DataFrame:
     """Takes the boilerplate lines out of every text; all columns and rows stay.
 
-    A line goes if at least ``min_pages`` pages, and more than ``max_share`` of its site's pages, hold it; white space
-    around it doesn't count. A page made of such lines only is left as it is, as they are then its content. Rows
+    A line goes if at least ``min_pages`` pages hold it, and more than a share of its site's pages that is ``max_share``
+    for one word and falls to less than a hundredth of that for a sentence; white space around it doesn't count. A page made of such lines only is left as it is, as they are then its content. Rows
     without a site form a site of their own. Null texts stay null.
     """
     common = boilerplate_lines(docs, text, site, max_share, min_pages).select(F.col("site").alias("_site"), F.col("boilerplate").alias("_boilerplate"))

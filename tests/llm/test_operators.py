@@ -165,6 +165,14 @@ def test_boilerplate_lines_go_but_content_stays(spark, no_docs):
     assert line_dedup.drop_boilerplate(no_docs).count() == 0
 
 
+def test_rare_licence_lines_go_from_a_large_site(spark):
+    licence, rights = "This text may be copied under the terms of the public licence.", "All rights reserved."
+    notes = {0: licence, 1: rights} | dict.fromkeys(range(2, 7), "Thanks.")
+    rows = [(k, f"{prose(k, 12)}\n{notes.get(k % 100, prose(k, 3))}", "large") for k in range(1000)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert got == {k: prose(k, 12) if k % 100 < 2 else text for k, text, _ in rows}
+
+
 def test_packing_places_every_id_once(docs, no_docs, texts):
     path = tokenizer_file("byte_bpe_50k.json")
     encoder, pieces = TextEncoder(path), packing.pack_documents(docs.repartition(2), path).collect()
