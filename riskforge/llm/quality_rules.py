@@ -31,7 +31,22 @@ class Band(NamedTuple):
     high: float
 
 
-BANDS = (Band(200, 0.0, 3.0), Band(500, 1.05, 3.5), Band(2000, 1.2, 4.0), Band(10_000, 1.3, 5.0), Band(float("inf"), 1.4, 6.0))
+# What running prose of each length reaches, with a margin of about 5 %. Base64 stays below from some 250 bytes on.
+BANDS = (
+    Band(150, 0.0, 1.7),
+    Band(200, 1.0, 1.9),
+    Band(250, 1.08, 2.0),
+    Band(300, 1.13, 2.1),
+    Band(400, 1.17, 2.2),
+    Band(500, 1.23, 2.3),
+    Band(700, 1.3, 2.4),
+    Band(1000, 1.38, 2.5),
+    Band(2000, 1.42, 2.8),
+    Band(5000, 1.6, 3.0),
+    Band(10_000, 1.75, 3.4),
+    Band(50_000, 1.9, 3.5),
+    Band(float("inf"), 2.2, 4.0),
+)
 CHUNK = 4096
 FAILED_CHUNKS = 0.25
 

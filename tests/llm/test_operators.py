@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import re
 import zlib
 from collections import Counter
@@ -100,6 +101,26 @@ def test_quality_counts_match_brute_force(docs, no_docs, texts):
     assert quality_rules.judge_quality(no_docs).count() == 0
 
 
+def test_compression_tells_prose_from_encoded_and_template_text(spark):
+    """All texts are made up: a short story, random bytes as base64, and lines that differ in their numbers only."""
+    story = (
+        "The ferry left an hour late, because nobody could find the man who kept the keys. Anna sat on the upper deck with her brother's old "
+        "coat around her knees and counted gulls. Behind the harbour wall the town grew smaller, first the church, then the cannery with its "
+        "two crooked chimneys. A boy asked whether she had ever seen a whale. She said yes, once, from a lighthouse, although it might have "
+        "been a rock. He thought about this for a while and offered her half an orange. By noon the wind had turned, the coffee was gone, and "
+        "three passengers were quarrelling over a chessboard that lacked a bishop."
+    )
+    rng = np.random.default_rng(3)
+    texts = {("prose", n): story[:n] for n in (120, 260, 450, 640)}
+    for n in (300, 450, 900, 1900, 4500, 9000, 40_000):
+        encoded = base64.b64encode(rng.bytes(n)).decode()
+        texts["base64", n] = " ".join(encoded[k : k + 8] for k in range(0, n, 8))[:n]
+        texts["template", n] = "\n".join(f"Item {k} is in stock {k + 5}" for k in range(n // 20))
+    rows = spark.createDataFrame([(kind, n, text) for (kind, n), text in texts.items()], "kind string, n int, text string")
+    got = quality_rules.judge_quality(rows).collect()
+    assert {(r.kind, r.n): (r.base_failed, r.kept) for r in got} == {key: (False, key[0] == "prose") for key in texts}
+
+
 def test_quality_model_separates_held_out_rows(spark):
     noisy = [(k, " ".join(f"{w}%%%" for w in prose(k).split()), 0) for k in range(0, 60)]
     clean = [(k, prose(k), 1) for k in range(60, 120)]
