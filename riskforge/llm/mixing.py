@@ -1,8 +1,8 @@
 """Mixing sources to target weights by temperature.
 
 A source's weight is its share of all tokens, raised to an exponent from 0 (all sources equal) to 1 (as they are),
-and normalised. Bisection finds the largest exponent at which the weights reach a target entropy; a limit on how
-often documents may repeat keeps it from falling too far. The weights are realised in blocks of a fixed token
+and normalised. Bisection finds the largest exponent at which the weights reach a target entropy. A source that would
+repeat its documents too often stops at a limit, and the others share the rest. The weights are realised in blocks of a fixed token
 budget: every repetition of a source is a new random permutation of its documents, and each block takes the next
 documents of every source up to its share of the budget.
 """
@@ -27,28 +27,27 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("bigint")
 
 
-def _mixes(shares: DataFrame, exponents: list[float]) -> list[tuple[float, float]]:
-    """Per exponent: the entropy of its weights, and how often it repeats a source next to the least repeated one."""
+def _entropies(shares: DataFrame, exponents: list[float]) -> list[float]:
+    """Per exponent, the entropy of its weights."""
     sums = []
     for k, a in enumerate(exponents):
-        power, repeats = F.pow("share", F.lit(a)), F.pow("share", F.lit(a - 1))
+        power = F.pow("share", F.lit(a))
         sums += [F.sum(power).alias(f"z{k}"), F.sum(power * a * F.log("share")).alias(f"e{k}")]
-        sums += [(F.max(repeats) / F.min(repeats)).alias(f"r{k}")]
     row = shares.agg(*sums).first()
-    return [(math.log(row[f"z{k}"]) - row[f"e{k}"] / row[f"z{k}"], row[f"r{k}"]) for k in range(len(exponents))]
+    return [math.log(row[f"z{k}"]) - row[f"e{k}"] / row[f"z{k}"] for k in range(len(exponents))]
 
 
-def find_exponent(shares: DataFrame, target_entropy: float, max_repeats: float) -> float:
-    """The largest exponent whose weights reach ``target_entropy``, or the smallest that keeps to ``max_repeats``.
+def find_exponent(shares: DataFrame, target_entropy: float) -> float:
+    """The largest exponent whose weights reach ``target_entropy``.
 
-    The larger of the two counts. ``shares`` holds a positive ``share`` per source; each pass over it tries several
-    exponents at once, so the interval shrinks sixteenfold.
+    ``shares`` holds a positive ``share`` per source; each pass over it tries several exponents at once, so the
+    interval shrinks sixteenfold.
     """
     low, high = 0.0, 1.0
     for _ in range(PASSES):
         tried = [low + (high - low) * k / BRANCHES for k in range(1, BRANCHES + 1)]
-        lower = [entropy >= target_entropy or repeats > max_repeats for entropy, repeats in _mixes(shares, tried)]
-        first = lower.index(False) if False in lower else BRANCHES
+        reached = [entropy >= target_entropy for entropy in _entropies(shares, tried)]
+        first = reached.index(False) if False in reached else BRANCHES
         low, high = ([low] + tried)[first], tried[min(first, BRANCHES - 1)]
     return high
 
@@ -65,7 +64,8 @@ def mix_sources(
 ) -> DataFrame:
     """Repeats documents so that the sources' tokens follow the mix, and deals them into blocks.
 
-    ``entropy_share`` is the target entropy as a share of that of equal sources. Every document occurs at least
+    ``entropy_share`` is the target entropy as a share of that of equal sources; a source that cannot fill an equal
+    share within ``max_repeats`` counts there as the part of a source that it fills. Every document occurs at least
     once; a source whose weight exceeds its share starts over, in a new order, until its budget is used, and its
     documents occur ``max_repeats`` times at most (rounded up). Adds mix_copy (from 0) and mix_block. Rows without a
     source form a source of their own. The rows of a source without tokens occur once, spread over the blocks.
@@ -76,15 +76,17 @@ def mix_sources(
     if not whole.t:
         return rows.drop("_tokens").withColumn("mix_copy", F.lit(0)).withColumn("mix_block", F.lit(0).cast("bigint"))
     shares = totals.where("_all > 0").withColumn("share", F.col("_all") / whole.t)
-    exponent = find_exponent(shares, entropy_share * math.log(whole.n), max_repeats)
-    scale = shares.agg(F.sum(F.pow("share", F.lit(exponent))).alias("z"), F.min(F.pow("share", F.lit(exponent - 1))).alias("least")).first()
-    share = F.when(F.col("_all") > 0, F.col("_all") / whole.t)
+    sources = shares.agg(F.sum(F.least(F.lit(1.0), F.col("share") * max_repeats * whole.n)).alias("n")).first().n
+    exponent = find_exponent(shares, entropy_share * math.log(max(1.0, sources)))
+    least = shares.agg(F.min(F.pow("share", F.lit(exponent - 1))).alias("least")).first().least
+    repeats = F.when(F.col("_all") > 0, F.least(F.lit(float(max_repeats)), F.pow(F.col("_all") / whole.t, F.lit(exponent - 1)) / least))
+    mixed = totals.agg(F.sum(F.col("_all") * repeats).alias("t")).first().t
     plan = totals.select(
         "_source",
         "_all",
         F.ceil(F.col("_rows") / GROUP_ROWS).alias("_groups"),
-        (F.pow(share, F.lit(exponent - 1)) / scale.least).alias("_repeats"),
-        (F.pow(share, F.lit(exponent)) / scale.z * block_tokens).alias("_budget"),
+        repeats.alias("_repeats"),
+        (F.col("_all") * repeats / mixed * block_tokens).alias("_budget"),
     )
 
     joined = rows.join(plan, F.col(source).eqNullSafe(F.col("_source"))).withColumn("_source", F.struct("_source"))

@@ -152,6 +152,18 @@ def test_mix_repeats_small_sources_and_keeps_every_document(spark, docs, no_docs
     assert mixing.mix_sources(no_docs, mixing.word_count("text")).count() == 0
 
 
+def test_a_tiny_source_leaves_the_mix_as_it_is(spark):
+    def share_of_largest(sizes):
+        rows = [(1000 * i + k, f"s{i}", 100) for i, n in enumerate(sizes) for k in range(n)]
+        mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, source string, n bigint"), F.col("n")).collect()
+        assert {r.doc_id for r in mixed} == {r[0] for r in rows} and max(r.mix_copy for r in mixed) <= 1
+        return sum(r.source == "s0" for r in mixed) / len(mixed)
+
+    sizes = [500] + 12 * [80]
+    assert share_of_largest(sizes) == pytest.approx(0.24, abs=0.01)
+    assert share_of_largest([*sizes, 1]) == pytest.approx(0.24, abs=0.01)
+
+
 @pytest.mark.parametrize("words,percent", [(3, 85), (5, 80)])
 def test_near_duplicates_match_brute_force(docs, no_docs, texts, words, percent):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
