@@ -14,13 +14,20 @@ from riskforge.llm.staging import staged
 from riskforge.llm.tokens import tokenizer_file
 from riskforge.sources.tables import read_table
 
-LEAST_LANGUAGE_SCORE = 0.3
+# A clear language scores this many times what each would get if all were equally likely.
+CLEAR_LANGUAGE = 1.2
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters or without a clear language; ``lang`` becomes the language found."""
+    """Drops documents without letters or without a clear language; ``lang`` becomes the language found.
+
+    If no document names its language, there is nothing to learn from, and all documents with letters stay.
+    """
     model = language.train(docs.select("text", "lang"))
-    found = language.identify(docs, model).where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    least = CLEAR_LANGUAGE / len(model.labels) if len(model.labels) > 1 else 0.0
+    found = language.identify(docs, model).where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= least))
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskforge.llm import language, line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, token_files, topk
 from riskforge.llm.tokens import TextEncoder, tokenizer_file
 from riskforge.llm.url_filter import Rule, judge_urls
@@ -244,6 +245,12 @@ def test_languages_of_held_out_texts(spark, no_docs):
     assert {r.lang_pred for r in language.identify(table, None).collect()} == {"und"}
 
 
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "some words", None), (2, "été", None), (3, "12 %", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_gradient_matches_finite_differences():
     tagger = language.ByteTagger(["x", "y"], hidden=3)
     tagger.weights = {k: v.astype(float) for k, v in tagger.weights.items()}
