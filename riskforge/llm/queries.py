@@ -5,12 +5,29 @@ Each query reads whole tables and returns an operator's result, with long output
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.llm import language, line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, token_files, topk
+from riskforge.llm import language, line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, token_counts, token_files, topk, whitening
+from riskforge.llm.periodic_runs import find_periodic_runs
 from riskforge.llm.tokens import tokenizer_file
+from riskforge.llm.url_filter import Rule, judge_urls
 from riskforge.sources.tables import read_table
+from riskforge.sources.workspace import checkpoint_dir
+
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
+# Hosts of gambling and pill shops.
+UNWANTED_HOSTS = r"(?i)://[^/?#]*(casino|pills|bets)"
+# Texts of more tokens than this don't fit a context window of the smallest model that is trained on them.
+TOKEN_LIMIT = 1024
 
 
 def _remainder(divisor: int) -> Column:
@@ -23,6 +40,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict for every page by rules, and by a list of the URLs of all pages on unwanted hosts."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, pages.where(F.col("url").rlike(UNWANTED_HOSTS)).select("url"), URL_RULES)
+
+
 def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether rules and compression bands keep it."""
     return quality_rules.judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
@@ -71,3 +94,35 @@ def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus written as flat token files and read back: each document's place, length and checksum."""
     manifest = token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return token_files.read_token_files(manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 16 strongest principal components, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has too many; counts of a data folder are kept for its next run."""
+    cache = f"{checkpoint_dir(spark)}/riskforge/token_counts/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()}"
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), cache)
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Per document, the number of periodic runs, the one with most repetitions, and checksums of all and of the collapsed text.
+
+    Of runs that repeat equally often, the first counts, and then the one with the shorter period.
+    """
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda a, r: F.when(r["length"] * a["period"] > a["length"] * r["period"], r).otherwise(a))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), best.alias("best"), listed.alias("listed"), "collapsed").select(
+        "doc_id",
+        "n_runs",
+        F.col("best.start").alias("start"),
+        F.col("best.length").alias("length"),
+        F.col("best.period").alias("period"),
+        F.floor(F.lit(1000) * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join("listed", ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

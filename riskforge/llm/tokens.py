@@ -2,7 +2,8 @@
 
 Both kinds of vocabulary here split a text at white space before they merge anything, so a text's ids are those
 of its pieces in order. Each Python worker keeps the pieces it has met, up to ``PIECES``, for all its tasks; later
-pieces are encoded each time.
+pieces are encoded each time. A text that spells out a special token, such as an end-of-text mark, goes through the
+tokenizer as a whole, so its ids are always those of a plain ``encode`` without added special tokens.
 """
 
 from __future__ import annotations
@@ -31,25 +32,32 @@ class TextEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.size = self.tokenizer.get_vocab_size()
         self.drops_space = not self._ids("\n")
         self.lowers = self._ids("A") == self._ids("a")
+        marks = (t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = [m.lower() if self.lowers else m for m in marks]
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _plain(self, text: bytes) -> bytes:
+        return b"".join(i.to_bytes(4, "little") for i in self._ids(text.decode()))
+
     def __missing__(self, piece: bytes) -> bytes:
         if len(piece) > 2 and piece[-1] in b".," and piece[-2:-1].isalpha():
             return self[piece[:-1]] + self[piece[-1:]]
-        ids = b"".join(i.to_bytes(4, "little") for i in self._ids(piece.decode()))
+        ids = self._plain(piece)
         if len(self) < PIECES:
             self[piece] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:
+        lowered = text.lower() if self.lowers else text
+        if any(mark in lowered for mark in self.marks):
+            return self._plain(text)
         if self.drops_space:
-            pieces = (text.lower() if self.lowers else text).split()
+            pieces = lowered.split()
         elif any(map(text.__contains__, _UNUSUAL_SPACE)) and _JOINED_SPACE.search(text):
             pieces = [text] if len(text) < 1000 else _safe_parts(text)
         else:
