@@ -7,7 +7,6 @@ labelled documents. Scoring reads whole texts, cut into segments that run throug
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +19,9 @@ from riskforge.llm.words import spans, text_bytes
 
 UNDETERMINED = "und"
 SEGMENT = 64
-SCORED_BYTES = 500_000
+SCORED_BYTES = 250_000
 SPARE = 1.2
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = r"\p{L}"
 _PAD = 32
 
 
@@ -120,7 +119,7 @@ def training_windows(labelled: DataFrame, text: str, label: str, per_label: int)
     each label's different texts and a second takes the share that is needed, whatever the number of labels. Only
     the windows reach the driver: a bounded number of bytes for each label.
     """
-    usable = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    usable = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(_LETTER))
     windows = usable.select(
         F.col(label).alias("label"),
         F.xxhash64(text).alias("pick"),
@@ -181,24 +180,24 @@ def identify(docs: DataFrame, tagger: ByteTagger | None, text: str = "text", pre
     kept = docs.drop(prediction, score)
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(tagger)
+    schema = with_fields(kept, f"{prediction} string, {score} double")
 
     def label(batches):
         for batch in batches:
-            column = batch.column(batch.schema.get_field_index(text))
-            texts = column.to_pylist()
+            column, known = batch.column(batch.schema.get_field_index(text)), batch.column(batch.num_columns - 1).to_pylist()
             names, scores = [], []
             if model.value is not None:
                 for probabilities in document_probabilities(model.value, column):
                     names += [model.value.labels[k] for k in probabilities.argmax(axis=1)]
                     scores += probabilities.max(axis=1).tolist()
-            known = [model.value is not None and t is not None and _LETTER.search(t) is not None for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [
-                    *batch.columns,
+                    *batch.columns[:-1],
                     pa.array([names[i] if ok else UNDETERMINED for i, ok in enumerate(known)], pa.string()),
                     pa.array([min(1.0, scores[i]) if ok else 0.0 for i, ok in enumerate(known)], pa.float64()),
                 ],
-                [*batch.schema.names, prediction, score],
+                schema.fieldNames(),
             )
 
-    return kept.mapInArrow(label, with_fields(kept, f"{prediction} string, {score} double"))
+    letters = F.coalesce(F.col(text).rlike(_LETTER), F.lit(False)) & F.lit(tagger is not None)
+    return kept.select("*", letters).mapInArrow(label, schema)

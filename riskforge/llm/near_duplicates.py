@@ -146,12 +146,12 @@ def proven_links(docs: DataFrame, members: DataFrame, text: str, key: str, words
 
 
 def _similar(sets: list[np.ndarray], marks: np.ndarray, percent: int, agreeing: int) -> list[tuple[int, int]]:
-    """Spanning links between sets whose intersection is at least ``percent`` of their union."""
+    """Spanning links between sets whose intersection is at least ``percent`` of their union; empties ``sets``."""
     sizes = np.array([len(s) for s in sets])
-    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1] if sets else np.empty(0, int)
-    ends = np.cumsum(sizes)
-    own = [numbers[e - n : e] for e, n in zip(ends, sizes)]
-    present = np.zeros(len(numbers) + 1, dtype=bool)
+    distinct = np.unique(np.concatenate(sets)) if sets else np.empty(0, np.uint64)
+    own = [np.searchsorted(distinct, s).astype(np.int32) for s in sets]
+    sets.clear()
+    present = np.zeros(len(distinct), dtype=bool)
 
     def alike(i: int, rows: np.ndarray) -> np.ndarray:
         near = (100 * np.minimum(sizes[rows], sizes[i]) >= percent * np.maximum(sizes[rows], sizes[i])) & (
@@ -164,7 +164,7 @@ def _similar(sets: list[np.ndarray], marks: np.ndarray, percent: int, agreeing:
         present[own[i]] = False
         return near
 
-    return spanning_links(len(sets), alike)
+    return spanning_links(len(own), alike)
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5, percent: int = 80) -> DataFrame:

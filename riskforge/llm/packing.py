@@ -22,6 +22,7 @@ from riskforge.llm.tokens import encoder
 WINDOW = 2048
 STEP = 16
 LOT_PIECES = 6000
+SENT_PIECES = 1000
 
 PACKED_FIELDS = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -136,8 +137,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", key: str
             rest.clear()
 
         def packed() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-            rows.clear()
+            out = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[-SENT_PIECES:]), schema)], schema=schema)
+            del rows[-SENT_PIECES:]
             return out
 
         for batch in batches:
@@ -152,10 +153,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", key: str
                     rest.append((doc, full, ids[4 * full :], total))
                 if len(rest) >= LOT_PIECES:
                     place_rest()
-                if len(rows) >= LOT_PIECES:
+                while len(rows) >= SENT_PIECES:
                     yield packed()
         place_rest()
-        if rows:
+        while rows:
             yield packed()
 
     return docs.select(key, text).mapInArrow(pack, PACKED_FIELDS)

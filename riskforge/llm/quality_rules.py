@@ -31,21 +31,23 @@ class Band(NamedTuple):
     high: float
 
 
-# What running prose of each length reaches, with a margin of about 5 %. Base64 stays below from some 250 bytes on.
+# The lower ends lie below prose and above base64, which stays under them from some 250 bytes on. The upper ends lie 4 to
+# 7 % above the highest ratio of good running prose: measured 1.74 below 400 bytes, 1.87 below 700, 1.97 below 1000, 2.15
+# below 2000, 2.28 below 5000, 2.36 below 10,000 and 2.48 below 50,000. Longer prose gains little more.
 BANDS = (
     Band(150, 0.0, 1.7),
-    Band(200, 1.0, 1.9),
-    Band(250, 1.08, 2.0),
-    Band(300, 1.13, 2.1),
-    Band(400, 1.17, 2.2),
-    Band(500, 1.23, 2.3),
-    Band(700, 1.3, 2.4),
-    Band(1000, 1.38, 2.5),
-    Band(2000, 1.42, 2.8),
-    Band(5000, 1.6, 3.0),
-    Band(10_000, 1.75, 3.4),
-    Band(50_000, 1.9, 3.5),
-    Band(float("inf"), 2.2, 4.0),
+    Band(200, 1.0, 1.85),
+    Band(250, 1.08, 1.85),
+    Band(300, 1.13, 1.85),
+    Band(400, 1.17, 1.85),
+    Band(500, 1.23, 1.95),
+    Band(700, 1.3, 1.97),
+    Band(1000, 1.38, 2.07),
+    Band(2000, 1.42, 2.25),
+    Band(5000, 1.6, 2.38),
+    Band(10_000, 1.75, 2.45),
+    Band(50_000, 1.9, 2.57),
+    Band(float("inf"), 2.2, 3.0),
 )
 CHUNK = 4096
 FAILED_CHUNKS = 0.25

@@ -67,7 +67,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, text: str = "text", key:
 def read_token_files(manifest: DataFrame, key: str = "doc_id") -> DataFrame:
     """Reads every document back: its key, the number of ids before it in the whole corpus, its ids and their count.
 
-    Local files are memory-mapped. Ids come as unsigned little-endian 32-bit integers.
+    Each file is read by a task of its own. Local files are memory-mapped. Ids come as unsigned little-endian 32-bit integers.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,5 +95,5 @@ def read_token_files(manifest: DataFrame, key: str = "doc_id") -> DataFrame:
                     )
                     low = high
 
-    spread = manifest.select("file", "id_bytes", "tokens_before").repartition("file")
+    spread = manifest.select("file", "id_bytes", "tokens_before").repartition(max(1, manifest.count()))
     return spread.mapInArrow(read, f"{key} bigint, start bigint, n_tokens bigint, ids binary")

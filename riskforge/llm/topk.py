@@ -18,10 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskforge.llm.staging import staged
+
 BINS = 256
 QUERY_BLOCK = 4096
 _TILE = 4_000_000
-_LIMIT = 2.0**27
+# The largest double that converts to a 64-bit integer, and half the range of scores.
+_LIMIT = 2.0**63 - 1024
+_HALF = np.uint64(2**63)
 
 
 def scaled_vectors(table: DataFrame, vector: str, key: str, scale: int = 256) -> DataFrame:
@@ -43,6 +47,17 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole-numbered rows; one that doesn't fit 64 bits becomes the nearest that does."""
+    about = queries @ vectors.T
+    if np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * max(1, queries.shape[1]) < 2**53:
+        return about.astype(np.int64)
+    exact = queries.astype(np.int64) @ vectors.astype(np.int64).T
+    # Integer products wrap around at 64 bits, which turns the sign of those that are just too large.
+    outside = (np.abs(about) >= 1.5 * 2.0**63) | ((np.abs(about) > 2.0**62) & ((about < 0) != (exact < 0)))
+    return np.where(outside, np.where(about < 0, -(2**63) + 1, 2**63 - 1), exact)
+
+
 def _scores(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Tiles of scores (query, candidate), the candidates' ids, and which scores count: not a query with itself."""
     for batch in batches:
@@ -50,9 +65,12 @@ def _scores(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndar
         for at in range(0, batch.num_rows, rows):
             part = batch.slice(at, rows)
             vectors, own = _matrix(part.column(1), queries.shape[1]), part.column(0).to_numpy()
-            exact = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * max(1, queries.shape[1]) < 2**53
-            kind = np.float64 if exact else np.int64
-            yield (queries.astype(kind) @ vectors.astype(kind).T).astype(np.int64), own, ids[:, None] != own
+            yield inner_products(queries, vectors), own, ids[:, None] != own
+
+
+def _rising(scores: np.ndarray) -> np.ndarray:
+    """Scores as unsigned integers in the same order."""
+    return scores.view(np.uint64) + _HALF
 
 
 def _search_block(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
@@ -60,8 +78,9 @@ def _search_block(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: i
     context = vectors.sparkSession.sparkContext
     sent = context.broadcast((ids, queries))
     reach = float(np.abs(queries).sum(axis=1).max(initial=0)) * (vectors.agg(F.max(F.array_max(F.transform("x", F.abs)))).first()[0] or 0)
-    shift = int(2 * reach + 2).bit_length()
-    low, above = np.full(len(ids), -int(reach) - 1, dtype=np.int64), np.zeros(len(ids), dtype=np.int64)
+    reach = min(2**63 - 1, int(1.001 * reach) + 1)
+    shift = (2 * reach + 1).bit_length()
+    low, above = np.full(len(ids), 2**63 - reach, dtype=np.uint64), np.zeros(len(ids), dtype=np.int64)
     while shift > 0:
         split = min(shift, BINS.bit_length() - 1)
         shift -= split
@@ -71,9 +90,10 @@ def _search_block(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: i
             (ids, queries), (low, above, shift, bins) = sent.value, bounds.value
             total = np.zeros((len(ids), BINS), dtype=np.int64)
             for scores, _, counts in _scores(batches, ids, queries):
-                place = (scores - low[:, None]) >> shift
-                counts &= (place >= 0) & (place < bins)
-                place += np.arange(len(ids))[:, None] * BINS
+                scores = _rising(scores)
+                place = (scores - low[:, None]) >> np.uint64(shift)
+                counts &= (scores >= low[:, None]) & (place < bins)
+                place = place.astype(np.int64) + np.arange(len(ids))[:, None] * BINS
                 total += np.bincount(place[counts], minlength=total.size).reshape(total.shape)
             query, place = np.nonzero((total > 0) & (_better(total) < (k - above)[:, None]))
             yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(place), pa.array(total[query, place])], ["query", "bin", "n"])
@@ -85,14 +105,14 @@ def _search_block(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: i
         better = _better(total)
         inside = (total > 0) & (better < (k - above)[:, None])
         kth = np.where(inside.any(axis=1), inside.argmax(axis=1), 0)
-        low = low + (kth << shift)
+        low = low + (kth.astype(np.uint64) << np.uint64(shift))
         above = above + np.where(inside.any(axis=1), better[np.arange(len(ids)), kth], 0)
     bounds = context.broadcast((low, above))
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (ids, queries), (low, above) = sent.value, bounds.value
         for scores, own, counts in _scores(batches, ids, queries):
-            query, row = np.nonzero(counts & (scores >= low[:, None]))
+            query, row = np.nonzero(counts & (_rising(scores) >= low[:, None]))
             value, found = scores[query, row], own[row]
             order = np.lexsort((found, -value, query))
             query, value, found = query[order], value[order], found[order]
@@ -112,7 +132,8 @@ def top_k(table: DataFrame, is_query: Column, k: int = 5, vector: str = "embeddi
     """The ``k`` rows with the highest inner product for every row that ``is_query`` marks, its own key excepted.
 
     Returns query_id, rank (from 1), vec_id and score, with ties to the smaller vec_id; fewer than ``k`` if there are
-    no more candidates. Vectors that are null or hold null or non-finite components take no part. A shorter vector
+    no more candidates. Scores are exact as long as their terms fit 64 bits; beyond that they count as the largest or
+    smallest 64-bit score. Vectors that are null or hold null or non-finite components take no part. A shorter vector
     counts as filled up with zeros. Rows that repeat a key are separate candidates; as queries they count once.
     """
     vectors = scaled_vectors(table, vector, key, scale)
@@ -124,7 +145,7 @@ def top_k(table: DataFrame, is_query: Column, k: int = 5, vector: str = "embeddi
         width = max((len(r.x) for r in rows), default=0)
         matrix = np.array([r.x + [0.0] * (width - len(r.x)) for r in rows]).reshape(len(rows), width)
         if rows:
-            found.append(_search_block(vectors, np.array([r.id for r in rows]), matrix, k))
+            found.append(staged(_search_block(vectors, np.array([r.id for r in rows]), matrix, k), "best_of_block"))
     if not found:
         return table.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -41,8 +41,9 @@ def url_path(url: Column) -> Column:
 
 
 def canonical_url(url: Column) -> Column:
-    """Host without ``www.`` and path without closing slashes: the same for all spellings of one page."""
-    return F.concat(F.regexp_replace(url_host(url), r"\Awww\.", ""), F.regexp_replace(url_path(url), r"/+\z", ""))
+    """Host without ``www.``, path without closing slashes, and the query string if any: one key for all spellings of a page."""
+    query = F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^?#]*(\?[^#]+)", 1), F.lit(""))
+    return F.concat(F.regexp_replace(url_host(url), r"\Awww\.", ""), F.regexp_replace(url_path(url), r"/+\z", ""), query)
 
 
 def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:

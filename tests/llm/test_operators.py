@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from riskforge.llm import language, line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, token_files, topk
+from riskforge.llm import language, line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, token_files, topk, url_filter
 from riskforge.llm.tokens import TextEncoder, tokenizer_file
 from riskforge.llm.url_filter import Rule, judge_urls
 from tests.llm.conftest import prose, split_words
@@ -29,15 +29,41 @@ def test_top_k_matches_brute_force(spark):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
         assert [got.pop((q, k + 1)) for k in range(5)] == [(i, -s) for s, i in best]
     assert not got
+    twice = table.where("vec_id < 30").unionByName(table.where("vec_id in (10, 11)"))
+    pairs = Counter((r.query_id, r.vec_id) for r in topk.top_k(twice, F.col("vec_id") == 10, k=40).collect())
+    assert pairs == Counter({(10, i): 2 if i == 11 else 1 for i in range(30) if i != 10})
     few = table.where("vec_id < 3")
     assert topk.top_k(few, F.col("vec_id") == 0).count() == 2
     assert topk.top_k(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_top_k_is_exact_up_to_64_bits(spark):
+    vectors = {0: [1.0, 0.0], 1: [600_000.0, 0.0], 2: [700_000.0, 0.0], 3: [700_000.0 + 1 / 256, 1.0], 4: [-3e13, 5.0], 5: [1e300, 0.0], 6: [2.0**54, 0.0]}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id bigint, embedding array<double>")
+    got = [(r.vec_id, r.score) for r in topk.top_k(table, F.col("vec_id") == 0, k=9).collect()]
+    top = 2**63 - 1
+    assert got == [(5, top), (6, top), (3, 700_000 * 65536 + 256), (2, 700_000 * 65536), (1, 600_000 * 65536), (4, -30_000_000_000_000 * 65536)]
+    large = np.array([[2.0**40 + 1, 3.0], [-(2.0**31), 7.0]])
+    assert topk.inner_products(large[1:], large).tolist() == [[1 - 2**63, 2**62 + 49]]
+
+
+def test_url_filter_removes_false_positives(spark, monkeypatch):
+    """With one bit per URL the filter lets most pages pass, so the exact join has to sort them out."""
+    monkeypatch.setattr(url_filter, "BITS_SET", 1)
+    monkeypatch.setattr(url_filter, "BITS_PER_URL", 1)
+    urls = [f"https://{'www.' * (k % 2)}shop{k % 50}.com/item{'/' * (k % 3)}?id={k}" for k in range(4000)] + ["http://x.com/" + "long/" * 20_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    listed = pages.where("page_id % 4 = 0").select(F.regexp_replace("url", "^https", "http").alias("url"))
+    blocked = {r.page_id for r in judge_urls(pages, listed, []).where("verdict = 'block'").collect()}
+    assert blocked == {k for k in range(4001) if k % 4 == 0}
+    tied = [Rule("allow", "a.com", "/b"), Rule("block", "com", "/b/cc")]
+    assert judge_urls(spark.createDataFrame([(1, "http://a.com/b/cc")], "page_id bigint, url string"), listed, tied).first().rule == "com/b/cc"
+
+
 def test_url_verdicts(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/")]
     cases = {
-        1: ("https://WWW.Shop.com/Buy/?x=1#y", ("www.shop.com", "/Buy/", None, "block")),
+        1: ("https://WWW.Shop.com/Buy/#y", ("www.shop.com", "/Buy/", None, "block")),
         2: ("http://shop.com/Buyer", ("shop.com", "/Buyer", None, "allow")),
         3: ("http://a.example.org/es/1", ("a.example.org", "/es/1", "example.org/es/", "block")),
         4: ("http://badexample.org/es/1", ("badexample.org", "/es/1", "org/", "allow")),
@@ -167,6 +193,25 @@ def test_boilerplate_lines_go_but_content_stays(spark, no_docs):
     assert line_dedup.drop_boilerplate(no_docs).count() == 0
 
 
+def test_boilerplate_matches_brute_force(spark):
+    rng = np.random.default_rng(9)
+    common = ["Home", "About us", "All rights reserved here", "Call now", "This site is run by the town and its people"]
+    rows = []
+    for k in range(400):
+        lines = [prose(k, 4)] + [line for i, line in enumerate(common) if rng.random() < [0.3, 0.02, 0.01, 0.005, 0.02][i]]
+        rows.append((k % 390, "\n".join(rng.permutation(lines).tolist()), ["a", "b", None][k % 17 % 3], "clash"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, line string")
+    want = Counter()
+    for doc_id, text, site, _ in rows:
+        pages = {t for _, t, s, _ in rows if s == site}
+        held = Counter(line for page in pages for line in set(page.split("\n")))
+        drop = {line for line, n in held.items() if n >= 5 and n * min(5, len(line.split())) ** 3 > 0.1 * len(pages)}
+        left = [line for line in text.split("\n") if line not in drop]
+        want[doc_id, "\n".join(left) if left else text, site, "clash"] += 1
+    assert Counter(tuple(r) for r in line_dedup.drop_boilerplate(docs).collect()) == want
+    assert sum(n for row, n in want.items()) == 400 and set(want) != {tuple(r) for r in rows}
+
+
 def test_rare_licence_lines_go_from_a_large_site(spark):
     licence, rights = "This text may be copied under the terms of the public licence.", "All rights reserved."
     notes = {0: licence, 1: rights} | dict.fromkeys(range(2, 7), "Thanks.")
