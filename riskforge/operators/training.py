@@ -12,8 +12,6 @@ model parameters and metrics reach the driver.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -25,7 +23,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskforge.operators import splits as sp
@@ -149,11 +147,11 @@ def forest_grid_points() -> list[dict]:
 
 
 def tune_forest(
-    train_vectors: DataFrame, parallelism: int | None = None, seed: int = 42
+    train_vectors: DataFrame, points: list[dict] | None = None, parallelism: int | None = None, seed: int = 42
 ) -> tuple[RandomForestClassificationModel, list[dict]]:
     """Five-fold cross-validated grid search on ROC-AUC over assembled training rows.
 
-    ``train_vectors`` holds ``features``, ``label``, ``weight`` and ``fold``.
+    ``train_vectors`` holds ``features``, ``label``, ``weight`` and ``fold``; ``points`` defaults to the full grid.
     The best point is refitted on all of them. Fits run ``parallelism`` at a
     time from driver threads (default: the cluster's default parallelism,
     at most 8). Ties in mean fold score go to the earliest grid point.
@@ -162,7 +160,7 @@ def tune_forest(
     if parallelism is None:
         parallelism = max(1, min(8, train_vectors.sparkSession.sparkContext.defaultParallelism))
     rf = random_forest(seed=seed)
-    points = forest_grid_points()
+    points = points or forest_grid_points()
     maps = [
         {
             rf.numTrees: p["num_trees"],
@@ -186,11 +184,3 @@ def tune_forest(
     fitted = cv.fit(train_vectors)
     scored = [dict(p, cv_roc_auc=float(m)) for p, m in zip(points, fitted.avgMetrics)]
     return fitted.bestModel, scored
-
-
-def record_run(spark: SparkSession, path: str, name: str, params: dict, metrics: dict) -> None:
-    """Stores one training run's parameters and metrics as a one-row table."""
-    spark.createDataFrame(
-        [(name, json.dumps(params, sort_keys=True), json.dumps(metrics, sort_keys=True))],
-        "model string, params string, metrics string",
-    ).write.parquet(f"{path}/{name}")

@@ -69,7 +69,7 @@ def build_customer_features(spark: SparkSession, data_dir: str, out_dir: str | N
     model, table = fit_feature_pipeline(read_txn_log(spark, data_dir), f"{base}/staging")
     write_features(model, table, base)
     features = spark.read.parquet(f"{base}/features")
-    publish(spark, data_dir, {"unscaled_customer_features": _about(features, f"{base}/features")}, out_dir)
+    publish(spark, data_dir, {"unscaled_customer_features": _about(features, f"{base}/features")})
     return features
 
 
@@ -79,7 +79,7 @@ def build_scaled_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     model, table = fit_feature_pipeline(read_txn_log(spark, data_dir), f"{base}/staging", scale=True)
     write_features(model, table, base)
     features = spark.read.parquet(f"{base}/features")
-    publish(spark, data_dir, {FEATURES: _about(features, f"{base}/features")}, out_dir)
+    publish(spark, data_dir, {FEATURES: _about(features, f"{base}/features")})
     return features
 
 
@@ -119,7 +119,7 @@ def label_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     write_headed_csv(target, f"{base}/labelled_csv")
     summary.write.parquet(f"{base}/cluster_summary")
     outputs = {FEATURES: _about(features, f"{base}/scaled/features"), LABELLED: _about(target, f"{base}/labelled")}
-    publish(spark, data_dir, outputs, out_dir)
+    publish(spark, data_dir, outputs)
     return clustered.select(KEY, "cluster", LABEL)
 
 

@@ -13,11 +13,13 @@ from riskforge.operators import evaluation as ev
 from riskforge.operators import splits as sp
 from riskforge.operators import training as tr
 from riskforge.operators.scoring import bundle_pipeline, load_bundle, save_bundle
+from riskforge.sources.run_log import RUN_METRICS, record_runs
 from riskforge.sources.tables import KEY, LABEL, feature_columns, read_table
 from riskforge.sources.workspace import current_location, new_output_dir, publish
 
 BUNDLE = "random_forest_model"
 
+SEED = 42
 METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
 
@@ -26,6 +28,7 @@ class TrainingRun:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = "training"):
         self.spark = spark
+        self.job, self.data_dir = name, data_dir
         self.base = new_output_dir(spark, name, out_dir)
         labeled = read_table(spark, data_dir, "labeled_customers")
         self.features = feature_columns(labeled)
@@ -42,25 +45,23 @@ class TrainingRun:
     def fit_logistic(self) -> PipelineModel:
         total_weight = self.train.agg(F.sum("weight")).first()[0]
         model = tr.logistic_regression(total_weight).fit(self.train_vectors)
-        return self._keep("logistic_regression", model, {"C": 1.0, "max_iter": 1000, "class_weight": "balanced"})
+        return self._keep("logistic_regression", model, {"max_iter": 1000, "class_weight": "balanced"})
 
     def fit_forest(self) -> PipelineModel:
         model = tr.random_forest().fit(self.train_vectors)
-        return self._keep(
-            "random_forest", model, {"n_estimators": 100, "max_depth": None, "max_features": "sqrt", "class_weight": "balanced"}
-        )
+        return self._keep("random_forest", model, {"num_trees": 100, "class_weight": "balanced"})
 
-    def fit_tuned_forest(self) -> tuple[PipelineModel, list[dict]]:
-        model, grid = tr.tune_forest(self.train_vectors)
+    def fit_tuned_forest(self, points: list[dict] | None = None) -> tuple[PipelineModel, list[dict]]:
+        model, grid = tr.tune_forest(self.train_vectors, points)
         best = max(enumerate(grid), key=lambda ig: (ig[1]["cv_roc_auc"], -ig[0]))[1]
         self.spark.createDataFrame(grid, "num_trees int, max_depth int, min_split int, min_leaf int, cv_roc_auc double").write.parquet(
             f"{self.base}/grid"
         )
-        return self._keep("random_forest_tuned", model, dict(best)), grid
+        return self._keep("random_forest_tuned", model, {**best, "class_weight": "balanced"}), grid
 
     def fit_boosted(self) -> PipelineModel:
         model = tr.boosted_trees().fit(self.train_vectors)
-        return self._keep("xgboost", model, {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 5})
+        return self._keep("xgboost", model, {"num_trees": 100, "learning_rate": 0.1, "max_depth": 5})
 
     def release(self) -> None:
         """Frees the persisted training vectors once every model is fitted."""
@@ -83,10 +84,10 @@ class TrainingRun:
         preds.write.parquet(f"{self.base}/predictions")
         preds = self.spark.read.parquet(f"{self.base}/predictions")
         metrics = ev.classification_metrics(preds).join(ev.roc_auc(preds), "model")
-        rows = {r["model"]: r.asDict() for r in metrics.collect()}
-        for name, row in rows.items():
-            tr.record_run(self.spark, f"{self.base}/runs", name, self.params.get(name, {}), {m: row[m] for m in METRICS})
-        return metrics.select("model", *METRICS)
+        metrics = self.spark.createDataFrame(metrics.select("model", *METRICS).collect(), f"model string, {RUN_METRICS}")
+        runs = [{"seed": SEED, **self.params[r.model], **r.asDict()} for r in metrics.collect()]
+        record_runs(self.spark, self.job, self.data_dir, self.base, runs)
+        return metrics
 
 
 def _single(spark: SparkSession, data_dir: str, fit: str, name: str) -> DataFrame:
@@ -111,10 +112,10 @@ def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single(spark, data_dir, "fit_boosted", "train_boosted")
 
 
-def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_forest(spark: SparkSession, data_dir: str, grid: list[dict] | None = None) -> DataFrame:
     """Cross-validated grid search of the weighted forest; the chosen point and its hold-out ROC-AUC."""
     run = TrainingRun(spark, data_dir, name="tune_forest")
-    _, grid = run.fit_tuned_forest()
+    run.fit_tuned_forest(grid)
     run.release()
     best = run.params["random_forest_tuned"]
     auc = ev.roc_auc(run.predictions(["random_forest_tuned"])).first()["roc_auc"]
@@ -124,35 +125,37 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _train_all(spark: SparkSession, data_dir: str, name: str) -> TrainingRun:
+def _train_all(spark: SparkSession, data_dir: str, name: str, grid: list[dict] | None) -> TrainingRun:
     run = TrainingRun(spark, data_dir, name=name)
     run.fit_logistic()
     run.fit_forest()
-    run.fit_tuned_forest()
+    run.fit_tuned_forest(grid)
     run.fit_boosted()
     run.release()
     return run
 
 
-def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_holdout(spark: SparkSession, data_dir: str, grid: list[dict] | None = None) -> DataFrame:
     """Each trained model's class-1 probability and predicted class for every hold-out customer."""
-    run = _train_all(spark, data_dir, "predict_holdout")
+    run = _train_all(spark, data_dir, "predict_holdout", grid)
     path = f"{run.base}/predictions"
     run.predictions().write.parquet(path)
     return spark.read.parquet(path)
 
 
-def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_select(spark: SparkSession, data_dir: str, grid: list[dict] | None = None) -> DataFrame:
     """Four classifiers compared on rounded hold-out metrics; the best by unrounded ROC-AUC is flagged.
 
-    Also written with the run: each model's parameters and metrics, the
-    winner's confusion matrix from its own test predictions, and the label
-    share per split.
+    ``grid`` replaces the points of the forest search. Also written with the
+    run: each model's settings and metrics in the run log, the winner itself,
+    its confusion matrix from its own test predictions, and the label share
+    per split.
     """
-    run = _train_all(spark, data_dir, "train_and_select")
+    run = _train_all(spark, data_dir, "train_and_select", grid)
     metrics = run.evaluate()
     preds = spark.read.parquet(f"{run.base}/predictions")
     winner = ev.best_model(metrics.select("model", "roc_auc")).first()["model"]
+    run.models[winner].write().save(f"{run.base}/best_model")
     ev.confusion_counts(preds.where(F.col("model") == winner)).write.parquet(f"{run.base}/confusion_matrix")
     sp.label_distribution(run.table, by=["split"]).write.parquet(f"{run.base}/label_share")
     return metrics.select(
@@ -168,14 +171,18 @@ def fit_final_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return summary
 
 
+def fit_bundle(labeled: DataFrame) -> PipelineModel:
+    """The deployable forest with its imputation and scaling, fitted on all rows of a labelled table."""
+    weighted = sp.balanced_weights(labeled).withColumn("label", F.col(LABEL).cast("double"))
+    return bundle_pipeline(feature_columns(labeled)).fit(weighted)
+
+
 def fit_and_save_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, str]:
     """(one-row summary, bundle path)."""
     base = new_output_dir(spark, "bundle", out_dir)
     labeled = read_table(spark, data_dir, "labeled_customers")
     features = feature_columns(labeled)
-    weighted = sp.balanced_weights(labeled).withColumn("label", F.col(LABEL).cast("double"))
-    model = bundle_pipeline(features).fit(weighted)
-    save_bundle(model, f"{base}/model")
+    save_bundle(fit_bundle(labeled), f"{base}/model")
     bundle = load_bundle(f"{base}/model")
     scored = tr.class_one_probability(bundle, labeled, "bundle")
     summary = scored.agg(
@@ -183,7 +190,7 @@ def fit_and_save_bundle(spark: SparkSession, data_dir: str, out_dir: str | None
         F.lit(len(features)).cast("int").alias("n_features"),
         F.avg((F.col("predicted") == F.col(LABEL)).cast("double")).alias("training_accuracy"),
     )
-    publish(spark, data_dir, {BUNDLE: (f"{base}/model", labeled.count(), len(features))}, out_dir)
+    publish(spark, data_dir, {BUNDLE: (f"{base}/model", labeled.count(), len(features))})
     return summary, f"{base}/model"
 
 

@@ -50,11 +50,12 @@ def run_id() -> str:
 
 def new_output_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     """A fresh folder for one run's copy of ``name``."""
-    return f"{_root(spark, base)}/{name}/{run_id()}"
+    return f"{shared_dir(spark, name, base)}/{run_id()}"
 
 
-def _root(spark: SparkSession, base: str | None) -> str:
-    return (base or f"{checkpoint_dir(spark)}/riskforge").rstrip("/")
+def shared_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
+    """The folder ``name`` that all runs share."""
+    return f"{(base or f'{checkpoint_dir(spark)}/riskforge').rstrip('/')}/{name}"
 
 
 def publish(spark: SparkSession, data_dir: str, outputs: dict[str, tuple[str, int, int]], base: str | None = None) -> None:
@@ -64,13 +65,13 @@ def publish(spark: SparkSession, data_dir: str, outputs: dict[str, tuple[str, in
     """
     run = run_id()
     rows = [(run, data_dir.rstrip("/"), name, *about) for name, about in outputs.items()]
-    spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.mode("append").json(f"{_root(spark, base)}/published")
+    spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.mode("append").json(shared_dir(spark, "published", base))
 
 
 def current_outputs(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """The latest published copy of every output made from ``data_dir``."""
     try:
-        known = spark.read.schema(PUBLISHED).json(f"{_root(spark, base)}/published")
+        known = spark.read.schema(PUBLISHED).json(shared_dir(spark, "published", base))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
