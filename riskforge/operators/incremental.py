@@ -1,7 +1,7 @@
 """Incremental refresh of the customer features, landing batch by landing batch.
 
 The stored state is mergeable, so a refresh reads only the new rows and adds
-only their state, in one commit. State rows are in long form:
+only their state, one partition per landing batch. State rows are in long form:
 
 * kind 'customer': per customer, row count, count / sum / M2 of the amounts
   (M2 is the sum of squared deviations; any number of partial states combine
@@ -13,27 +13,28 @@ only their state, in one commit. State rows are in long form:
 Rows without a customer are kept as a group of their own, because the
 snapshot, the top categories and the channel set follow all rows. These, and
 with them recency and the product and channel columns, are derived when the
-table is read. Each refresh is committed under its last landing batch id,
-which is also where a restart resumes.
+table is read. As every batch has its own state, the features can be read as
+they stood after any batch, and a batch that is processed again replaces its
+own state only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskforge.functions.numeric import log1p_or_null
 from riskforge.functions.timestamps import whole_days_between
 from riskforge.operators.features import CHANNEL_PREFIX, PRODUCT_PREFIX
-from riskforge.sources.merge_on_read import MergeOnReadTable
 from riskforge.sources.tables import EVENT_TIME, KEY, transactions_for_features
 
 CUSTOMER, PRODUCT, CHANNEL = "customer", "product", "channel"
 GROUP = [KEY, "kind", "value"]
+BATCH = "batch_id"
 
 
 def batch_state(rows: DataFrame) -> DataFrame:
-    """The partial state of one increment of landed rows, in one pass."""
+    """The partial state of every landing batch in ``rows``, in one pass."""
 
     def entry(kind: str, value: Column, amount: Column, fraud: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.alias("value"), amount.alias("amount"), fraud.alias("fraud"))
@@ -44,10 +45,10 @@ def batch_state(rows: DataFrame) -> DataFrame:
         entry(PRODUCT, F.col("ProductCategory"), no_amount, no_fraud),
         entry(CHANNEL, F.col("ChannelId"), no_amount, no_fraud),
     )
-    long = transactions_for_features(rows).select(KEY, EVENT_TIME, F.inline(entries))
+    long = transactions_for_features(rows, keep=[BATCH]).select(BATCH, KEY, EVENT_TIME, F.inline(entries))
     return (
         long.where((F.col("kind") == CUSTOMER) | F.col("value").isNotNull())
-        .groupBy(*GROUP)
+        .groupBy(BATCH, *GROUP)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count("amount").alias("amt_n"),
@@ -76,16 +77,6 @@ def merge_state(rows: DataFrame) -> DataFrame:
     )
 
 
-def state_table(spark: SparkSession, state_dir: str) -> MergeOnReadTable:
-    """The state stored under ``state_dir``."""
-    return MergeOnReadTable(spark, state_dir, merge_state)
-
-
-def refresh(state: MergeOnReadTable, rows: DataFrame, last_batch: int) -> None:
-    """Commits one increment, whose last landing batch becomes the resume point."""
-    state.commit(batch_state(rows), last_batch)
-
-
 def _vocabulary(state: DataFrame, top_products: int) -> tuple[int | None, list[str], list[str]]:
     """Latest event time in microseconds, the most frequent products, and every channel."""
     values = state.groupBy("kind", "value").agg(F.sum("n").alias("n"), F.max("last_time").alias("last_time")).persist()
@@ -98,11 +89,9 @@ def _vocabulary(state: DataFrame, top_products: int) -> tuple[int | None, list[s
     return snapshot, [r["value"] for r in products], [r["value"] for r in channels]
 
 
-def features_from_state(table: MergeOnReadTable, top_products: int = 5) -> DataFrame:
-    """The unimputed customer features implied by the stored state."""
-    state = table.read()
-    if state is None:
-        raise FileNotFoundError("no committed feature state")
+def features_from_state(batches: DataFrame, top_products: int = 5) -> DataFrame:
+    """The unimputed customer features implied by the state of some landing batches."""
+    state = merge_state(batches)
     snapshot, products, channels = _vocabulary(state, top_products)
 
     def rows_of(kind: str, value: str | None = None) -> Column:

@@ -5,34 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.operators import incremental as inc
+from riskforge.operators.incremental import BATCH, batch_state, features_from_state
+from riskforge.sources.batches import read_batches, write_batches
 from riskforge.sources.tables import read_txn_log
 from riskforge.sources.workspace import new_output_dir
 
-# A backlog is worked off a week of hourly landing batches at a time; a feed that is kept current has one batch waiting.
-BATCHES_PER_COMMIT = 168
 
+def run_refresh(spark: SparkSession, log: DataFrame, state_dir: str) -> int | None:
+    """Stores the state of every landing batch from the first one that is missing on; returns the last batch.
 
-def run_refresh(spark: SparkSession, log: DataFrame, state_dir: str, batches_per_commit: int = BATCHES_PER_COMMIT) -> int | None:
-    """Processes the landing batches after the last committed one, up to ``batches_per_commit`` in each commit.
-
-    Returns the last batch id committed. The filter on ``batch_id`` reaches the
-    Parquet scan, so each commit reads only its own rows.
+    On a live feed that is the newest batch. A backlog is worked off in one job, which still stores each batch on its
+    own. Should a job be stopped while it stores many, those after the first missing one are simply stored again.
+    The filter on ``batch_id`` reaches the Parquet scan, so rows of older batches are not read.
     """
-    state = inc.state_table(spark, state_dir)
-    last = state.last_epoch()
-    pending = log if last is None else log.where(F.col("batch_id") > last)
-    start, newest = pending.agg(F.min("batch_id"), F.max("batch_id")).first()
-    while start is not None and start <= newest:
-        last = min(start + batches_per_commit - 1, newest)
-        inc.refresh(state, log.where(F.col("batch_id").between(start, last)), last)
-        start = last + 1
-    return last
-
-
-def current_features(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The feature table implied by the state committed under ``state_dir``."""
-    return inc.features_from_state(inc.state_table(spark, state_dir))
+    stored = read_batches(spark, state_dir)
+    known = log.select(BATCH).distinct()
+    pending = known if stored is None else known.join(stored.select(BATCH).distinct(), BATCH, "left_anti")
+    first = pending.agg(F.min(BATCH)).first()[0]
+    if first is not None:
+        # Each batch becomes one file, and a fixed number of tasks shares the batches.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        write_batches(batch_state(log.where(F.col(BATCH) >= first)).repartition(tasks, BATCH), state_dir, [BATCH])
+    return known.agg(F.max(BATCH)).first()[0]
+
+
+def current_features(spark: SparkSession, state_dir: str, batch: int | None = None) -> DataFrame:
+    """The feature table after landing batch ``batch``, or after the last one stored under ``state_dir``."""
+    stored = read_batches(spark, state_dir)
+    if stored is None:
+        raise FileNotFoundError(f"no feature state at {state_dir}")
+    return features_from_state(stored if batch is None else stored.where(F.col(BATCH) <= batch))
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

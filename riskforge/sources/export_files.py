@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from riskforge.functions.timestamps import parse_event_time
 
-# Split on commas that are followed by an even number of quotes, i.e. outside quoted fields. Possessive loops keep the
-# matcher's stack flat, however many quotes a line holds.
-CSV_FIELD_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# A field with the comma before it: commas count only outside quotes. Possessive loops read every character once and keep
+# the matcher's stack flat, however many quotes a line holds.
+CSV_FIELD = r',((?:[^",]++|"[^"]*+")*+)'
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # An export time: date, 'T' or one space, time, optional 'Z'; UTC either way.
@@ -48,7 +48,7 @@ REASONS = ["field_count", "bad_amount", "bad_value", "bad_fraud_flag", "bad_time
 
 
 def split_csv_line(line: Column) -> Column:
-    """Fields of one CSV line, unquoted; empty fields become NULL."""
+    """Fields of one CSV line, unquoted; empty fields become NULL. A line with an open quote has no fields."""
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -56,11 +56,12 @@ def split_csv_line(line: Column) -> Column:
         value = F.when(quoted, inner).otherwise(f)
         return F.when(value != "", value)
 
-    return F.transform(F.split(line, CSV_FIELD_SPLIT, -1), unquote)
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1)), unquote)
+    return F.when(F.length(F.translate(line, '"', "")) % 2 == F.length(line) % 2, fields)
 
 
 def _field(fields: Column, header: Column, name: str) -> Column:
-    return F.try_element_at(fields, F.array_position(header, F.lit(name)).cast("int"))
+    return F.get(fields, (F.array_position(header, F.lit(name)) - 1).cast("int"))
 
 
 def classify_export_lines(lines: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
 
     raw = {c: _field(F.col("_fields"), F.col("_header"), c) for c in OUTPUT_COLUMNS}
     checks = {
-        "field_count": F.col("_header").isNull() | (F.size("_fields") != F.size("_header")),
+        "field_count": F.col("_header").isNull() | F.col("_fields").isNull() | (F.size("_fields") != F.size("_header")),
         "bad_amount": raw["Amount"].isNotNull() & ~raw["Amount"].rlike(DECIMAL_PATTERN),
         "bad_value": raw["Value"].isNotNull() & ~raw["Value"].rlike(DECIMAL_PATTERN),
         "bad_fraud_flag": raw["FraudResult"].isNotNull() & ~raw["FraudResult"].isin("0", "1"),

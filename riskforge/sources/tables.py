@@ -99,13 +99,14 @@ def with_event_time(df: DataFrame, text_col: str = "TransactionStartTime") -> Da
     return df.withColumn(EVENT_TIME, F.col(text_col).cast(TimestampType()))
 
 
-def transactions_for_features(df: DataFrame) -> DataFrame:
-    """The columns the customer features need, with event time parsed and NaN amounts missing.
+def transactions_for_features(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``keep`` and the columns the customer features need, with event time parsed and NaN amounts missing.
 
     Selecting early lets the Parquet scan read only these columns.
     """
     out = with_event_time(df) if EVENT_TIME not in df.columns else df
     return out.select(
+        *(keep or []),
         KEY,
         EVENT_TIME,
         nan_to_null("Amount").alias("Amount"),

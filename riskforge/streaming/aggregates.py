@@ -2,10 +2,9 @@
 
 Both use Spark's state store: a streaming ``groupBy`` holds each group's
 running aggregate, checkpointed with the query, and emits the groups a
-micro-batch changed (update mode). Those rows are committed as a delta of
-a keyed table under the micro-batch's epoch, and a read keeps the latest
-row per key; a replay is skipped, and a restart neither loses nor double
-counts rows.
+micro-batch changed (update mode). Those rows are stored as the partition of
+that micro-batch, and a read keeps the row written last per key; a replayed
+micro-batch replaces itself, so a restart neither loses nor double counts rows.
 """
 
 from __future__ import annotations
@@ -15,21 +14,24 @@ from pyspark.sql import functions as F
 
 from riskforge.functions.timestamps import utc_date
 from riskforge.operators.features import block_aggregations, finish_blocks
+from riskforge.sources.batches import latest_rows, read_batches, write_stream_batch
 from riskforge.sources.tables import EVENT_TIME, KEY, transactions_for_features
-from riskforge.sources.merge_on_read import MergeOnReadTable, latest_by_commit
 from riskforge.streaming.sources import LANDED_SCHEMA, landing_stream, query_id, run_to_end
 
 BLOCKS = ("rfm", "fraud")
 
 
-def _table(spark: SparkSession, table_dir: str, keys: list[str]) -> MergeOnReadTable:
-    return MergeOnReadTable(spark, table_dir, latest_by_commit(keys))
+def _stored(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
+    batches = read_batches(spark, table_dir)
+    if batches is None:
+        raise FileNotFoundError(f"no stored aggregates at {table_dir}")
+    return latest_rows(batches, keys)
 
 
-def _start_upsert_stream(aggregated: DataFrame, table: MergeOnReadTable, checkpoint_dir: str) -> None:
+def _run_upsert_stream(aggregated: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
     query = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, epoch: table.commit(rows, epoch, query_id(table.spark, checkpoint_dir)))
+        .foreachBatch(lambda rows, epoch: write_stream_batch(rows, table_dir, query_id(rows.sparkSession, checkpoint_dir), epoch))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -47,14 +49,12 @@ def run_customer_stream(
     """
     tx = transactions_for_features(landing_stream(spark, landing_dir, LANDED_SCHEMA, max_files_per_trigger))
     aggregated = tx.groupBy(KEY).agg(*block_aggregations(BLOCKS))
-    _start_upsert_stream(aggregated, _table(spark, table_dir, [KEY]), checkpoint_dir)
+    _run_upsert_stream(aggregated, table_dir, checkpoint_dir)
 
 
 def customer_measures(spark: SparkSession, table_dir: str) -> DataFrame:
     """RFM and fraud features per customer, with recency against the whole stream's snapshot."""
-    stored = _table(spark, table_dir, [KEY]).read()
-    if stored is None:
-        raise FileNotFoundError(f"no committed customer aggregates at {table_dir}")
+    stored = _stored(spark, table_dir, [KEY])
     snapshot = stored.agg(F.unix_micros(F.max("_last_time"))).first()[0]
     return finish_blocks(stored.where(F.col(KEY).isNotNull()), snapshot, BLOCKS)
 
@@ -66,11 +66,8 @@ def run_daily_volume_stream(
     tx = landing_stream(spark, landing_dir, LANDED_SCHEMA, max_files_per_trigger)
     timed = transactions_for_features(tx).select(EVENT_TIME).where(F.col(EVENT_TIME).isNotNull())
     counts = timed.groupBy(utc_date(EVENT_TIME).alias("date")).agg(F.count(F.lit(1)).alias("rows"))
-    _start_upsert_stream(counts, _table(spark, table_dir, ["date"]), checkpoint_dir)
+    _run_upsert_stream(counts, table_dir, checkpoint_dir)
 
 
 def daily_volume_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    stored = _table(spark, table_dir, ["date"]).read()
-    if stored is None:
-        raise FileNotFoundError(f"no committed daily volume at {table_dir}")
-    return stored.select("date", "rows")
+    return _stored(spark, table_dir, ["date"]).select("date", "rows")

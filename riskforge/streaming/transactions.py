@@ -1,14 +1,12 @@
 """Streaming upsert of the landed feed into the clean transaction table.
 
 Every micro-batch is reduced to one row per transaction (its latest version
-in the batch and the set of versions seen) and committed, under the
-micro-batch's epoch, as a delta of the keyed table; a batch replayed after
-a crash is skipped. Reading the table merges base and deltas by key: the
-row with the latest ``ingest_ts`` wins and the seen versions are united, so
-re-deliveries and exact copies change nothing and corrections win. Late
-rows are merged whenever they arrive; nothing is dropped for lateness.
-Each commit writes only its own batch; compaction folds deltas into a new
-base every few commits.
+in the batch and the set of versions seen) and stored as a partition of its
+own, which a replay after a crash replaces. Reading the table merges the
+partitions by key: the row with the latest ``ingest_ts`` wins and the seen
+versions are united, so re-deliveries and exact copies change nothing and
+corrections win. Late rows are merged whenever they arrive; nothing is
+dropped for lateness.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskforge.operators.cleaning import CLEAN_COLUMNS, staged_landing
-from riskforge.sources.merge_on_read import MergeOnReadTable
+from riskforge.sources.batches import read_batches, write_stream_batch
 from riskforge.streaming.sources import LANDED_SCHEMA, landing_stream, query_id, run_to_end
 
 KEY = "TransactionId"
@@ -43,23 +41,18 @@ def merge_versions(rows: DataFrame) -> DataFrame:
     return merged.select(KEY, *[F.col(f"_latest.{c}").alias(c) for c in _PAYLOAD + [VERSION]], "_seen")
 
 
-def clean_log_table(spark: SparkSession, table_dir: str) -> MergeOnReadTable:
-    return MergeOnReadTable(spark, table_dir, merge_versions)
-
-
-def upsert_batch(table: MergeOnReadTable, rows: DataFrame, epoch: int, writer: str = "") -> bool:
-    """Commits one micro-batch of landed rows as ``epoch`` of ``writer``; False when it was already committed."""
-    return table.commit(reduce_versions(staged_landing(rows)), epoch, writer)
+def upsert_batch(table_dir: str, rows: DataFrame, epoch: int, stream: str) -> None:
+    """Stores one micro-batch of landed rows as ``epoch`` of ``stream``."""
+    write_stream_batch(reduce_versions(staged_landing(rows)), table_dir, stream, epoch)
 
 
 def run_transaction_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Processes every file landed so far, then stops; restarting resumes from the checkpoint."""
-    table = clean_log_table(spark, table_dir)
     query = (
         landing_stream(spark, landing_dir, LANDED_SCHEMA, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda rows, epoch: upsert_batch(table, rows, epoch, query_id(spark, checkpoint_dir)))
+        .writeStream.foreachBatch(lambda rows, epoch: upsert_batch(table_dir, rows, epoch, query_id(spark, checkpoint_dir)))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -68,8 +61,8 @@ def run_transaction_stream(
 
 
 def clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The clean table as of the latest commit, with ``versions`` counted."""
-    stored = clean_log_table(spark, table_dir).read()
-    if stored is None:
-        raise FileNotFoundError(f"no committed clean table at {table_dir}")
-    return stored.select(*CLEAN_COLUMNS, F.size("_seen").cast("long").alias("versions"))
+    """The clean table after the last micro-batch, with ``versions`` counted."""
+    batches = read_batches(spark, table_dir)
+    if batches is None:
+        raise FileNotFoundError(f"no clean table at {table_dir}")
+    return merge_versions(batches).select(*CLEAN_COLUMNS, F.size("_seen").cast("long").alias("versions"))

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskforge.operators.features import CustomerFeatures
-from riskforge.operators.incremental import state_table
+from riskforge.operators.incremental import batch_state, merge_state
 from riskforge.plans import incremental as jobs
 from riskforge.plans import transactions
-from riskforge.sources.merge_on_read import MergeOnReadTable
+from riskforge.sources.batches import read_batches, write_batches
 from tests.conftest import assert_frames_match, spark_pandas
 
 
@@ -22,31 +22,28 @@ def test_refresh_equals_full_rebuild(spark, odd_dir, tmp_path):
 def test_restart_resumes_after_last_batch(spark, sf0001, tmp_path):
     log = spark.read.parquet(f"{sf0001}/txn_log.parquet")
     cut = log.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
-    first = jobs.run_refresh(spark, log.where(F.col("batch_id") <= cut), str(tmp_path), 1000)
-    assert first <= cut
-    last = jobs.run_refresh(spark, log, str(tmp_path), 1000)
-    again = jobs.run_refresh(spark, log, str(tmp_path), 1000)
-    assert again == last
-    got = spark_pandas(jobs.current_features(spark, str(tmp_path)))
-    want = spark_pandas(CustomerFeatures().fit(log).transform(log))
-    assert_frames_match(got, want, ["CustomerId"], rel=1e-9, abs_=1e-6)
-
+    assert jobs.run_refresh(spark, log.where(F.col("batch_id") <= cut), str(tmp_path)) == cut
+    files = {r[0] for r in spark.read.parquet(str(tmp_path)).select(F.input_file_name()).distinct().collect()}
+    last = jobs.run_refresh(spark, log, str(tmp_path))
+    assert jobs.run_refresh(spark, log, str(tmp_path)) == last > cut
+    assert files < {r[0] for r in spark.read.parquet(str(tmp_path)).select(F.input_file_name()).distinct().collect()}
+    for upto in (cut, last):
+        rows = log.where(F.col("batch_id") <= upto)
+        got = spark_pandas(jobs.current_features(spark, str(tmp_path), upto))
+        want = spark_pandas(CustomerFeatures().fit(rows).transform(rows))
+        assert_frames_match(got, want, ["CustomerId"], rel=1e-9, abs_=1e-6)
 
-def test_crash_before_the_marker_counts_no_row_twice(spark, sf0001, tmp_path, monkeypatch):
-    log = spark.read.parquet(f"{sf0001}/txn_log.parquet")
-    early = log.where(F.col("batch_id") <= 1500)
-
-    def crash(*_):
-        raise RuntimeError("stopped before the commit was marked")
 
-    with monkeypatch.context() as patch:
-        patch.setattr(MergeOnReadTable, "_mark", crash)
-        with pytest.raises(RuntimeError):
-            jobs.run_refresh(spark, early, str(tmp_path), 2000)
-    jobs.run_refresh(spark, log, str(tmp_path), 2000)
+def test_a_missing_batch_is_stored_and_later_ones_replaced(spark, sf0001, tmp_path):
+    """A job that is stopped while it publishes its batches can leave a gap."""
+    log = spark.read.parquet(f"{sf0001}/txn_log.parquet").where("batch_id between 1000 and 1400")
+    missing = log.agg(F.percentile_approx("batch_id", 0.3)).first()[0]
+    write_batches(batch_state(log.where(F.col("batch_id") != missing)), str(tmp_path), ["batch_id"])
+    jobs.run_refresh(spark, log, str(tmp_path))
     got = spark_pandas(jobs.current_features(spark, str(tmp_path)))
-    want = spark_pandas(CustomerFeatures().fit(log).transform(log))
-    assert_frames_match(got, want, ["CustomerId"], rel=1e-9, abs_=1e-6)
+    assert_frames_match(got, spark_pandas(CustomerFeatures().fit(log).transform(log)), ["CustomerId"], rel=1e-9, abs_=1e-6)
+    with pytest.raises(FileNotFoundError):
+        jobs.current_features(spark, str(tmp_path / "none"))
 
 
 def test_many_distinct_values_stay_in_long_form(spark, tmp_path):
@@ -60,8 +57,8 @@ def test_many_distinct_values_stay_in_long_form(spark, tmp_path):
         "ProductCategory string, ChannelId string, FraudResult int, batch_id bigint, ingest_ts timestamp"
     )
     log = spark.createDataFrame(rows, schema)
-    jobs.run_refresh(spark, log, str(tmp_path), 2)
-    counts = state_table(spark, str(tmp_path)).read()
+    jobs.run_refresh(spark, log, str(tmp_path))
+    counts = merge_state(read_batches(spark, str(tmp_path)))
     assert counts.where("kind = 'product'").count() == 31 and counts.where("kind = 'channel'").count() == 1
     got = spark_pandas(jobs.current_features(spark, str(tmp_path)))
     want = spark_pandas(CustomerFeatures().fit(log).transform(log))

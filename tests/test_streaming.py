@@ -14,7 +14,6 @@ from riskforge.operators import requests as rq
 from riskforge.operators.scoring import score, load_bundle
 from riskforge.plans.models import fit_and_save_bundle
 from riskforge.sources.tables import transactions_for_features, with_event_time
-from riskforge.sources.merge_on_read import MergeOnReadTable, latest_by_commit
 from riskforge.streaming import aggregates, requests, transactions
 from riskforge.streaming.sources import LANDED_SCHEMA, REQUEST_SCHEMA
 from tests.conftest import assert_frames_match, spark_pandas
@@ -69,15 +68,14 @@ def test_transaction_stream_equals_batch_across_restart(spark, feed):
     assert t1["Amount"] == 120.0 and t1["versions"] == 2
 
 
-def test_replayed_epoch_leaves_table_unchanged(spark, feed):
+def test_replayed_batches_replace_themselves(spark, feed):
     all_rows, groups, tmp = feed
-    table = transactions.clean_log_table(spark, str(tmp / "t"))
-    first = spark.createDataFrame(groups[0], LANDED_SCHEMA)
-    assert transactions.upsert_batch(table, first, 0)
-    before = spark_pandas(transactions.clean_table(spark, str(tmp / "t")))
-    assert not transactions.upsert_batch(table, spark.createDataFrame(groups[2], LANDED_SCHEMA), 0)
-    after = spark_pandas(transactions.clean_table(spark, str(tmp / "t")))
-    assert_frames_match(after, before, ["TransactionId"])
+    table = str(tmp / "t")
+    for epoch, stop in ((0, False), (1, True), (1, False), (2, False), (2, False)):
+        # The stopped run had seen only part of its rows.
+        rows = groups[epoch][:1] if stop else groups[epoch]
+        transactions.upsert_batch(table, spark.createDataFrame(rows, LANDED_SCHEMA), epoch, "one")
+    assert_frames_match(spark_pandas(transactions.clean_table(spark, table)), spark_pandas(clean_log(all_rows)), ["TransactionId"])
 
 
 def test_customer_stream_equals_batch(spark, feed):
@@ -134,18 +132,3 @@ def test_new_checkpoint_on_an_old_table_loses_nothing(spark, feed):
     aggregates.run_daily_volume_stream(spark, landing, table, str(tmp / "second"))
     got = spark_pandas(aggregates.daily_volume_table(spark, table))
     assert_frames_match(got, spark_pandas(prof.daily_volume(with_event_time(all_rows))), ["date"])
-
-
-def test_merging_parts_keeps_the_same_rows(spark, tmp_path):
-    table = MergeOnReadTable(spark, str(tmp_path / "k"), latest_by_commit(["k"]), fan_in=3)
-    assert table.read() is None
-    expected, parts = {}, []
-    for epoch in range(10):
-        rows = [(f"k{i}", epoch * 10 + i) for i in range(epoch % 4)] + [(None, epoch)]
-        expected.update(rows)
-        assert table.commit(spark.createDataFrame(rows, "k string, v long"), epoch)
-        assert not table.commit(spark.createDataFrame(rows, "k string, v long"), epoch)
-        reader = MergeOnReadTable(spark, str(tmp_path / "k"), latest_by_commit(["k"]))
-        assert {r["k"]: r["v"] for r in reader.read().collect()} == expected
-        parts.append(reader.parts())
-    assert parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
