@@ -13,8 +13,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import keyword_only
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,17 +44,28 @@ def rfm_sources(columns: list[str]) -> dict[str, str]:
     return {"recency": "recency", **LOG_FALLBACK}
 
 
-def with_standardized_rfm(df: DataFrame, prefix: str = "_z_") -> tuple[DataFrame, list[str]]:
-    """Adds z-scored copies of R, F, M (medians fill NULL and non-finite values first).
+def _copied_rfm(df: DataFrame, prefix: str) -> tuple[DataFrame, list[str]]:
+    """Adds finite copies of the columns that stand for R, F, M, and names them."""
+    sources = rfm_sources(df.columns)
+    copies = [non_finite_to_null(F.col(sources[c]).cast("double")).alias(prefix + c) for c in RFM]
+    return df.select("*", *copies), [prefix + c for c in RFM]
+
+
+def fit_standardizer(df: DataFrame, prefix: str = "_z_") -> PipelineModel:
+    """Medians that fill missing and non-finite R, F, M, and the means and deviations that z-score them."""
+    copied, added = _copied_rfm(df, prefix)
+    imputer = MedianImputer(inputCols=added).fit(copied)
+    return PipelineModel(stages=[imputer, PopulationScaler(inputCols=added).fit(imputer.transform(copied))])
+
+
+def with_standardized_rfm(df: DataFrame, prefix: str = "_z_", standardizer: PipelineModel | None = None) -> tuple[DataFrame, list[str]]:
+    """Adds z-scored copies of R, F, M, by a given standardizer or one fitted on ``df``.
 
     The input columns are left as they are; returns the frame and the names
     of the added columns, in R, F, M order.
     """
-    sources = rfm_sources(df.columns)
-    added = [prefix + c for c in RFM]
-    staged = df.select("*", *[non_finite_to_null(F.col(sources[c]).cast("double")).alias(prefix + c) for c in RFM])
-    filled = MedianImputer(inputCols=added).fit(staged).transform(staged)
-    return PopulationScaler(inputCols=added).fit(filled).transform(filled), added
+    copied, added = _copied_rfm(df, prefix)
+    return (standardizer or fit_standardizer(df, prefix)).transform(copied), added
 
 
 def kmeans_clusters(
@@ -135,6 +150,51 @@ def flag_cluster(df: DataFrame, winner: int, cluster: str = "cluster", name: str
     return df.withColumn(name, (F.col(cluster) == F.lit(winner)).cast("int"))
 
 
+class NearestCluster(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Gives rows with z-scored R, F, M the number of the nearest saved cluster mean, and the label that goes with it.
+
+    Adds cluster, distance (squared Euclidean) and is_high_risk; ties go to the lowest number.
+    """
+
+    centres = Param(Params._dummy(), "centres", "mean R, F, M of each cluster, one after another", TypeConverters.toListFloat)
+    flagged = Param(Params._dummy(), "flagged", "number of the high-risk cluster", TypeConverters.toInt)
+    prefix = Param(Params._dummy(), "prefix", "what the names of the z-scored columns start with", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, centres: list[float] | None = None, flagged: int | None = None, prefix: str | None = None) -> None:
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        centres, columns = self.getOrDefault("centres"), [self.getOrDefault("prefix") + c for c in RFM]
+        away = [sum(((F.col(c) - F.lit(centres[k + j])) ** 2 for j, c in enumerate(columns)), F.lit(0.0)) for k in range(0, len(centres), len(RFM))]
+        placed = dataset.withColumn("_away", F.array(*away)).withColumn("distance", F.array_min("_away"))
+        numbered = placed.withColumn("cluster", (F.array_position("_away", F.col("distance")) - 1).cast("int")).drop("_away")
+        return flag_cluster(numbered, self.getOrDefault("flagged"))
+
+
+def fit_label_model(df: DataFrame, starts: int = 10, seed: int = 42, prefix: str = "_z_") -> PipelineModel:
+    """The label as a model that can be saved: the standardizer, the cluster means and the high-risk cluster.
+
+    On the customers it was fitted on, ``label_with`` gives the labels of ``high_risk_label``.
+    """
+    standardizer = fit_standardizer(df, prefix)
+    points, zcols = with_standardized_rfm(df, prefix, standardizer)
+    path = new_output_dir(df.sparkSession, "stages/clusters")
+    kmeans_clusters(points, zcols, starts=starts, seed=seed).select("cluster", *zcols).write.parquet(path)
+    clusters = df.sparkSession.read.parquet(path)
+    means = clusters.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).orderBy("cluster").collect()
+    flagged = riskiest_cluster(cluster_profile(clusters, columns=zcols)).first()["cluster"]
+    nearest = NearestCluster(centres=[r[c] for r in means for c in zcols], flagged=flagged, prefix=prefix)
+    return PipelineModel(stages=[*standardizer.stages, nearest])
+
+
+def label_with(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Adds cluster, distance and is_high_risk by a fitted label model; nothing is fitted on ``df``."""
+    copied, zcols = _copied_rfm(df, model.stages[-1].getOrDefault("prefix"))
+    return model.transform(copied).drop(*zcols)
+
+
 def high_risk_label(df: DataFrame, starts: int = 10, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Clusters standardised RFM and flags the most disengaged cluster.
 
