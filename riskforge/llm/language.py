@@ -19,7 +19,7 @@ from riskforge.llm.words import spans, text_bytes
 
 UNDETERMINED = "und"
 SEGMENT = 64
-SCORED_BYTES = 250_000
+SCORED_BYTES = 64_000
 SPARE = 1.2
 _LETTER = r"\p{L}"
 _PAD = 32
