@@ -68,6 +68,14 @@ DAILY_VOLUME_SQL = f"""WITH {PARSED_LOG}
 SELECT CAST(event_time AS DATE) AS date, CAST(count(*) AS BIGINT) AS rows
 FROM parsed WHERE event_time IS NOT NULL GROUP BY 1"""
 
+# Per hour: rows that landed within a day of their event time, repeats once.
+HOURLY_FRAUDS_SQL = f"""WITH {PARSED_LOG},
+once AS (
+  SELECT TransactionId, event_time, arg_min(coalesce(FraudResult, 0), ingest_ts) AS fraud
+  FROM parsed WHERE ingest_ts::TIMESTAMP <= event_time + INTERVAL 24 HOUR GROUP BY ALL)
+SELECT date_trunc('hour', event_time) AS hour, count(*) AS transactions, CAST(sum(fraud) AS BIGINT) AS fraud_count
+FROM once GROUP BY 1"""
+
 _PAIRS = "\nUNION ALL\n".join(
     f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
        {"CASE WHEN regr_sxx(y, x) > 0 THEN 1.0 END" if a == b else
