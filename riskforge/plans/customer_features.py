@@ -123,6 +123,20 @@ def label_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return clustered.select(KEY, "cluster", LABEL)
 
 
+def backtest_customers(log: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """(unscaled features of the transactions before the cut-off, the same customers' label and later transactions)."""
+    spark, log = log.sparkSession, with_event_time(log)
+    _, built = fit_feature_pipeline(log.where(F.col(EVENT_TIME) < _cut_off()), f"{base}/staging")
+    built.write.parquet(f"{base}/features")
+    features = spark.read.parquet(f"{base}/features")
+    scaled = PopulationScaler(inputCols=MEASURE_COLUMNS).fit(features).transform(features)
+    labelled, _ = lab.high_risk_label(scaled)
+    later = log.where(F.col(EVENT_TIME) >= _cut_off()).groupBy(KEY).agg(F.count(F.lit(1)).alias("_later"))
+    counted = labelled.select(KEY, LABEL).join(later, KEY, "left")
+    counted.select(KEY, LABEL, F.coalesce("_later", F.lit(0)).alias("later_transactions")).write.parquet(f"{base}/customers")
+    return features, spark.read.parquet(f"{base}/customers")
+
+
 def label_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labels customers on the transactions before the cut-off and counts their later ones.
 
@@ -130,14 +144,7 @@ def label_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     customers with later transactions, per label value, is written with the run.
     """
     base = new_output_dir(spark, "label_backtest", out_dir)
-    log = with_event_time(read_txn_log(spark, data_dir))
-    _, scaled = fit_feature_pipeline(log.where(F.col(EVENT_TIME) < _cut_off()), f"{base}/staging", scale=True)
-    scaled.write.parquet(f"{base}/features")
-    labelled, _ = lab.high_risk_label(spark.read.parquet(f"{base}/features"))
-    later = log.where(F.col(EVENT_TIME) >= _cut_off()).groupBy(KEY).agg(F.count(F.lit(1)).alias("_later"))
-    counted = labelled.select(KEY, LABEL).join(later, KEY, "left")
-    counted.select(KEY, LABEL, F.coalesce("_later", F.lit(0)).alias("later_transactions")).write.parquet(f"{base}/customers")
-    customers = spark.read.parquet(f"{base}/customers")
+    _, customers = backtest_customers(read_txn_log(spark, data_dir), base)
     returned = F.avg((F.col("later_transactions") > 0).cast("double"))
     customers.groupBy(LABEL).agg(returned.alias("share_with_later")).write.parquet(f"{base}/share_by_label")
     return customers
