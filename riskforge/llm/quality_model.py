@@ -1,14 +1,17 @@
 """A learned quality score: word vectors by random indexing, pooled per document, and a small neural network.
 
-Every word has a fixed sparse random index vector, and its word vector is the sum of the index vectors of its
-neighbours over the whole corpus. Words share ``BUCKETS`` vectors by hash, so the table has the same size for any
-corpus. A document is the mean and spread of its words' vectors. A two-layer network turns that into a score, and a
-temperature fitted on rows that the network did not train on makes the score a calibrated probability.
+Every word has a fixed sparse random index vector, read off its hash, and its word vector is the sum of the index
+vectors of its neighbours over the whole corpus. A word that makes up at least ``LEAST_SHARE`` of all words has a
+vector of its own. No corpus holds more than ``1 / LEAST_SHARE`` such words, so their table has a bound at any size.
+A rarer word takes the index vectors of its neighbours where it stands, which needs no table. A document is the mean
+and spread of its words' vectors. A two-layer network turns that into a score, and a temperature fitted on rows that
+the network did not train on makes the score a calibrated probability.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,48 +19,99 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskforge.llm.staging import staged, with_fields
-from riskforge.llm.words import hashed_words
+from riskforge.llm.words import Words, hashed_words
 
-BUCKETS = 2**15
+LEAST_SHARE = 2**-17
 SIZE = 32
 NEIGHBOURS = 2
 TRAINING_ROWS = 20_000
 _BLOCKS = 32
+_COUNTED_WORDS = 1_000_000
+_POOLED_WORDS = 250_000
 
-_RANDOM = np.random.default_rng(11)
-_PLACES = _RANDOM.integers(0, SIZE, (2, BUCKETS))
-_SIGNS = _RANDOM.choice([-1.0, 1.0], (2, BUCKETS))
 
+class WordVectors(NamedTuple):
+    """The frequent words' hashes in rising order, their vectors at unit length, and their shares of all words."""
 
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(49)).astype(np.int64)
+    hashes: np.ndarray
+    vectors: np.ndarray
+    shares: np.ndarray
 
 
-def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """The word vectors of all documents, at unit length; the last column is a word's share of all words.
+def _index_entries(hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The two non-zero entries of each word's index vector: their places and signs."""
+    for shift in (0, 8):
+        bits = (hashes >> np.uint64(shift)).astype(np.int64)
+        yield bits % SIZE, 1.0 - 2.0 * (bits // SIZE % 2)
 
-    Each task sums its own texts, and those sums meet in one small table of fixed size.
+
+def _neighbours(words: Words, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each distance: which of the words ``at`` have a neighbour there in the same text, and its hash."""
+    text = np.searchsorted(words.first, at, side="right")
+    low, high = words.first[text - 1], words.first[text]
+    for away in (*range(-NEIGHBOURS, 0), *range(1, NEIGHBOURS + 1)):
+        having = np.flatnonzero((at + away >= low) & (at + away < high))
+        yield having, words.hashes[at[having] + away]
+
+
+def _add_contexts(sums: np.ndarray, rows: np.ndarray, words: Words, at: np.ndarray) -> None:
+    """Adds the index vectors around each of the words ``at`` to its row of ``sums``."""
+    for having, hashes in _neighbours(words, at):
+        for places, signs in _index_entries(hashes):
+            np.add.at(sums.reshape(-1), rows[having] * SIZE + places, signs)
+
+
+def _found(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each hash in ``known``, which is sorted, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+    places = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return places, known[places] == hashes
+
+
+def frequent_words(docs: DataFrame, text: str = "text", least_share: float = LEAST_SHARE) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all words with at least ``least_share`` of the corpus, and their exact shares."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            hashes, times = np.unique(np.concatenate(waiting), return_counts=True)
+            waiting.clear()
+            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times, pa.int64())], ["word", "n"])
+
+        for batch in batches:
+            for words in hashed_words(batch.column(0)):
+                waiting.append(words.hashes)
+                if sum(map(len, waiting)) >= _COUNTED_WORDS:
+                    yield counted()
+        if waiting:
+            yield counted()
+
+    counts = staged(docs.select(text).mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    rows = counts.where(F.col("n") >= least_share * total).collect()
+    hashes = np.array([r.word for r in rows], np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], np.array([r.n for r in rows], float)[order] / max(total, 1)
+
+
+def word_vectors(docs: DataFrame, text: str = "text", least_share: float = LEAST_SHARE) -> WordVectors:
+    """The vectors of all frequent words, from every place where they stand.
+
+    Each task sums its own texts, and those sums meet in one table of at most ``1 / least_share`` rows.
     """
+    hashes, shares = frequent_words(docs, text, least_share)
+    known = docs.sparkSession.sparkContext.broadcast(hashes)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = np.zeros((BUCKETS, SIZE + 1)), False
+        total = np.zeros((len(known.value), SIZE))
         for batch in batches:
             for words in hashed_words(batch.column(0)):
-                own = _buckets(words.hashes)
-                owner = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-                cells, signs = [], []
-                for away in range(1, NEIGHBOURS + 1):
-                    together = np.flatnonzero(owner[away:] == owner[:-away])
-                    for a, b in ((own[together], own[together + away]), (own[together + away], own[together])):
-                        for places, sign in zip(_PLACES, _SIGNS):
-                            cells.append(a * (SIZE + 1) + places[b])
-                            signs.append(sign[b])
-                cells.append(own * (SIZE + 1) + SIZE)
-                signs.append(np.ones(len(own)))
-                total += np.bincount(np.concatenate(cells), np.concatenate(signs), minlength=total.size).reshape(total.shape)
-                seen = True
-        if seen:
-            parts = [p.astype("<f4").tobytes() for p in np.split(total, _BLOCKS)]
+                places, found = _found(words.hashes, known.value)
+                _add_contexts(total, places[found], words, np.flatnonzero(found))
+        if total.any():
+            parts = [p.astype("<f4").tobytes() for p in np.array_split(total, _BLOCKS)]
             yield pa.RecordBatch.from_arrays([pa.array(range(_BLOCKS), pa.int32()), pa.array(parts)], ["block", "sums"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,25 +124,34 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     fields = "block int, sums binary"
     rows = docs.select(text).mapInArrow(index, fields).repartition(_BLOCKS, "block").mapInArrow(add, fields).collect()
-    table = np.zeros((_BLOCKS, BUCKETS // _BLOCKS, SIZE + 1))
-    for row in rows:
-        table[row.block] = np.frombuffer(row.sums, "<f8").reshape(table.shape[1:])
-    table = table.reshape(BUCKETS, SIZE + 1)
-    table[:, :SIZE] /= np.maximum(np.linalg.norm(table[:, :SIZE], axis=1, keepdims=True), 1e-9)
-    table[:, SIZE] /= max(table[:, SIZE].sum(), 1.0)
-    return table.astype(np.float32)
+    sums = np.frombuffer(b"".join(r.sums for r in sorted(rows, key=lambda r: r.block)), "<f8").reshape(-1, SIZE)
+    return WordVectors(hashes, _unit(sums if len(sums) else np.zeros((len(hashes), SIZE))), shares.astype(np.float32))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
-def pooled(column: pa.Array, vectors: np.ndarray) -> Iterator[np.ndarray]:
+def pooled(column: pa.Array, table: WordVectors) -> Iterator[np.ndarray]:
     """Per span of texts: the mean and the mean square of each text's word vectors; zeros without words."""
-    wide = np.hstack([vectors[:, :SIZE], vectors[:, :SIZE] ** 2, np.log1p(1e4 * vectors[:, SIZE:])])
     for words in hashed_words(column):
         counts = np.diff(words.first)
-        out = np.zeros((len(counts), wide.shape[1]), np.float32)
-        if counts.any():
-            own = wide[_buckets(words.hashes)]
-            out[counts > 0] = np.add.reduceat(own, words.first[:-1][counts > 0], axis=0) / counts[counts > 0, None]
-        yield out
+        out = np.zeros((len(counts), 2 * SIZE + 1), np.float32)
+        for low in range(0, len(words.hashes), _POOLED_WORDS):
+            high = min(low + _POOLED_WORDS, len(words.hashes))
+            places, found = _found(words.hashes[low:high], table.hashes)
+            own = np.zeros((high - low, 2 * SIZE + 1), np.float32)
+            own[found, :SIZE] = table.vectors[places[found]]
+            own[found, -1] = np.log1p(1e4 * table.shares[places[found]])
+            rare = np.flatnonzero(~found)
+            around = np.zeros((len(rare), SIZE))
+            _add_contexts(around, np.arange(len(rare)), words, low + rare)
+            own[rare, :SIZE] = _unit(around)
+            own[:, SIZE:-1] = own[:, :SIZE] ** 2
+            edges = np.clip(words.first, low, high) - low
+            held = edges[1:] > edges[:-1]
+            out[held] += np.add.reduceat(own, edges[:-1][held], axis=0)
+        yield out / np.maximum(counts, 1)[:, None].astype(np.float32)
 
 
 class QualityNetwork:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ import corpus_pipeline
 from riskforge.llm import language, line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, token_files, topk, url_filter
 from riskforge.llm.tokens import TextEncoder, tokenizer_file
 from riskforge.llm.url_filter import Rule, judge_urls
+from riskforge.llm.words import hashed_words
 from tests.llm.conftest import prose, split_words
 
 def test_top_k_matches_brute_force(spark):
@@ -128,6 +130,41 @@ def test_quality_model_separates_held_out_rows(spark):
     assert {r.score for r in quality_model.score_quality(rows.drop("quality"), rows.where("false")).collect()} == {0.5}
 
 
+def test_word_vectors_match_brute_force(spark):
+    """Frequent words get the index vectors around all their places, rarer ones those around each place."""
+    texts = [prose(k, 50) for k in range(20)] + ["alpha0 once beta1 alpha0", "single", "", None, prose(50, 9_000)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    spelled = [split_words(t) for t in texts]
+    hashes = dict(zip([w for t in spelled for w in t], next(hashed_words(pa.array([" ".join(w for t in spelled for w in t)]))).hashes))
+    times = Counter(w for t in spelled for w in t)
+
+    def around(text, k):
+        total = np.zeros(quality_model.SIZE)
+        for w in text[max(0, k - 2) : k] + text[k + 1 : k + 3]:
+            for places, signs in quality_model._index_entries(np.array([hashes[w]])):
+                total[places] += signs
+        return total
+
+    def unit(vector):
+        return vector / max(np.linalg.norm(vector), 1e-9)
+
+    least = 0.008
+    frequent = {w for w, n in times.items() if n >= least * sum(times.values())}
+    assert 0 < len(frequent) < len(times)
+    vectors = quality_model.word_vectors(table, least_share=least)
+    assert vectors.hashes.tolist() == sorted(hashes[w] for w in frequent)
+    sums = {w: sum(around(t, k) for t in spelled for k, x in enumerate(t) if x == w) for w in frequent}
+    for w in frequent:
+        at = vectors.hashes.tolist().index(hashes[w])
+        assert vectors.vectors[at] == pytest.approx(unit(sums[w]), abs=1e-5)
+        assert vectors.shares[at] == pytest.approx(times[w] / sum(times.values()))
+    means = np.concatenate(list(quality_model.pooled(pa.array(texts, pa.string()), vectors)))[:, : quality_model.SIZE]
+    for text, mean in zip(spelled, means):
+        own = [unit(sums[w]) if w in frequent else unit(around(text, k)) for k, w in enumerate(text)]
+        assert mean == pytest.approx(np.mean(own, axis=0) if own else np.zeros(quality_model.SIZE), abs=1e-4)
+    assert len(quality_model.word_vectors(table.where("false")).hashes) == 0
+
+
 def test_mix_repeats_small_sources_and_keeps_every_document(spark, docs, no_docs):
     rows = [(k, "w " * 10, "big" if k % 4 else "small") for k in range(4000)] + [(9000, None, "empty"), (9001, "w", None)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
