@@ -51,7 +51,8 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray, tolerance: float =
         used[slope.argmax()] = True
         while used.any():
             columns = np.flatnonzero(used)
-            best = np.linalg.lstsq(a[:, columns], b, rcond=None)[0]
+            # A column with a slope is independent of those in use, so this system has one solution.
+            best = np.linalg.solve(a[:, columns].T @ a[:, columns], a[:, columns].T @ b)
             if best.min() > 0:
                 x[:] = 0
                 x[columns] = best
