@@ -77,9 +77,12 @@ def merge_state(rows: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(state: DataFrame, top_products: int) -> tuple[int | None, list[str], list[str]]:
-    """Latest event time in microseconds, the most frequent products, and every channel."""
-    values = state.groupBy("kind", "value").agg(F.sum("n").alias("n"), F.max("last_time").alias("last_time")).persist()
+def _vocabulary(batches: DataFrame, top_products: int) -> tuple[int | None, list[str], list[str]]:
+    """Latest event time in microseconds, the most frequent products, and every channel.
+
+    Counts and latest times add up over batches, so the partial states need not be merged per customer first.
+    """
+    values = batches.groupBy("kind", "value").agg(F.sum("n").alias("n"), F.max("last_time").alias("last_time")).persist()
     try:
         snapshot = values.agg(F.unix_micros(F.max("last_time"))).first()[0]
         products = values.where(F.col("kind") == PRODUCT).orderBy(F.desc("n"), "value").limit(top_products).collect()
@@ -91,8 +94,9 @@ def _vocabulary(state: DataFrame, top_products: int) -> tuple[int | None, list[s
 
 def features_from_state(batches: DataFrame, top_products: int = 5) -> DataFrame:
     """The unimputed customer features implied by the state of some landing batches."""
-    state = merge_state(batches)
-    snapshot, products, channels = _vocabulary(state, top_products)
+    snapshot, products, channels = _vocabulary(batches, top_products)
+    # Dealt by customer once, the rows serve the merge per group and the one per customer without moving again.
+    state = merge_state(batches.repartition(KEY))
 
     def rows_of(kind: str, value: str | None = None) -> Column:
         chosen = F.col("kind") == kind

@@ -23,9 +23,10 @@ def run_refresh(spark: SparkSession, log: DataFrame, state_dir: str) -> int | No
     pending = known if stored is None else known.join(stored.select(BATCH).distinct(), BATCH, "left_anti")
     first = pending.agg(F.min(BATCH)).first()[0]
     if first is not None:
-        # Each batch becomes one file, and a fixed number of tasks shares the batches.
+        # Each batch becomes one file, and a fixed number of tasks shares the batches. The landed rows are dealt to them as
+        # they are: a batch holds few rows per customer, so its state is larger than they are.
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        write_batches(batch_state(log.where(F.col(BATCH) >= first)).repartition(tasks, BATCH), state_dir, [BATCH])
+        write_batches(batch_state(log.where(F.col(BATCH) >= first).repartition(tasks, BATCH)), state_dir, [BATCH])
     return known.agg(F.max(BATCH)).first()[0]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskforge.operators import features as feat
 from riskforge.operators import splits as sp
 from riskforge.operators.cleaning import clean_log
+from riskforge.operators.incremental import batch_state, features_from_state
 from riskforge.sources.tables import read_txn_log, transactions_for_features
 from tests.conftest import assert_frames_match, spark_pandas
 
@@ -41,6 +42,12 @@ def test_clean_log_combines_before_each_shuffle(spark, sf0001):
     assert plan.count("partial_max_by") == 1 and plan.count("partial_first") >= 1, plan
 
 
+def test_refreshed_features_move_the_stored_state_once(spark, sf0001, tmp_path):
+    log = spark.read.parquet(f"{sf0001}/txn_log.parquet")
+    batch_state(log).write.parquet(f"{tmp_path}/state")
+    assert _exchanges(features_from_state(spark.read.parquet(f"{tmp_path}/state"))) == 1
+
+
 def _rows():
     # Made-up transactions for property tests.
     row = st.tuples(
