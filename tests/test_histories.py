@@ -159,3 +159,8 @@ def test_new_customers_are_labelled_by_the_saved_model(spark, sf0001):
     assert len(got) == transactions.rfm_features(spark, sf0001).count() and set(got.is_high_risk) == {0, 1}
     model = labelling.current_label_model(spark, sf0001)
     assert model.stages[-1].getOrDefault("centres") == labelling.current_label_model(spark, sf0001).stages[-1].getOrDefault("centres")
+
+
+def test_a_customers_slice_is_longer_than_any_look_back():
+    """Otherwise most slices hold a single transaction, and their totals are as many rows as the log."""
+    assert running.CUSTOMER_SLICE >= 4 * max(running.LOOK_BACK.values())
