@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskforge.operators import requests as rq
 from riskforge.operators.scoring import bundle_features, load_bundle
-from riskforge.operators.training import class_one_probability
+from riskforge.operators.training import class_one_probability, random_forest
 from riskforge.plans import models, scoring
 
 METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
@@ -56,3 +56,7 @@ def test_scoring_is_row_wise(spark, sf0001, tmp_path):
     few = requests.where(F.col("request_id") % 3 == 0)
     part = {r["request_id"]: r["risk_probability"] for r in score(load_bundle(path), rq.valid_requests(few), ["request_id"]).collect()}
     assert part and all(math.isclose(v, full[k], rel_tol=1e-12) for k, v in part.items())
+
+
+def test_forests_do_not_walk_every_tree_from_its_root_at_each_level():
+    assert random_forest().getCacheNodeIds()
