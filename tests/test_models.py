@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from riskforge.operators import requests as rq
 from riskforge.operators.scoring import bundle_features, load_bundle
-from riskforge.operators.training import class_one_probability, random_forest
+from riskforge.operators.nested_forests import smaller_forest_scores
+from riskforge.operators.training import class_one_probability, random_forest, tune_forest
 from riskforge.plans import models, scoring
 
 METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
@@ -60,3 +63,41 @@ def test_scoring_is_row_wise(spark, sf0001, tmp_path):
 
 def test_forests_do_not_walk_every_tree_from_its_root_at_each_level():
     assert random_forest().getCacheNodeIds()
+
+
+@pytest.fixture(scope="module")
+def noisy_rows(spark):
+    """Made-up rows whose label follows two of four columns, with every seventh label turned."""
+    columns = [((F.hash("id", F.lit(c)) % 100) / 10).alias(c) for c in "abcd"]
+    rows = spark.range(600).select("id", *columns).withColumn("label", ((F.col("a") + F.col("b") > 0) != (F.col("id") % 7 == 0)).cast("double"))
+    rows = rows.select("*", F.lit(1.0).alias("weight"), (F.col("id") % 5).cast("int").alias("fold"))
+    return VectorAssembler(inputCols=list("abcd"), outputCol="features").transform(rows).coalesce(1).persist()
+
+
+def test_a_forest_holds_the_smaller_ones(spark, noisy_rows, tmp_path):
+    # With one tree and all features at every node, the shallower forest can be grown by itself for comparison.
+    def grown(trees, depth, features):
+        return random_forest(trees, depth).setFeatureSubsetStrategy(features).fit(noisy_rows)
+
+    def probabilities(forest):
+        return [r.probability[1] for r in forest.transform(noisy_rows).orderBy("id").collect()]
+
+    def scores(forest, name, sizes):
+        return [r.scores for r in smaller_forest_scores(forest, str(tmp_path / name), noisy_rows, sizes).orderBy("id").collect()]
+
+    deep = grown(1, None, "all")
+    cut = list(zip(*scores(deep, "deep", [(1, 30), (1, 5), (1, 2)])))
+    for got, depth in zip(cut, (30, 5, 2)):
+        assert got == pytest.approx(probabilities(grown(1, depth, "all")))
+    many = grown(7, None, "sqrt")
+    assert [s[0] for s in scores(many, "many", [(7, 30), (3, 30)])] == pytest.approx(probabilities(many))
+
+
+def test_search_grows_one_forest_per_fold_and_leaf_minimum(noisy_rows, tmp_path, monkeypatch):
+    fits, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows: fits.append(self.getNumTrees()) or fit(self, rows))
+    points = [{"num_trees": n, "max_depth": d, "min_split": 2, "min_leaf": leaf} for n in (3, 6) for d in (2, None) for leaf in (1, 4)]
+    best, scored = tune_forest(noisy_rows, str(tmp_path / "search"), points)
+    assert fits[:-1] == [6] * 10 and best.getNumTrees == fits[-1]
+    assert [{k: v for k, v in p.items() if k != "cv_roc_auc"} for p in scored] == points
+    assert all(0.6 < p["cv_roc_auc"] <= 1 for p in scored)
