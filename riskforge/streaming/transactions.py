@@ -1,11 +1,10 @@
 """Streaming upsert of the landed feed into the clean transaction table.
 
-Every micro-batch is reduced to one row per transaction (its latest version
-in the batch and the set of versions seen) and stored as a partition of its
-own, which a replay after a crash replaces. Reading the table merges the
-partitions by key: the row with the latest ``ingest_ts`` wins and the seen
-versions are united, so re-deliveries and exact copies change nothing and
-corrections win. Late rows are merged whenever they arrive; nothing is
+Every micro-batch is reduced to one row per version of a transaction and
+stored as a partition of its own, which a replay after a crash replaces.
+Reading the table merges the partitions by key: the row with the latest
+``ingest_ts`` wins and each version counts once, so re-deliveries and exact
+copies change nothing and corrections win. Late rows are merged whenever they arrive; nothing is
 dropped for lateness.
 """
 
@@ -23,27 +22,22 @@ VERSION = "ingest_ts"
 _PAYLOAD = [c for c in CLEAN_COLUMNS if c not in (KEY, VERSION)]
 
 
-def reduce_versions(rows: DataFrame) -> DataFrame:
-    """Per transaction: the latest version's columns and ``_seen``, the distinct versions."""
-    latest = rows.groupBy(KEY).agg(
-        F.max_by(F.struct(*_PAYLOAD, VERSION), F.col(VERSION)).alias("_latest"),
-        F.collect_set(VERSION).alias("_seen"),
-    )
-    return latest.select(KEY, *[F.col(f"_latest.{c}").alias(c) for c in _PAYLOAD + [VERSION]], "_seen")
+def distinct_versions(rows: DataFrame) -> DataFrame:
+    """One row per version of a transaction; rows that share key and version are copies."""
+    return rows.groupBy(KEY, VERSION).agg(*[F.any_value(c, ignoreNulls=False).alias(c) for c in _PAYLOAD])
 
 
 def merge_versions(rows: DataFrame) -> DataFrame:
-    """Associative merge of stored and new rows: latest version per key, all versions seen."""
-    merged = rows.groupBy(KEY).agg(
-        F.max_by(F.struct(*_PAYLOAD, VERSION), F.col(VERSION)).alias("_latest"),
-        F.array_distinct(F.flatten(F.collect_list("_seen"))).alias("_seen"),
+    """The latest version of every transaction, and how many ``versions`` all micro-batches brought."""
+    merged = distinct_versions(rows).groupBy(KEY).agg(
+        F.max_by(F.struct(*_PAYLOAD, VERSION), F.col(VERSION)).alias("_latest"), F.count(VERSION).alias("versions")
     )
-    return merged.select(KEY, *[F.col(f"_latest.{c}").alias(c) for c in _PAYLOAD + [VERSION]], "_seen")
+    return merged.select(KEY, "_latest.*", "versions")
 
 
 def upsert_batch(table_dir: str, rows: DataFrame, epoch: int, stream: str) -> None:
     """Stores one micro-batch of landed rows as ``epoch`` of ``stream``."""
-    write_stream_batch(reduce_versions(staged_landing(rows)), table_dir, stream, epoch)
+    write_stream_batch(distinct_versions(staged_landing(rows)), table_dir, stream, epoch)
 
 
 def run_transaction_stream(
@@ -65,4 +59,4 @@ def clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
     batches = read_batches(spark, table_dir)
     if batches is None:
         raise FileNotFoundError(f"no clean table at {table_dir}")
-    return merge_versions(batches).select(*CLEAN_COLUMNS, F.size("_seen").cast("long").alias("versions"))
+    return merge_versions(batches).select(*CLEAN_COLUMNS, "versions")

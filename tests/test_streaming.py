@@ -78,6 +78,14 @@ def test_replayed_batches_replace_themselves(spark, feed):
     assert_frames_match(spark_pandas(transactions.clean_table(spark, table)), spark_pandas(clean_log(all_rows)), ["TransactionId"])
 
 
+def test_versions_are_stored_as_rows_and_not_in_growing_lists(spark, feed):
+    all_rows, _, tmp = feed
+    transactions.upsert_batch(str(tmp / "t"), all_rows, 0, "one")
+    stored = spark.read.parquet(str(tmp / "t"))
+    assert not [name for name, kind in stored.dtypes if kind.startswith("array")]
+    assert stored.count() == all_rows.select("TransactionId", "ingest_ts").distinct().count()
+
+
 def test_customer_stream_equals_batch(spark, feed):
     all_rows, groups, tmp = feed
     landing, table, ckpt = str(tmp / "landing"), str(tmp / "table"), str(tmp / "ckpt")
