@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +79,13 @@ def test_all_models_predict_the_same_held_out_customers(spark, sf0001):
     assert all(r.roc_auc > 0.5 for r in ev.roc_auc(predicted).collect())
 
 
+def test_models_are_trained_side_by_side(spark, sf0001, monkeypatch):
+    all_started = Barrier(4, timeout=60)
+    for fit in ("fit_logistic", "fit_forest", "fit_tuned_forest", "fit_boosted"):
+        monkeypatch.setattr(models.TrainingRun, fit, lambda run, *points: all_started.wait())
+    models._train_all(spark, sf0001, "side_by_side", None)
+
+
 def test_search_returns_the_best_point_of_the_grid(spark, sf0001):
     row = models.tune_forest(spark, sf0001, GRID).first()
     assert (row.num_trees, row.max_depth, row.min_split) == (20, 5, 2) and row.min_leaf in (1, 4)
