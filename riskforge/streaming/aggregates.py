@@ -21,11 +21,17 @@ from riskforge.streaming.sources import LANDED_SCHEMA, landing_stream, query_id,
 BLOCKS = ("rfm", "fraud")
 
 
-def _stored(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
+def _stored(spark: SparkSession, table_dir: str, keys: list[str], values: list[str] | None = None) -> DataFrame:
+    """The current row per key; naming the ``values`` that are needed spares reading and moving the others."""
     batches = read_batches(spark, table_dir)
     if batches is None:
         raise FileNotFoundError(f"no stored aggregates at {table_dir}")
-    return latest_rows(batches, keys)
+    return latest_rows(batches if values is None else batches.select(*keys, *values, "written_at", "epoch"), keys)
+
+
+def snapshot_of_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row: the latest event time of the whole stream, in microseconds since 1970."""
+    return _stored(spark, table_dir, [KEY], ["_last_time"]).agg(F.unix_micros(F.max("_last_time")).alias("snapshot"))
 
 
 def _run_upsert_stream(aggregated: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
@@ -54,9 +60,8 @@ def run_customer_stream(
 
 def customer_measures(spark: SparkSession, table_dir: str) -> DataFrame:
     """RFM and fraud features per customer, with recency against the whole stream's snapshot."""
-    stored = _stored(spark, table_dir, [KEY])
-    snapshot = stored.agg(F.unix_micros(F.max("_last_time"))).first()[0]
-    return finish_blocks(stored.where(F.col(KEY).isNotNull()), snapshot, BLOCKS)
+    snapshot = snapshot_of_stream(spark, table_dir).first()["snapshot"]
+    return finish_blocks(_stored(spark, table_dir, [KEY]).where(F.col(KEY).isNotNull()), snapshot, BLOCKS)
 
 
 def run_daily_volume_stream(

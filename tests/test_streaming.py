@@ -99,6 +99,18 @@ def test_customer_stream_equals_batch(spark, feed):
     assert_frames_match(got, want, ["CustomerId"])
 
 
+def test_snapshot_of_a_stream_reads_event_times_alone(spark, feed, capsys):
+    all_rows, groups, tmp = feed
+    landing, table, ckpt = str(tmp / "landing"), str(tmp / "table"), str(tmp / "ckpt")
+    _land(spark, groups, landing, LANDED_SCHEMA)
+    aggregates.run_customer_stream(spark, landing, table, ckpt, 1)
+    snapshot = aggregates.snapshot_of_stream(spark, table)
+    assert snapshot.first()["snapshot"] == fit_snapshot_micros(transactions_for_features(all_rows))
+    snapshot.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "_last_time" in plan and "_monetary" not in plan
+
+
 def test_daily_volume_stream_counts_late_rows(spark, feed):
     all_rows, groups, tmp = feed
     landing, table, ckpt = str(tmp / "landing"), str(tmp / "table"), str(tmp / "ckpt")
